@@ -1,0 +1,19 @@
+"""Joins against small reference tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest reference table that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The row count is checked first (for a Parquet table this reads only
+    footers); past the bound the table is returned unmarked and Spark plans
+    an ordinary shuffle join.
+    """
+    return F.broadcast(small) if small.count() <= max_rows else small
