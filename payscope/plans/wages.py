@@ -295,3 +295,29 @@ SELECT f.source_file, f.year, f.first_landed, f.landings, f.lines,
        EXISTS (SELECT 1 FROM files g WHERE g.year > f.year AND g.first_landed < f.first_landed) AS late
 FROM files f
 """)
+
+
+# ---------------------------------------------------------------- original reducer
+
+def pairwise_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original job's halving reducer per occupation and year, in file order, float32."""
+    from payscope.operators.pairwise import pairwise_fold
+
+    return pairwise_fold(kept(spark, tables_dir), ["year", "occupation"], "mean_wage").select(
+        "year", "occupation", "wage"
+    )
+
+
+def pairwise_wage_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original job's output: occupations ranked per year by the float32 halving average.
+
+    line = occupation, a tab, the wage in the JVM's float text form.
+    """
+    from payscope.functions.text import float_text
+
+    folded = pairwise_average(spark, tables_dir)
+    ranked = ranking.rank_positions(folded, ("year",), by="occupation")
+    return ranked.select(
+        "year", "occupation", "wage", F.col("position").cast("int"),
+        F.concat_ws("\t", F.col("occupation"), float_text("wage")).alias("line"),
+    )

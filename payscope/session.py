@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/payscope/{name}-{uuid.uuid4().hex}"
+
+
+def ship_by_value(module: ModuleType) -> None:
+    """Send ``module``'s functions to Python workers by value rather than by import path.
+
+    Python code that runs inside tasks (``mapInPandas`` functions) then
+    works on executors where this package is not installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
