@@ -87,5 +87,10 @@ def approx_key_counts(records: DataFrame, lg_config_k: int = 14) -> DataFrame:
     return (
         keyed_records(records)
         .groupBy("year", "key_type")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_config_k)).alias("keys"))
+        # The sketch ignores empty strings; a fixed prefix keeps '' (a missing title) a key.
+        .agg(
+            F.hll_sketch_estimate(
+                F.hll_sketch_agg(F.concat(F.lit("k"), F.col("key")), lg_config_k)
+            ).alias("keys")
+        )
     )

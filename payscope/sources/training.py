@@ -103,7 +103,7 @@ def libsvm_rows(lines: DataFrame) -> DataFrame:
     width = Window.partitionBy("source_file")
     with_d = valid.withColumn(
         "d",
-        F.max(F.coalesce(F.element_at("pairs", -1)["i"], F.lit(0))).over(width).cast("int"),
+        F.max(F.coalesce(F.try_element_at("pairs", F.lit(-1))["i"], F.lit(0))).over(width).cast("int"),
     )
     dense = F.expr(
         "transform(sequence(1, d), i -> coalesce(element_at(map_from_entries(transform(pairs, p -> struct(p.i, p.v))), CAST(i AS BIGINT)), 0D))"
