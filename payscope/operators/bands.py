@@ -6,23 +6,27 @@ floor(n * (2j + 1) / 2k) of the group's n keys sorted on that axis, so a
 seed need not be any key's point.  Each key joins the seed nearest in plain
 (unscaled) Euclidean distance, the lowest band id winning ties.
 
-Seeds are tiny (k rows per year and key type).  They are packed into one
-array per group and joined to the points on the group columns; adaptive
-execution sees the measured size of that side at run time and broadcasts it,
-falling back to a shuffle join if it were ever large.  The distance to every
-seed and the arg-min are then plain array expressions on each point's row,
-so no candidate rows are emitted and no second aggregation is needed.
+Seeds are computed with window functions over each group's points and
+attached to every point as one small array, so labelling needs no join and
+the extract is scanned once.  The distance to every seed and the arg-min
+are then plain array expressions on each point's row: no candidate rows
+are emitted and no second aggregation is needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payscope.operators.aggregates import profile_measures
-from payscope.operators.ranking import midpoint_picks, rank_index
+from payscope.operators.ranking import midpoint_index
+from payscope.session import ship_by_value
+
+# The grouped k-means function runs in Python tasks; ship it by value.
+ship_by_value(sys.modules[__name__])
 
 POINT_X = "mean_wage"
 POINT_Y = "median_wage"
@@ -33,20 +37,60 @@ def point_groups(points: DataFrame) -> list[str]:
     return [c for c in ("year", "key_type") if c in points.columns]
 
 
+def with_seed_centres(points: DataFrame, k: int = 4) -> DataFrame:
+    """Points with their group's k seeds attached as the array column ``centres``.
+
+    Everything is computed with window functions over the points' own
+    partition (year, key type): the 0-based rank of each point on each axis,
+    the group size n, and, gathered over the group, the values at the pick
+    indexes.  So the points are never joined back to a seed table computed
+    from themselves -- the extract is scanned and aggregated once.  A group
+    holds one row per distinct key of one year, a bounded set.
+    """
+    group = point_groups(points)
+    whole = Window.partitionBy(*group)
+    by_x = Window.partitionBy(*group).orderBy(F.col(POINT_X), F.col("key"))
+    by_y = Window.partitionBy(*group).orderBy(F.col(POINT_Y), F.col("key"))
+    ranked = (
+        points.withColumn("_n", F.count(F.lit(1)).over(whole))
+        .withColumn("_ix", F.row_number().over(by_x) - 1)
+        .withColumn("_iy", F.row_number().over(by_y) - 1)
+    )
+
+    def picks(idx: str, value: str) -> F.Column:
+        bands_here = F.expr(f"filter(sequence(0, {k} - 1), j -> {midpoint_index('_n', 'j', k)} = {idx})")
+        return F.when(F.size(bands_here) > 0, F.struct(bands_here.alias("js"), F.col(value).alias("v")))
+
+    gathered = ranked.withColumn("_lx", F.collect_list(picks("_ix", POINT_X)).over(whole)).withColumn(
+        "_ly", F.collect_list(picks("_iy", POINT_Y)).over(whole)
+    )
+    centres = F.expr(
+        f"transform(sequence(0, {k} - 1), j -> named_struct("
+        "'cluster', j, "
+        "'centre_mean', try_element_at(filter(_lx, e -> array_contains(e.js, j)), 1).v, "
+        "'centre_median', try_element_at(filter(_ly, e -> array_contains(e.js, j)), 1).v))"
+    )
+    return gathered.withColumn("centres", centres).drop("_n", "_ix", "_iy", "_lx", "_ly")
+
+
 def seed_centres(points: DataFrame, k: int = 4) -> DataFrame:
     """k seeds per group from the midpoint picks of each axis, ranked separately.
 
     Columns: *group, cluster, centre_mean, centre_median.
     """
     group = point_groups(points)
-    rank_group = [*group, "measure"]
-    picks = midpoint_picks(rank_index(profile_measures(points), rank_group), k, rank_group)
-    return picks.groupBy(*group, "cluster").agg(
-        F.max(F.when(F.col("measure") == "mean", F.col("wage"))).alias("centre_mean"),
-        F.max(F.when(F.col("measure") == "median", F.col("wage"))).alias("centre_median"),
+    seeded = with_seed_centres(points, k)
+    return seeded.groupBy(*group).agg(F.first("centres").alias("centres")).select(
+        *group, F.inline("centres")
     )
 
 
+def _distance(x: F.Column, y: F.Column, c: F.Column) -> F.Column:
+    dx = x - c["centre_mean"]
+    dy = y - c["centre_median"]
+    return F.sqrt(dx * dx + dy * dy)
+
+
 def centre_sets(centres: DataFrame) -> DataFrame:
     """Centres packed as one array per group, ordered by cluster id."""
     group = [c for c in ("year", "key_type") if c in centres.columns]
@@ -57,32 +101,13 @@ def centre_sets(centres: DataFrame) -> DataFrame:
     )
 
 
-def _distance(x: F.Column, y: F.Column, c: F.Column) -> F.Column:
-    dx = x - c["centre_mean"]
-    dy = y - c["centre_median"]
-    return F.sqrt(dx * dx + dy * dy)
-
-
 def with_centres(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Points joined to their group's packed centre array (column ``centres``)."""
-    return points.join(centre_sets(centres), point_groups(points))
-
+    """Points joined to an external centre table, packed per group (column ``centres``).
 
-def candidate_distances(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Distance from every point to each centre of its group, one row per pair.
-
-    Columns: *group, key, cluster, distance.
+    The packed side has one row per group; adaptive execution broadcasts it
+    once its measured size is small, else it is a shuffle join.
     """
-    group = point_groups(points)
-    joined = with_centres(points, centres)
-    dists = F.transform(
-        "centres",
-        lambda c: F.struct(
-            c["cluster"].alias("cluster"),
-            _distance(F.col(POINT_X), F.col(POINT_Y), c).alias("distance"),
-        ),
-    )
-    return joined.select(*group, "key", F.inline(dists))
+    return points.join(centre_sets(centres), point_groups(points))
 
 
 def nearest_label(x: F.Column, y: F.Column, centres: F.Column) -> F.Column:
@@ -97,44 +122,107 @@ def nearest_label(x: F.Column, y: F.Column, centres: F.Column) -> F.Column:
     )
 
 
+def label_nearest(seeded: DataFrame) -> DataFrame:
+    """Points carrying a ``centres`` array labelled with the nearest one (cluster, distance)."""
+    best = nearest_label(F.col(POINT_X), F.col(POINT_Y), F.col("centres"))
+    return seeded.withColumn("_best", best).withColumn(
+        "cluster", F.col("_best.cluster")
+    ).withColumn("distance", F.col("_best.distance")).drop("_best")
+
+
 def assign_nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each point labelled with its nearest centre.
+    """Each point labelled with the nearest centre of an external centre table."""
+    return label_nearest(with_centres(points, centres)).drop("centres")
+
 
-    Keeps the point columns and adds cluster int and distance double.
+def candidate_distances(points: DataFrame, k: int = 4) -> DataFrame:
+    """Distance from every point to each seed of its group, one row per pair.
+
+    Columns: *group, key, cluster, distance.
     """
-    joined = with_centres(points, centres)
-    best = nearest_label(F.col(POINT_X), F.col(POINT_Y), F.col("centres"))
-    return joined.withColumn("_best", best).select(
-        *[c for c in points.columns],
-        F.col("_best.cluster").alias("cluster"),
-        F.col("_best.distance").alias("distance"),
+    group = point_groups(points)
+    dists = F.transform(
+        "centres",
+        lambda c: F.struct(
+            c["cluster"].alias("cluster"),
+            _distance(F.col(POINT_X), F.col(POINT_Y), c).alias("distance"),
+        ),
     )
+    return with_seed_centres(points, k).select(*group, "key", F.inline(dists))
 
 
 def one_pass_bands(points: DataFrame, k: int = 4) -> DataFrame:
-    """Quartile-midpoint seeds and one nearest-centre pass; centres never move."""
-    return assign_nearest(points, seed_centres(points, k))
+    """Quartile-midpoint seeds and one nearest-centre pass; centres never move.
+
+    Keeps the point columns and ``centres``; adds cluster and distance.
+    """
+    return label_nearest(with_seed_centres(points, k))
 
 
-def band_summary(labels: DataFrame, centres: DataFrame) -> DataFrame:
-    """Per band: seed coordinates, member count and mean member point (empty bands kept)."""
-    group = point_groups(labels)
-    members = labels.groupBy(*group, "cluster").agg(
+def band_summary(labelled: DataFrame) -> DataFrame:
+    """Per band: seed coordinates, member count and mean member point (empty bands kept).
+
+    ``labelled`` is the output of ``one_pass_bands``.  Both steps aggregate
+    already-small data: one row per band, then one per group.
+    """
+    group = point_groups(labelled)
+    per_band = labelled.groupBy(*group, "cluster").agg(
         F.count(F.lit(1)).alias("keys"),
         F.avg(POINT_X).alias("member_mean"),
         F.avg(POINT_Y).alias("member_median"),
+        F.first("centres").alias("centres"),
     )
-    return centres.join(members, [*group, "cluster"], "left").select(
+    per_group = per_band.groupBy(*group).agg(
+        F.first("centres").alias("centres"),
+        F.collect_list(F.struct("cluster", "keys", "member_mean", "member_median")).alias("members"),
+    )
+    rows = F.expr(
+        "transform(centres, c -> named_struct("
+        "'cluster', c.cluster, 'seed_mean', c.centre_mean, 'seed_median', c.centre_median, "
+        "'m', try_element_at(filter(members, m -> m.cluster = c.cluster), 1)))"
+    )
+    return per_group.select(*group, F.inline(rows)).select(
         *group,
         "cluster",
-        F.col("centre_mean").alias("seed_mean"),
-        F.col("centre_median").alias("seed_median"),
-        F.coalesce("keys", F.lit(0)).cast("long").alias("keys"),
-        "member_mean",
-        "member_median",
+        "seed_mean",
+        "seed_median",
+        F.coalesce(F.col("m.keys"), F.lit(0)).cast("long").alias("keys"),
+        F.col("m.member_mean").alias("member_mean"),
+        F.col("m.member_median").alias("member_median"),
     )
 
 
+def _lloyd_per_group(group: list[str], k: int, max_iterations: int):
+    """Grouped-map function: Lloyd's k-means on one group's points, from its seed array."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pts = pdf[[POINT_X, POINT_Y]].to_numpy(dtype=np.float64)
+        seeds = pdf["centres"].iloc[0]
+        centres = np.array([[c["centre_mean"], c["centre_median"]] for c in seeds], dtype=np.float64)
+        labels = None
+        for _ in range(max_iterations):
+            diff = pts[:, None, :] - centres[None, :, :]
+            dist = np.sqrt(diff[:, :, 0] * diff[:, :, 0] + diff[:, :, 1] * diff[:, :, 1])
+            # argmin returns the first minimum: equal distances go to the lowest id.
+            new = dist.argmin(axis=1)
+            if labels is not None and np.array_equal(new, labels):
+                break
+            labels = new
+            for j in range(k):
+                members = pts[labels == j]
+                if len(members):
+                    centres[j] = members.mean(axis=0)
+        else:
+            raise RuntimeError(f"k-means did not converge in {max_iterations} iterations")
+        out = pdf[[*group, "key"]].copy()
+        out["cluster"] = labels.astype("int32")
+        out["centre_mean"] = centres[labels, 0]
+        out["centre_median"] = centres[labels, 1]
+        return out
+
+    return run
+
+
 def kmeans_refine(
     spark: SparkSession, points: DataFrame, k: int = 4, max_iterations: int = 1000
 ) -> DataFrame:
@@ -142,89 +230,21 @@ def kmeans_refine(
 
     Repeat: assign each point to the nearest centre (ties to the lowest id);
     move each centre to the mean of its members, an empty band keeping its
-    centre; stop when no assignment changes.  A group that has converged is
-    frozen, so its result does not depend on how long other groups run.
-
-    The points are persisted once.  Each iteration is one distributed
-    aggregation that returns per-band sums and counts -- k rows per group --
-    to the driver, exactly as Spark's own k-means keeps its centres; the
-    points themselves never leave the executors.  Returns the points with
-    cluster, centre_mean and centre_median.
+    centre; stop when no assignment changes.
+
+    The seeds come from the window computation shared with the one-pass
+    bands.  Iterating to convergence is not a single relational expression,
+    so each group -- one (year, key type), i.e. one row per distinct key of
+    that year, a bounded and already aggregated set -- is refined in one
+    grouped-map task with vectorised NumPy; groups run in parallel and all
+    iterations of all groups take a single Spark job.  Returns the points
+    with cluster, centre_mean and centre_median.
     """
     group = point_groups(points)
-    pts = points.select(*group, "key", POINT_X, POINT_Y).persist()
-    seeds = seed_centres(pts, k).collect()
-
-    def gkey(row) -> tuple:
-        return tuple(row[g] for g in group)
-
-    centres: dict[tuple, list[tuple[float, float]]] = {}
-    for row in seeds:
-        centres.setdefault(gkey(row), [None] * k)[row["cluster"]] = (
-            row["centre_mean"],
-            row["centre_median"],
-        )
-    centre_schema = ", ".join(
-        [f"{g} {dict(pts.dtypes)[g]}" for g in group]
-        + ["centres array<struct<cluster:int,centre_mean:double,centre_median:double>>",
-           "previous array<struct<cluster:int,centre_mean:double,centre_median:double>>"]
-    )
-
-    def centre_frame(current: dict, previous: dict) -> DataFrame:
-        rows = []
-        for g, cs in current.items():
-            prev = previous.get(g, cs)
-            rows.append(
-                (*g,
-                 [(j, c[0], c[1]) for j, c in enumerate(cs)],
-                 [(j, c[0], c[1]) for j, c in enumerate(prev)])
-            )
-        return spark.createDataFrame(rows, centre_schema)
-
-    x, y = F.col(POINT_X), F.col(POINT_Y)
-    previous: dict = {}
-    frozen: set = set()
-    for _ in range(max_iterations):
-        cf = centre_frame(centres, previous)
-        labelled = pts.join(cf, group).select(
-            *group,
-            x,
-            y,
-            nearest_label(x, y, F.col("centres"))["cluster"].alias("cluster"),
-            nearest_label(x, y, F.col("previous"))["cluster"].alias("before"),
-        )
-        stats = labelled.groupBy(*group, "cluster").agg(
-            F.sum(x).alias("sx"),
-            F.sum(y).alias("sy"),
-            F.count(F.lit(1)).alias("n"),
-            F.sum((F.col("cluster") != F.col("before")).cast("long")).alias("changed"),
-        ).collect()
-        changed: dict[tuple, int] = {}
-        moved = {g: list(cs) for g, cs in centres.items()}
-        for row in stats:
-            g = gkey(row)
-            changed[g] = changed.get(g, 0) + row["changed"]
-            if g not in frozen:
-                moved[g][row["cluster"]] = (row["sx"] / row["n"], row["sy"] / row["n"])
-        first = not previous
-        if not first:
-            frozen |= {g for g in centres if changed.get(g, 0) == 0}
-        previous, centres = centres, {g: (centres[g] if g in frozen else moved[g]) for g in centres}
-        if not first and len(frozen) == len(centres):
-            break
-    else:
-        raise RuntimeError(f"k-means did not converge in {max_iterations} iterations")
-
-    # At convergence the labels under the last two centre sets agree, and the
-    # latest centres are the means of those labels' members.
-    final = centre_frame(centres, previous)
-    labelled = pts.join(final, group).withColumn(
-        "_best", nearest_label(x, y, F.col("previous"))
-    )
-    return labelled.select(
-        *group,
-        "key",
-        F.col("_best.cluster").alias("cluster"),
-        F.col("centres")[F.col("_best.cluster")]["centre_mean"].alias("centre_mean"),
-        F.col("centres")[F.col("_best.cluster")]["centre_median"].alias("centre_median"),
+    types = dict(points.dtypes)
+    seeded = with_seed_centres(points.select(*group, "key", POINT_X, POINT_Y), k)
+    schema = ", ".join(
+        [f"{g} {types[g]}" for g in group]
+        + ["key string", "cluster int", "centre_mean double", "centre_median double"]
     )
+    return seeded.groupBy(*group).applyInPandas(_lloyd_per_group(group, k, max_iterations), schema)

@@ -80,7 +80,7 @@ def wage_profile_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def centre_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance from every key's point to each of its group's four seeds."""
     points = _points(spark, tables_dir)
-    return bands.candidate_distances(points, bands.seed_centres(points)).select(
+    return bands.candidate_distances(points).select(
         "year", "key_type", "key", F.col("cluster").cast("int"), "distance"
     )
 
@@ -162,10 +162,8 @@ SALARY_BANDS_ANY_K_SQL = with_records(_bands_sql(4) + "SELECT year, key_type, ke
 
 def band_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year, key type and band: seed point, member count and mean member point."""
-    points = _points(spark, tables_dir)
-    seeds = bands.seed_centres(points)
-    labels = bands.assign_nearest(points, seeds)
-    return bands.band_summary(labels, seeds).select(
+    labelled = bands.one_pass_bands(_points(spark, tables_dir))
+    return bands.band_summary(labelled).select(
         "year", "key_type", F.col("cluster").cast("int"), "seed_mean", "seed_median",
         "keys", "member_mean", "member_median",
     )
@@ -204,10 +202,12 @@ def approx_salary_bands(spark: SparkSession, tables_dir: str, accuracy: int = 10
     """One-pass bands whose seeds come from quantile sketches instead of exact ranks.
 
     For very many keys per year this avoids sorting each year's keys in one
-    task; the seeds are within a rank error of about n / accuracy of the
-    exact ones.
+    task: the quantile sketches are built per task and merged, and the
+    resulting seeds (k per group) are joined back to the points, which are
+    persisted so that they are computed once.  The seeds are within a rank
+    error of about n / accuracy of the exact ones.
     """
-    points = _points(spark, tables_dir)
+    points = _points(spark, tables_dir).persist()
     picks = approx_midpoints(profile_measures(points), 4, ("year", "key_type", "measure"), accuracy)
     seeds = picks.groupBy("year", "key_type", "cluster").agg(
         F.max(F.when(F.col("measure") == "mean", F.col("wage"))).alias("centre_mean"),
