@@ -187,7 +187,7 @@ def pairwise_fold(records: DataFrame, group: Sequence[str], value: str) -> DataF
     # Range boundaries come from sampling, so a recomputation could cut the
     # groups differently; the (small) per-group summary is checkpointed so
     # the two branches below read the same result, even after a lost executor.
-    summary = summary.checkpoint()
+    summary = summary.persist().checkpoint()
     settled = F.struct(F.col("k.seg_file"), F.col("k.seg_line")) == F.col("last_seg")
     direct = summary.where(settled).select(*group, F.col("k.out").alias("wage"))
 

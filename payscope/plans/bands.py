@@ -177,14 +177,20 @@ GROUP BY s.year, s.key_type, s.cluster, s.centre_mean, s.centre_median""")
 
 
 def band_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How each occupation's one-pass band changes from one year to the next calendar year."""
+    """How each occupation's one-pass band changes from one year to the next calendar year.
+
+    Each occupation's labelled years are read in order with ``lead``, so the
+    labels are computed once and never joined with themselves; an
+    occupation has one row per release year, a small window.
+    """
     occ = _labels(spark, tables_dir).where(F.col("key_type") == "occupation").select(
         F.col("key").alias("occupation"), "year", "cluster"
     )
-    nxt = occ.select(
-        "occupation", (F.col("year") - 1).alias("year"), F.col("cluster").alias("band_to")
+    ahead = Window.partitionBy("occupation").orderBy("year")
+    steps = occ.withColumn("_next_year", F.lead("year").over(ahead)).withColumn(
+        "band_to", F.lead("cluster").over(ahead)
     )
-    return occ.join(nxt, ["occupation", "year"]).select(
+    return steps.where(F.col("_next_year") == F.col("year") + 1).select(
         "occupation", "year", F.col("cluster").cast("int").alias("band_from"),
         F.col("band_to").cast("int"),
         (F.col("band_to") - F.col("cluster")).cast("int").alias("moved"),
