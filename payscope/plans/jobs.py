@@ -16,6 +16,7 @@ from payscope.functions.tokens import plain_number
 from payscope.operators import bands, ranking, sgd, trends
 from payscope.operators.aggregates import wage_profiles
 from payscope.operators.models import TrendLineModel, objective_history, spark_elastic_net, with_fields
+from payscope.plans.bands import _bands_sql
 from payscope.plans.common import kept, with_records
 from payscope.plans.trends import FORECAST_YEARS
 from payscope.session import work_dir
@@ -127,6 +128,11 @@ def salary_band_job(spark: SparkSession, tables_dir: str, out: str | None = None
     return labelled
 
 
+SALARY_BAND_JOB_SQL = with_records(
+    _bands_sql() + "SELECT year, key_type, key, cluster, CAST(cluster AS VARCHAR) || chr(9) || key AS line FROM labels"
+)
+
+
 def cluster_tsv_sink(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write 'cluster<TAB>key' listings per year and key type and read them back."""
     target = _target(spark, out, "cluster-tsv")
@@ -139,6 +145,13 @@ def cluster_tsv_sink(spark: SparkSession, tables_dir: str, out: str | None = Non
     )
 
 
+CLUSTER_TSV_SINK_SQL = with_records(_bands_sql() + """
+SELECT year, key_type,
+       CAST(row_number() OVER (PARTITION BY year, key_type ORDER BY cluster, key) AS INTEGER) AS line_number,
+       CAST(cluster AS VARCHAR) || chr(9) || key AS text
+FROM labels""")
+
+
 def all_years_band_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Bands over all years pooled; the pooled profiles are kept for reuse; one listing per key type."""
     pooled = wage_profiles(kept(spark, tables_dir), by_year=False).select(
@@ -151,6 +164,11 @@ def all_years_band_job(spark: SparkSession, tables_dir: str, out: str | None = N
     return labelled.drop("line")
 
 
+ALL_YEARS_BAND_JOB_SQL = with_records(
+    _bands_sql(pooled=True) + "SELECT key_type, key, mean_wage, median_wage, cluster FROM labels"
+)
+
+
 def trend_regression_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Fit one elastic-net trend line over all occupations' yearly averages; write report and model.
 

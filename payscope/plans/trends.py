@@ -225,6 +225,24 @@ def forecast_vs_outside_quotes(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def _title_sql(c: str) -> str:
+    return f"lower(trim(regexp_replace({c}, '\\s+', ' ', 'g')))"
+
+
+FORECAST_VS_OUTSIDE_QUOTES_SQL = with_records(f"""
+, pts AS (SELECT {_title_sql('occupation')} AS title, year, avg(mean_wage) AS y, CAST(year AS DOUBLE) AS x
+          FROM kept GROUP BY 1, 2)
+, fit AS ({_fit_sql('pts', 'title')})
+, quoted AS (
+  SELECT {_title_sql('occ_title')} AS title, year, count(*) AS quotes,
+         avg(CASE WHEN pay_basis = 'hourly' THEN quoted_wage * {HOURS_PER_YEAR} ELSE quoted_wage END) AS quoted
+  FROM outside_quotes WHERE area_title IS NULL AND quoted_wage IS NOT NULL GROUP BY 1, 2)
+SELECT q.title, CAST(q.year AS INTEGER) AS year, q.quotes, q.quoted,
+       f.mean_y + f.slope * (q.year - f.mean_x) AS model,
+       q.quoted - (f.mean_y + f.slope * (q.year - f.mean_x)) AS gap
+FROM quoted q JOIN fit f ON q.title = f.title WHERE f.slope IS NOT NULL""")
+
+
 def model_roundtrip(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Save the global trend line to a fresh folder, load it back and score the training points."""
     points = _points(spark, tables_dir)

@@ -321,3 +321,19 @@ def pairwise_wage_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
         "year", "occupation", "wage", F.col("position").cast("int"),
         F.concat_ws("\t", F.col("occupation"), float_text("wage")).alias("line"),
     )
+
+
+# The halving fold in SQL: a recursive walk over each group's records in file order.
+PAIRWISE_AVERAGE_SQL = "WITH RECURSIVE" + with_records("""
+, ordered AS (
+  SELECT year, occupation, CAST(mean_wage AS FLOAT) AS v,
+         row_number() OVER (PARTITION BY year, occupation ORDER BY source_file, line_no) AS i
+  FROM kept)
+, fold AS (
+  SELECT year, occupation, i, v AS r FROM ordered WHERE i = 1
+  UNION ALL
+  SELECT o.year, o.occupation, o.i, CAST(CAST(f.r + o.v AS FLOAT) / 2.0 AS FLOAT)
+  FROM fold f JOIN ordered o ON o.year = f.year AND o.occupation = f.occupation AND o.i = f.i + 1)
+, last AS (SELECT year, occupation, max(i) AS i FROM ordered GROUP BY year, occupation)
+SELECT f.year, f.occupation, f.r AS wage
+FROM fold f JOIN last l ON f.year = l.year AND f.occupation = l.occupation AND f.i = l.i""")[len("WITH"):]

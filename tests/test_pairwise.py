@@ -49,3 +49,21 @@ def test_matches_sequential_fold_on_tables(spark, data_root):
     got = {(r["year"], r["occupation"]): r["wage"]
            for r in pairwise_fold(recs, ["year", "occupation"], "mean_wage").collect()}
     assert got == _expected(rows)
+
+
+def test_ranking_lines_use_shortest_float_text(spark, data_root):
+    from payscope.plans.wages import pairwise_wage_ranking
+
+    rows = pairwise_wage_ranking(spark, f"{data_root}/sf0.01").collect()
+    for r in rows:
+        text = str(np.float32(r["wage"]))
+        if "e" not in text and "." not in text:
+            text += ".0"
+        assert r["line"] == f"{r['occupation']}\t{text}"
+    by_year = collections.defaultdict(list)
+    for r in rows:
+        by_year[r["year"]].append((r["position"], r["wage"], r["occupation"]))
+    for ranked in by_year.values():
+        ranked.sort()
+        assert [p for p, _, _ in ranked] == list(range(1, len(ranked) + 1))
+        assert [(w, o) for _, w, o in ranked] == sorted((w, o) for _, w, o in ranked)
