@@ -187,7 +187,8 @@ def pairwise_fold(records: DataFrame, group: Sequence[str], value: str) -> DataF
     # Range boundaries come from sampling, so a recomputation could cut the
     # groups differently; the (small) per-group summary is checkpointed so
     # the two branches below read the same result, even after a lost executor.
-    summary = summary.persist().checkpoint()
+    cached_summary = summary.persist()
+    summary = cached_summary.checkpoint()
     settled = F.struct(F.col("k.seg_file"), F.col("k.seg_line")) == F.col("last_seg")
     direct = summary.where(settled).select(*group, F.col("k.out").alias("wage"))
 
@@ -209,4 +210,9 @@ def pairwise_fold(records: DataFrame, group: Sequence[str], value: str) -> DataF
             ", ".join([f"{g} {types[g]}" for g in group] + ["wage float"]),
         )
     )
-    return direct.unionByName(replayed)
+    # The result is one row per group; checkpoint it so the cached inputs can
+    # be released before returning.
+    result = direct.unionByName(replayed).checkpoint()
+    cached_summary.unpersist()
+    recs.unpersist()
+    return result

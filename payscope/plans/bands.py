@@ -210,10 +210,10 @@ def approx_salary_bands(spark: SparkSession, tables_dir: str, accuracy: int = 10
     For very many keys per year this avoids sorting each year's keys in one
     task: the quantile sketches are built per task and merged, and the
     resulting seeds (k per group) are joined back to the points, which are
-    persisted so that they are computed once.  The seeds are within a rank
+    checkpointed (one row per key and year) so that they are computed once.  The seeds are within a rank
     error of about n / accuracy of the exact ones.
     """
-    points = _points(spark, tables_dir).persist()
+    points = _points(spark, tables_dir).checkpoint()
     picks = approx_midpoints(profile_measures(points), 4, ("year", "key_type", "measure"), accuracy)
     seeds = picks.groupBy("year", "key_type", "cluster").agg(
         F.max(F.when(F.col("measure") == "mean", F.col("wage"))).alias("centre_mean"),

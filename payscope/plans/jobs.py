@@ -29,6 +29,22 @@ def _target(spark: SparkSession, out: str | None, name: str) -> str:
     return out.rstrip("/") if out else work_dir(spark, name)
 
 
+def _materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as a Parquet table (failing if it exists) and return the table as read back.
+
+    A job's later steps -- text outputs, reports, the returned result -- read
+    the written table, so the heavy computation runs once and the lineage is
+    cut at shared storage (a lost executor does not send work back to the
+    raw extract).
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    return table.select(*df.columns)
+
+
 def occupation_ranking(records: DataFrame) -> DataFrame:
     """Occupations per year by mean annual wage ascending, ties by title; with the output line.
 
@@ -56,8 +72,9 @@ def wage_ranking_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     (a path without a year fails the job); rows whose mean or median wage is
     not a number are dropped; a repeated record counts once.
     """
-    ranked = occupation_ranking(kept(spark, tables_dir)).persist()
-    _write_ranking(ranked, _target(spark, out, "wage-ranking"))
+    target = _target(spark, out, "wage-ranking")
+    ranked = _materialize(occupation_ranking(kept(spark, tables_dir)), f"{target}/table")
+    _write_ranking(ranked, f"{target}/text")
     return ranked
 
 
@@ -105,9 +122,10 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
 def csv_wage_ranking_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The ranking job over raw CSV text lines: parse, clean, average, rank, write per year."""
+    target = _target(spark, out, "csv-wage-ranking")
     lines = read_table(spark, tables_dir, "extract_lines")
-    ranked = occupation_ranking(csv_records(lines)).persist()
-    _write_ranking(ranked, _target(spark, out, "csv-wage-ranking"))
+    ranked = _materialize(occupation_ranking(csv_records(lines)), f"{target}/table")
+    _write_ranking(ranked, f"{target}/text")
     return ranked
 
 
@@ -123,8 +141,11 @@ def salary_band_job(spark: SparkSession, tables_dir: str, out: str | None = None
     points = wage_profiles(kept(spark, tables_dir)).select(
         "year", "key_type", "key", "mean_wage", "median_wage"
     )
-    labelled = _band_lines(points).select("year", "key_type", "key", "cluster", "line").persist()
-    write_ordered_text(labelled, _target(spark, out, "salary-bands"), ["year", "key_type"], ["cluster", "key"], "line")
+    target = _target(spark, out, "salary-bands")
+    labelled = _materialize(
+        _band_lines(points).select("year", "key_type", "key", "cluster", "line"), f"{target}/table"
+    )
+    write_ordered_text(labelled, f"{target}/text", ["year", "key_type"], ["cluster", "key"], "line")
     return labelled
 
 
@@ -154,13 +175,18 @@ FROM labels""")
 
 def all_years_band_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Bands over all years pooled; the pooled profiles are kept for reuse; one listing per key type."""
-    pooled = wage_profiles(kept(spark, tables_dir), by_year=False).select(
-        "key_type", "key", "mean_wage", "median_wage"
-    ).persist()
-    labelled = _band_lines(pooled).select(
-        "key_type", "key", "mean_wage", "median_wage", "cluster", "line"
-    ).persist()
-    write_ordered_text(labelled, _target(spark, out, "all-years-bands"), ["key_type"], ["cluster", "key"], "line")
+    target = _target(spark, out, "all-years-bands")
+    pooled = _materialize(
+        wage_profiles(kept(spark, tables_dir), by_year=False).select(
+            "key_type", "key", "mean_wage", "median_wage"
+        ),
+        f"{target}/profiles",
+    )
+    labelled = _materialize(
+        _band_lines(pooled).select("key_type", "key", "mean_wage", "median_wage", "cluster", "line"),
+        f"{target}/bands",
+    )
+    write_ordered_text(labelled, f"{target}/text", ["key_type"], ["cluster", "key"], "line")
     return labelled.drop("line")
 
 
@@ -176,8 +202,8 @@ def trend_regression_job(spark: SparkSession, tables_dir: str, out: str | None =
     optimiser is run on the same points for its iteration report.
     """
     target = _target(spark, out, "trend-regression")
-    points = trends.trend_points(kept(spark, tables_dir)).persist()
-    lines = trends.training_metrics(trends.fit_lines(points, [])).persist()
+    points = _materialize(trends.trend_points(kept(spark, tables_dir)), f"{target}/points")
+    lines = _materialize(trends.training_metrics(trends.fit_lines(points, [])), f"{target}/line")
     model = spark_elastic_net(points, trends.MAX_ITER, trends.REG_PARAM, trends.ELASTIC_NET_PARAM)
     iterations, history = objective_history(model)
     report = with_fields(lines.select("rmse", "r2"), num_iterations=iterations, objective_history=history)
@@ -209,10 +235,12 @@ def occupation_forecast_job(spark: SparkSession, tables_dir: str, out: str | Non
     """Per-occupation trend lines and their forecasts for the three years after the data; both written."""
     target = _target(spark, out, "occupation-forecast")
     points = trends.trend_points(kept(spark, tables_dir))
-    lines = trends.fit_lines(points, ["occupation"]).where(F.col("slope").isNotNull()).persist()
-    lines.select("occupation", "points", "mean_x", "mean_y", "slope", "intercept").write.mode(
-        "errorifexists"
-    ).parquet(f"{target}/lines")
+    lines = _materialize(
+        trends.fit_lines(points, ["occupation"]).where(F.col("slope").isNotNull()).select(
+            "occupation", "points", "mean_x", "mean_y", "slope", "intercept"
+        ),
+        f"{target}/lines",
+    )
     forecast = trends.forecast_years(lines, ["occupation"], FORECAST_YEARS[0], FORECAST_YEARS[-1]).select(
         "occupation", "year", "slope", "wage"
     )
@@ -245,8 +273,9 @@ def libsvm_lines(records: DataFrame) -> DataFrame:
 
 def libsvm_export_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the per-occupation yearly training set as LIBSVM text (year is the only feature)."""
-    lines = libsvm_lines(kept(spark, tables_dir)).persist()
-    lines.select("line").write.mode("errorifexists").text(_target(spark, out, "libsvm-export"))
+    target = _target(spark, out, "libsvm-export")
+    lines = _materialize(libsvm_lines(kept(spark, tables_dir)), f"{target}/table")
+    lines.select("line").write.mode("errorifexists").text(f"{target}/libsvm")
     return lines
 
 
@@ -269,12 +298,14 @@ def sgd_trend_job(spark: SparkSession, tables_dir: str, out: str | None = None)
     from payscope.plans.training import _training_rows, dropped_lines
 
     target = _target(spark, out, "sgd-trend")
-    rows = _training_rows(spark, tables_dir).persist()
-    models = sgd.fit(rows)
+    rows = _materialize(_training_rows(spark, tables_dir), f"{target}/rows")
+    models = _materialize(sgd.fit(rows), f"{target}/weights")
     errors = sgd.mse(sgd.predict(rows, models))
-    report = models.join(errors.select("source_file", "mse"), "source_file").select(
-        "source_file", "weights", "mse", F.col("n").alias("rows")
-    ).persist()
-    report.write.mode("errorifexists").parquet(f"{target}/models")
+    report = _materialize(
+        models.join(errors.select("source_file", "mse"), "source_file").select(
+            "source_file", "weights", "mse", F.col("n").alias("rows")
+        ),
+        f"{target}/report",
+    )
     dropped_lines(spark, tables_dir).write.mode("errorifexists").parquet(f"{target}/dropped")
     return report

@@ -25,7 +25,8 @@ def libsvm_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return consistent_rows(labeled_text_rows(_lines(spark, tables_dir, ".data")))
+    """Parsed rows of consistent width, checkpointed: the fit reads them several times."""
+    return consistent_rows(labeled_text_rows(_lines(spark, tables_dir, ".data"))).checkpoint()
 
 
 def sgd_fit(spark: SparkSession, tables_dir: str) -> DataFrame:

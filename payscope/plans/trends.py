@@ -90,8 +90,12 @@ FROM res""")
 
 
 def regression_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each training point's prediction by the global line and its residual."""
-    points = _points(spark, tables_dir)
+    """Each training point's prediction by the global line and its residual.
+
+    The points (one per occupation and year) are checkpointed because the
+    global line is fitted on them and then applied to them.
+    """
+    points = _points(spark, tables_dir).checkpoint()
     scored = trends.score(points, _lines(points, []), [])
     return scored.select(
         "occupation", "year", "label", "prediction",
@@ -158,7 +162,7 @@ WHERE f.slope IS NOT NULL""")
 
 def forecast_backtest(spark: SparkSession, tables_dir: str, year: int = BACKTEST_YEAR) -> DataFrame:
     """Fit each occupation on years before ``year``, forecast ``year`` and compare with the actual."""
-    points = _points(spark, tables_dir)
+    points = _points(spark, tables_dir).checkpoint()
     lines = _lines(points.where(F.col("year") < year), ["occupation"]).where(F.col("slope").isNotNull())
     actual = points.where(F.col("year") == year).select("occupation", F.col("label").alias("actual"))
     out = lines.join(actual, "occupation").withColumn(
@@ -245,7 +249,7 @@ FROM quoted q JOIN fit f ON q.title = f.title WHERE f.slope IS NOT NULL""")
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Save the global trend line to a fresh folder, load it back and score the training points."""
-    points = _points(spark, tables_dir)
+    points = _points(spark, tables_dir).checkpoint()
     model = TrendLineModel(_lines(points, []))
     target = path or work_dir(spark, "trend-model")
     model.save(target)
@@ -260,7 +264,8 @@ MODEL_ROUNDTRIP_SQL = with_records(
 
 def regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training report of the global trend: ML iterations and objective history, RMSE and r2."""
-    points = _points(spark, tables_dir).persist()
+    # Read by the optimiser's iterations and by the closed form: checkpointed once.
+    points = _points(spark, tables_dir).checkpoint()
     model = spark_elastic_net(points, trends.MAX_ITER, trends.REG_PARAM, trends.ELASTIC_NET_PARAM)
     iterations, history = objective_history(model)
     metrics = trends.training_metrics(_lines(points, [])).select("rmse", "r2")

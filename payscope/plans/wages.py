@@ -260,7 +260,8 @@ def file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     A file is late when some file of a later release year first landed
     strictly before it.  The earliest first landing of each later year is
     found with a suffix minimum over the (few) years, then joined back on
-    year, so no file is compared with every other file.
+    year, so no file is compared with every other file.  The per-file rows
+    are checkpointed since both steps read them.
     """
     from pyspark.sql import Window
 
@@ -269,7 +270,7 @@ def file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("landed_at").alias("first_landed"),
         F.count_distinct("landed_at").alias("landings"),
         F.count_distinct("line_no").alias("lines"),
-    ).withColumn("year", release_year("source_file"))
+    ).withColumn("year", release_year("source_file")).checkpoint()
     by_year = files.groupBy("year").agg(F.min("first_landed").alias("year_first"))
     later = Window.orderBy(F.col("year").desc()).rowsBetween(Window.unboundedPreceding, -1)
     later_first = by_year.select("year", F.min("year_first").over(later).alias("later_first"))

@@ -21,7 +21,7 @@ def test_libsvm_lines_read_back_as_libsvm(spark, data_root, tmp_path):
 
     target = str(tmp_path / "svm")
     lines = libsvm_export_job(spark, f"{data_root}/sf0.001", target)
-    back = spark.read.format("libsvm").option("numFeatures", 1).load(target)
+    back = spark.read.format("libsvm").option("numFeatures", 1).load(f"{target}/libsvm")
     got = sorted((r["label"], float(r["features"][0])) for r in back.collect())
     want = sorted((r["label"], float(r["year"])) for r in lines.collect())
     assert got == want
