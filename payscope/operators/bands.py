@@ -192,28 +192,45 @@ def band_summary(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _lloyd(pts: np.ndarray, centres: np.ndarray, k: int, max_iterations: int):
+    """Lloyd's iterations from ``centres``; yields (labels, centres, cost, moved) per assignment.
+
+    ``centres`` in each yielded tuple are the ones the labels were assigned
+    to; the last tuple is the converged state.  Equal distances go to the
+    lowest id (``argmin`` keeps the first minimum); an empty band keeps its
+    centre.
+    """
+    labels = None
+    for _ in range(max_iterations):
+        diff = pts[:, None, :] - centres[None, :, :]
+        dist = np.sqrt(diff[:, :, 0] * diff[:, :, 0] + diff[:, :, 1] * diff[:, :, 1])
+        new = dist.argmin(axis=1)
+        cost = float((dist[np.arange(len(pts)), new] ** 2).sum())
+        moved = None if labels is None else int((new != labels).sum())
+        yield new, centres.copy(), cost, moved
+        if labels is not None and moved == 0:
+            return
+        labels = new
+        for j in range(k):
+            members = pts[labels == j]
+            if len(members):
+                centres[j] = members.mean(axis=0)
+    raise RuntimeError(f"k-means did not converge in {max_iterations} iterations")
+
+
+def _seed_array(pdf: pd.DataFrame) -> np.ndarray:
+    seeds = pdf["centres"].iloc[0]
+    return np.array([[c["centre_mean"], c["centre_median"]] for c in seeds], dtype=np.float64)
+
+
 def _lloyd_per_group(group: list[str], k: int, max_iterations: int):
-    """Grouped-map function: Lloyd's k-means on one group's points, from its seed array."""
+    """Grouped-map function: final band and centre of each point of one group."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pts = pdf[[POINT_X, POINT_Y]].to_numpy(dtype=np.float64)
-        seeds = pdf["centres"].iloc[0]
-        centres = np.array([[c["centre_mean"], c["centre_median"]] for c in seeds], dtype=np.float64)
-        labels = None
-        for _ in range(max_iterations):
-            diff = pts[:, None, :] - centres[None, :, :]
-            dist = np.sqrt(diff[:, :, 0] * diff[:, :, 0] + diff[:, :, 1] * diff[:, :, 1])
-            # argmin returns the first minimum: equal distances go to the lowest id.
-            new = dist.argmin(axis=1)
-            if labels is not None and np.array_equal(new, labels):
-                break
-            labels = new
-            for j in range(k):
-                members = pts[labels == j]
-                if len(members):
-                    centres[j] = members.mean(axis=0)
-        else:
-            raise RuntimeError(f"k-means did not converge in {max_iterations} iterations")
+        # The last step repeats the previous labels, so its centres are the
+        # means of the final members (an empty band keeps its centre).
+        *_, (labels, centres, _, _) = _lloyd(pts, _seed_array(pdf), k, max_iterations)
         out = pdf[[*group, "key"]].copy()
         out["cluster"] = labels.astype("int32")
         out["centre_mean"] = centres[labels, 0]
@@ -223,6 +240,21 @@ def _lloyd_per_group(group: list[str], k: int, max_iterations: int):
     return run
 
 
+def _lloyd_history(group: list[str], k: int, max_iterations: int):
+    """Grouped-map function: cost and moved keys after each assignment of one group."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pts = pdf[[POINT_X, POINT_Y]].to_numpy(dtype=np.float64)
+        rows = [
+            (*[pdf[g].iloc[0] for g in group], i, cost, moved)
+            for i, (_, _, cost, moved) in enumerate(_lloyd(pts, _seed_array(pdf), k, max_iterations))
+        ]
+        out = pd.DataFrame(rows, columns=[*group, "iteration", "cost", "moved"])
+        return out.astype({"iteration": "int32", "moved": "Int64"})
+
+    return run
+
+
 def kmeans_refine(
     spark: SparkSession, points: DataFrame, k: int = 4, max_iterations: int = 1000
 ) -> DataFrame:
@@ -248,3 +280,22 @@ def kmeans_refine(
         + ["key string", "cluster int", "centre_mean double", "centre_median double"]
     )
     return seeded.groupBy(*group).applyInPandas(_lloyd_per_group(group, k, max_iterations), schema)
+
+
+def kmeans_history(
+    spark: SparkSession, points: DataFrame, k: int = 4, max_iterations: int = 1000
+) -> DataFrame:
+    """Convergence of the per-group k-means: one row per assignment step.
+
+    Columns: *group, iteration (0 = assignment to the seeds), cost (sum of
+    squared distances of the points to their assigned centres), moved (keys
+    whose band changed from the previous step; null at step 0).  The cost
+    never rises from one step to the next.
+    """
+    group = point_groups(points)
+    types = dict(points.dtypes)
+    seeded = with_seed_centres(points.select(*group, "key", POINT_X, POINT_Y), k)
+    schema = ", ".join(
+        [f"{g} {types[g]}" for g in group] + ["iteration int", "cost double", "moved bigint"]
+    )
+    return seeded.groupBy(*group).applyInPandas(_lloyd_history(group, k, max_iterations), schema)

@@ -236,3 +236,10 @@ def pooled_kmeans_refine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bands.kmeans_refine(spark, _points(spark, tables_dir, by_year=False)).select(
         "key_type", "key", F.col("cluster").cast("int"), "centre_mean", "centre_median"
     )
+
+
+def kmeans_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and key type: the k-means cost and moved keys after each assignment step."""
+    return bands.kmeans_history(spark, _points(spark, tables_dir)).select(
+        "year", "key_type", "iteration", "cost", "moved"
+    )

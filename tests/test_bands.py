@@ -71,3 +71,20 @@ def test_kmeans_matches_brute_force_on_real_points(spark, data_root):
         s = sorted((r for r in seeds if r["year"] == year and r["key_type"] == key_type), key=lambda r: r["cluster"])
         labels, _ = _lloyd(arr, np.array([[r["centre_mean"], r["centre_median"]] for r in s]))
         assert [got[(year, key_type, r["key"])] for r in rows] == labels.tolist()
+
+
+def test_kmeans_cost_history_matches_fixture_and_never_rises(spark, data_root):
+    hist = bands.kmeans_history(spark, _points(spark)).orderBy("iteration").collect()
+    assert [r["iteration"] for r in hist] == [0, 1, 2]
+    assert [r["cost"] for r in hist] == pytest.approx([1056.0, 830.4444, 589.3333], abs=1e-3)
+    assert [r["moved"] for r in hist] == [None, 1, 0]
+    from payscope.plans.bands import kmeans_cost_history
+
+    by = {}
+    for r in kmeans_cost_history(spark, f"{data_root}/sf0.01").collect():
+        by.setdefault((r["year"], r["key_type"]), []).append((r["iteration"], r["cost"], r["moved"]))
+    for steps in by.values():
+        steps.sort()
+        costs = [c for _, c, _ in steps]
+        assert all(b <= a + 1e-6 * max(1.0, a) for a, b in zip(costs, costs[1:]))
+        assert steps[-1][2] == 0 or len(steps) == 1
