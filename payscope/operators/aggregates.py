@@ -18,12 +18,26 @@ from payscope.operators.records import keyed_records
 
 
 def key_average(
-    records: DataFrame, key: str, wage: str, group: Sequence[str] = ("year",)
+    records: DataFrame,
+    key: str,
+    wage: str,
+    group: Sequence[str] = ("year",),
+    method: str = "mean",
 ) -> DataFrame:
-    """Mean of ``wage`` per ``group`` + ``key`` with the number of records averaged.
+    """Average of ``wage`` per ``group`` + ``key``.
 
-    Columns: *group, <key>, wage double, records bigint.
+    ``method='mean'`` (the default) is the arithmetic mean, with the number
+    of records averaged: columns *group, <key>, wage double, records bigint.
+    ``method='pairwise'`` is the original job's order-dependent halving
+    reducer in 32-bit float, folded in (source_file, line_no) order:
+    columns *group, <key>, wage float.
     """
+    if method == "pairwise":
+        from payscope.operators.pairwise import pairwise_fold
+
+        return pairwise_fold(records, [*group, key], wage)
+    if method != "mean":
+        raise ValueError(f"unknown averaging method: {method}")
     return records.groupBy(*group, key).agg(
         F.avg(wage).alias("wage"), F.count(F.lit(1)).alias("records")
     )

@@ -44,3 +44,11 @@ def test_year_from_directory(spark):
     kept = kept_records(extract_frame(spark, wage_rows()))
     assert {r["year"] for r in kept.select("year").distinct().collect()} == {2012}
     assert FILE_2012.split("/")[2] == "2012"
+
+
+def test_pairwise_method_follows_file_order(spark):
+    kept = kept_records(extract_frame(spark, wage_rows()))
+    occ = {r["occupation"]: r["wage"] for r in key_average(kept, "occupation", "mean_wage", method="pairwise").collect()}
+    assert occ["Cooks"] == 37500.0
+    assert occ["Managers, All Other"] == 90000.0
+    assert occ["Clerks"] == 35000.0
