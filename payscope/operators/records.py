@@ -8,6 +8,8 @@ and rows cut short before field 19.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +21,30 @@ KEY_TYPES = ("occupation", "industry")
 MEASURES = ("mean", "median")
 
 
-def parsed_records(extract: DataFrame) -> DataFrame:
+# Key columns a record can carry, and how each is formed from the raw fields.
+RECORD_KEYS = {
+    "occupation": lambda: F.coalesce(F.col("occ_title"), F.lit("")),
+    "industry": lambda: F.coalesce(F.col("naics_title"), F.lit("")),
+    "occ_code": lambda: F.col("occ_code"),
+}
+
+
+def parsed_records(extract: DataFrame, keys: Sequence[str] = tuple(RECORD_KEYS)) -> DataFrame:
     """Every record once, with its wages parsed (null when not a number).
 
-    Columns: source_file, line_no, landed_at, year, occupation, industry,
-    occ_code, mean_wage, median_wage.  Titles are kept exactly as given; a
-    missing title becomes '' so that it still forms a key.
+    Columns: source_file, line_no, landed_at, year, the requested ``keys``
+    (occupation, industry, occ_code), mean_wage, median_wage.  Titles are
+    kept exactly as given; a missing title becomes '' so that it still forms
+    a key.  Only the requested keys travel through the de-duplicating
+    shuffle, so a report over occupations does not move industry titles.
     """
+    unknown = set(keys) - set(RECORD_KEYS)
+    if unknown:
+        raise ValueError(f"unknown record keys: {sorted(unknown)}")
     records = first_landing(
         extract,
-        [
-            F.coalesce(F.col("occ_title"), F.lit("")).alias("occupation"),
-            F.coalesce(F.col("naics_title"), F.lit("")).alias("industry"),
-            F.col("occ_code"),
+        [RECORD_KEYS[k]().alias(k) for k in keys]
+        + [
             plain_number("a_mean").alias("mean_wage"),
             plain_number("a_median").alias("median_wage"),
         ],
@@ -40,17 +53,15 @@ def parsed_records(extract: DataFrame) -> DataFrame:
         *RECORD_KEY,
         "landed_at",
         release_year("source_file").alias("year"),
-        "occupation",
-        "industry",
-        "occ_code",
+        *keys,
         "mean_wage",
         "median_wage",
     )
 
 
-def kept_records(extract: DataFrame) -> DataFrame:
+def kept_records(extract: DataFrame, keys: Sequence[str] = tuple(RECORD_KEYS)) -> DataFrame:
     """Records whose mean and median wage are both numbers (see ``parsed_records``)."""
-    return parsed_records(extract).where(
+    return parsed_records(extract, keys).where(
         F.col("mean_wage").isNotNull() & F.col("median_wage").isNotNull()
     )
 

@@ -11,19 +11,24 @@ from payscope.operators.records import kept_records, parsed_records
 from payscope.sources.extract import read_wage_extract
 
 
-def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+ALL_KEYS = ("occupation", "industry", "occ_code")
+TITLES = ("occupation", "industry")
+OCCUPATION = ("occupation",)
+
+
+def records(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ALL_KEYS) -> DataFrame:
     """Every extract record once (earliest landing), wages parsed."""
-    return parsed_records(read_wage_extract(spark, tables_dir))
+    return parsed_records(read_wage_extract(spark, tables_dir), keys)
 
 
-def kept(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records whose mean and median wages are both plain finite numbers."""
-    return kept_records(read_wage_extract(spark, tables_dir))
+def kept(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ALL_KEYS) -> DataFrame:
+    """Records whose mean and median wages are both plain finite numbers, with ``keys``."""
+    return kept_records(read_wage_extract(spark, tables_dir), keys)
 
 
 def profiles(spark: SparkSession, tables_dir: str, by_year: bool = True) -> DataFrame:
     """Wage points per (year,) key_type and key."""
-    return wage_profiles(kept(spark, tables_dir), by_year)
+    return wage_profiles(kept(spark, tables_dir, TITLES), by_year)
 
 
 def _year_sql(path: str) -> str:

@@ -17,7 +17,7 @@ from payscope.operators import bands, ranking, sgd, trends
 from payscope.operators.aggregates import wage_profiles
 from payscope.operators.models import TrendLineModel, objective_history, spark_elastic_net, with_fields
 from payscope.plans.bands import _bands_sql
-from payscope.plans.common import kept, with_records
+from payscope.plans.common import OCCUPATION, TITLES, kept, with_records
 from payscope.plans.trends import FORECAST_YEARS
 from payscope.session import work_dir
 from payscope.sinks.text import read_ordered_text, write_ordered_text
@@ -73,7 +73,7 @@ def wage_ranking_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     not a number are dropped; a repeated record counts once.
     """
     target = _target(spark, out, "wage-ranking")
-    ranked = _materialize(occupation_ranking(kept(spark, tables_dir)), f"{target}/table")
+    ranked = _materialize(occupation_ranking(kept(spark, tables_dir, OCCUPATION)), f"{target}/table")
     _write_ranking(ranked, f"{target}/text")
     return ranked
 
@@ -92,7 +92,7 @@ def ranking_tsv_sink(spark: SparkSession, tables_dir: str, out: str | None = Non
     Returns year, line_number, text as found in the written files.
     """
     target = _target(spark, out, "ranking-tsv")
-    _write_ranking(occupation_ranking(kept(spark, tables_dir)), target)
+    _write_ranking(occupation_ranking(kept(spark, tables_dir, OCCUPATION)), target)
     return read_ordered_text(spark, target).select(
         F.col("year").cast("int"), "line_number", "text"
     )
@@ -138,7 +138,7 @@ def _band_lines(points: DataFrame) -> DataFrame:
 
 def salary_band_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Four salary bands per year for occupations and industries; one listing per year and key type."""
-    points = wage_profiles(kept(spark, tables_dir)).select(
+    points = wage_profiles(kept(spark, tables_dir, TITLES)).select(
         "year", "key_type", "key", "mean_wage", "median_wage"
     )
     target = _target(spark, out, "salary-bands")
@@ -157,7 +157,7 @@ SALARY_BAND_JOB_SQL = with_records(
 def cluster_tsv_sink(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write 'cluster<TAB>key' listings per year and key type and read them back."""
     target = _target(spark, out, "cluster-tsv")
-    points = wage_profiles(kept(spark, tables_dir)).select(
+    points = wage_profiles(kept(spark, tables_dir, TITLES)).select(
         "year", "key_type", "key", "mean_wage", "median_wage"
     )
     write_ordered_text(_band_lines(points), target, ["year", "key_type"], ["cluster", "key"], "line")
@@ -177,7 +177,7 @@ def all_years_band_job(spark: SparkSession, tables_dir: str, out: str | None = N
     """Bands over all years pooled; the pooled profiles are kept for reuse; one listing per key type."""
     target = _target(spark, out, "all-years-bands")
     pooled = _materialize(
-        wage_profiles(kept(spark, tables_dir), by_year=False).select(
+        wage_profiles(kept(spark, tables_dir, TITLES), by_year=False).select(
             "key_type", "key", "mean_wage", "median_wage"
         ),
         f"{target}/profiles",
@@ -202,7 +202,7 @@ def trend_regression_job(spark: SparkSession, tables_dir: str, out: str | None =
     optimiser is run on the same points for its iteration report.
     """
     target = _target(spark, out, "trend-regression")
-    points = _materialize(trends.trend_points(kept(spark, tables_dir)), f"{target}/points")
+    points = _materialize(trends.trend_points(kept(spark, tables_dir, OCCUPATION)), f"{target}/points")
     lines = _materialize(trends.training_metrics(trends.fit_lines(points, [])), f"{target}/line")
     model = spark_elastic_net(points, trends.MAX_ITER, trends.REG_PARAM, trends.ELASTIC_NET_PARAM)
     iterations, history = objective_history(model)
@@ -234,7 +234,7 @@ FROM fit f""")
 def occupation_forecast_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-occupation trend lines and their forecasts for the three years after the data; both written."""
     target = _target(spark, out, "occupation-forecast")
-    points = trends.trend_points(kept(spark, tables_dir))
+    points = trends.trend_points(kept(spark, tables_dir, OCCUPATION))
     lines = _materialize(
         trends.fit_lines(points, ["occupation"]).where(F.col("slope").isNotNull()).select(
             "occupation", "points", "mean_x", "mean_y", "slope", "intercept"
@@ -274,7 +274,7 @@ def libsvm_lines(records: DataFrame) -> DataFrame:
 def libsvm_export_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the per-occupation yearly training set as LIBSVM text (year is the only feature)."""
     target = _target(spark, out, "libsvm-export")
-    lines = _materialize(libsvm_lines(kept(spark, tables_dir)), f"{target}/table")
+    lines = _materialize(libsvm_lines(kept(spark, tables_dir, OCCUPATION)), f"{target}/table")
     lines.select("line").write.mode("errorifexists").text(f"{target}/libsvm")
     return lines
 

@@ -14,7 +14,7 @@ from payscope.operators.models import (
     spark_elastic_net,
     with_fields,
 )
-from payscope.plans.common import kept, with_records
+from payscope.plans.common import OCCUPATION, kept, with_records
 from payscope.session import work_dir
 from payscope.sources.extract import read_table
 
@@ -27,7 +27,7 @@ HOURS_PER_YEAR = 2080
 
 
 def _points(spark: SparkSession, tables_dir: str, key: str = "occupation") -> DataFrame:
-    return trends.trend_points(kept(spark, tables_dir), key)
+    return trends.trend_points(kept(spark, tables_dir, (key,)), key)
 
 
 def _lines(points: DataFrame, group: list[str]) -> DataFrame:
@@ -208,7 +208,7 @@ def forecast_vs_outside_quotes(spark: SparkSession, tables_dir: str) -> DataFram
     Titles are matched in normalised form (trimmed, white space collapsed,
     lower case).  Hourly quotes are turned into annual pay at 2080 hours.
     """
-    records = kept(spark, tables_dir)
+    records = kept(spark, tables_dir, OCCUPATION)
     points = trends.trend_points(records, "title", normalized_title("occupation"))
     lines = _lines(points, ["title"]).where(F.col("slope").isNotNull())
     quotes = read_table(spark, tables_dir, "outside_quotes").where(

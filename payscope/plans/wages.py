@@ -10,7 +10,7 @@ from payscope.functions.paths import file_name, release_year
 from payscope.operators import aggregates as agg
 from payscope.operators import ranking
 from payscope.operators.records import key_measure_pairs as measure_pairs
-from payscope.plans.common import kept, profiles, records, with_records
+from payscope.plans.common import OCCUPATION, TITLES, kept, profiles, records, with_records
 from payscope.sources.extract import RECORD_KEY, first_landing, positional_fields, read_wage_extract
 
 
@@ -31,7 +31,7 @@ QUALIFY row_number() OVER (PARTITION BY source_file, line_no ORDER BY landed_at)
 
 def numeric_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose mean and median wage tokens both parse; the parsed values."""
-    return kept(spark, tables_dir).select(*RECORD_KEY, "mean_wage", "median_wage")
+    return kept(spark, tables_dir, ()).select(*RECORD_KEY, "mean_wage", "median_wage")
 
 
 NUMERIC_FILTER_SQL = with_records("SELECT source_file, line_no, mean_wage, median_wage FROM kept")
@@ -39,7 +39,7 @@ NUMERIC_FILTER_SQL = with_records("SELECT source_file, line_no, mean_wage, media
 
 def key_measure_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each kept record as four (key type, measure) rows."""
-    return measure_pairs(kept(spark, tables_dir))
+    return measure_pairs(kept(spark, tables_dir, TITLES))
 
 
 KEY_MEASURE_PAIRS_SQL = with_records("""
@@ -100,7 +100,7 @@ FROM records
 # ---------------------------------------------------------------- averages
 
 def _single_key_average(spark: SparkSession, tables_dir: str, key: str, wage: str) -> DataFrame:
-    return agg.key_average(kept(spark, tables_dir), key, wage).select(
+    return agg.key_average(kept(spark, tables_dir, (key,)), key, wage).select(
         "year", key, "wage", "records"
     )
 
@@ -147,7 +147,7 @@ WAGE_PROFILE_SQL = with_records("SELECT year, key_type, key, mean_wage, median_w
 
 def key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct occupations and industries with kept records, per year."""
-    return agg.key_counts(kept(spark, tables_dir))
+    return agg.key_counts(kept(spark, tables_dir, TITLES))
 
 
 KEY_COUNT_SQL = with_records(
@@ -157,7 +157,7 @@ KEY_COUNT_SQL = with_records(
 
 def approx_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct occupations and industries per year."""
-    return agg.approx_key_counts(kept(spark, tables_dir))
+    return agg.approx_key_counts(kept(spark, tables_dir, TITLES))
 
 
 # ---------------------------------------------------------------- rankings
@@ -233,7 +233,7 @@ def canonical_occupation_ranking(spark: SparkSession, tables_dir: str) -> DataFr
     codes = spark.read.parquet(f"{tables_dir.rstrip('/')}/occupation_codes.parquet").select(
         "occ_code", "occ_title"
     )
-    averaged = kept(spark, tables_dir).groupBy("year", "occ_code").agg(
+    averaged = kept(spark, tables_dir, ("occ_code",)).groupBy("year", "occ_code").agg(
         F.avg("mean_wage").alias("wage")
     )
     named = averaged.join(codes, "occ_code")
@@ -304,7 +304,7 @@ def pairwise_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The original job's halving reducer per occupation and year, in file order, float32."""
     from payscope.operators.pairwise import pairwise_fold
 
-    return pairwise_fold(kept(spark, tables_dir), ["year", "occupation"], "mean_wage").select(
+    return pairwise_fold(kept(spark, tables_dir, OCCUPATION), ["year", "occupation"], "mean_wage").select(
         "year", "occupation", "wage"
     )
 
