@@ -1,6 +1,6 @@
 """Per-key wage averages, key counts and wage profiles.
 
-The reference average is the plain arithmetic mean over kept records, each
+The average is the plain arithmetic mean over kept records, each
 record weighing one regardless of employment.  All aggregations here are
 built-in ``avg``/``count`` aggregates, so Spark combines them map-side before
 the shuffle; a key that holds a large share of all rows (such as the

@@ -1,11 +1,11 @@
-"""Joins against small reference tables."""
+"""Joins against small lookup tables such as the code lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table that is shipped whole to every task.
+# Largest lookup table that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
 

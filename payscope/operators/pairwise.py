@@ -52,7 +52,7 @@ def halve_step(r: np.float32, v: np.float32) -> np.float32:
 
 
 def sequential_fold(values: Sequence[float]) -> float:
-    """The reducer applied left to right to ``values`` (reference semantics)."""
+    """The reducer applied left to right to ``values`` (the sequential definition)."""
     it = iter(values)
     r = np.float32(next(it))
     for v in it:
