@@ -45,3 +45,41 @@ def test_matches_python_csv_on_tables(spark, data_root):
         expected = {(f, n): _python_parse(line) for f, n, line in firsts}
         expected = {k: v for k, v in expected.items() if v is not None}
         assert got == expected
+
+
+def test_csv_ranking_job_matches_plain_python(spark, data_root):
+    import re
+
+    from payscope.plans.jobs import csv_wage_ranking_job
+
+    folder = f"{data_root}/odd"
+    got = {
+        (r["year"], r["occupation"]): (round(r["mean_wage"], 6), r["position"], r["line"].split("\t")[0])
+        for r in csv_wage_ranking_job(spark, folder).collect()
+    }
+    path = f"{folder}/extract_lines.parquet"
+    firsts = duckdb.sql(
+        f"SELECT source_file, line_no, line FROM '{path}' "
+        "QUALIFY row_number() OVER (PARTITION BY source_file, line_no ORDER BY landed_at) = 1"
+    ).fetchall()
+    number = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+    sums: dict = {}
+    for f, _, line in firsts:
+        fields = _python_parse(line)
+        if fields is None:
+            continue
+        mean, median = (fields[10] or "").strip(" "), (fields[19] or "").strip(" ")
+        if not (number.match(mean) and number.match(median)):
+            continue
+        name = f.rsplit("/", 1)[-1]
+        m = re.search(r"_M(?:ay)?([0-9]{4})_dl", name) or re.search(r"^(?:.*/)?([0-9]{4})/", f)
+        key = (int(m.group(1)), fields[3] or "")
+        s, n = sums.get(key, (0.0, 0))
+        sums[key] = (s + float(mean), n + 1)
+    avg = {k: s / n for k, (s, n) in sums.items()}
+    want = {}
+    for year in {y for y, _ in avg}:
+        ranked = sorted(((w, o) for (y, o), w in avg.items() if y == year), key=lambda t: (t[0], t[1].encode()))
+        for pos, (w, o) in enumerate(ranked, 1):
+            want[(year, o)] = (round(w, 6), pos, o)
+    assert got == want
