@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.functions.paths import dataset_tag as dataset_tag_of
-from payscope.functions.paths import file_name, release_year
+from payscope.functions.paths import release_year
 from payscope.operators import aggregates as agg
 from payscope.operators import ranking
 from payscope.operators.records import key_measure_pairs as measure_pairs
-from payscope.plans.common import OCCUPATION, TITLES, kept, profiles, records, with_records
+from payscope.plans.common import OCCUPATION, TITLES, kept, profiles, with_records
 from payscope.sources.extract import RECORD_KEY, first_landing, positional_fields, read_wage_extract
 
 
