@@ -29,6 +29,8 @@ sequential fold.
 
 from __future__ import annotations
 
+import math
+import struct
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -46,20 +48,67 @@ ORDER = ("source_file", "line_no")
 ship_by_value(sys.modules[__name__])
 
 
-def halve_step(r: np.float32, v: np.float32) -> np.float32:
-    """One reducer step in 32-bit float: (r + v) / 2, the sum rounded to float."""
-    return np.float32(np.float32(r + v) / np.float32(2.0))
+def _round32(x: float) -> float:
+    """``x`` rounded to the nearest 32-bit float (ties to even), overflowing to infinity."""
+    try:
+        return struct.unpack("f", struct.pack("f", x))[0]
+    except OverflowError:
+        return math.copysign(math.inf, x)
+
+
+def halve_step(r: float, v: float) -> float:
+    """One reducer step in 32-bit float: (r + v) / 2 with the sum rounded to float.
+
+    ``r`` and ``v`` are 32-bit values held in Python floats.  Their sum is
+    computed in 64-bit and rounded once to 32-bit, which gives exactly the
+    32-bit sum (64-bit has more than twice the 24 significant bits needed);
+    the halving is rounded again so that it stays exact for subnormals too.
+    """
+    return _round32(_round32(r + v) * 0.5)
 
 
 def sequential_fold(values: Sequence[float]) -> float:
-    """The reducer applied left to right to ``values`` (the sequential definition)."""
+    """The reducer applied left to right to ``values``, in NumPy float32 (the definition)."""
     it = iter(values)
     r = np.float32(next(it))
     for v in it:
-        r = halve_step(r, np.float32(v))
+        r = np.float32(np.float32(r + np.float32(v)) / np.float32(2.0))
     return float(r)
 
 
+def _advance(states: list[float], values: list[float]) -> list[float]:
+    """Fold ``values`` into each running value of ``states`` (merging those that meet)."""
+    i, n = 0, len(values)
+    while i < n and len(set(states)) > 1:
+        v = values[i]
+        states = [_round32(_round32(r + v) * 0.5) for r in states]
+        i += 1
+    if i < n:
+        r = states[0]
+        float32 = struct.Struct("f")
+        pack, unpack = float32.pack, float32.unpack
+        try:
+            for v in values[i:]:
+                r = unpack(pack(unpack(pack(r + v))[0] * 0.5))[0]
+        except OverflowError:
+            r = states[0]
+            for v in values[i:]:
+                r = halve_step(r, v)
+        states = [r] * len(states)
+    return states
+
+
+def _runs(pdf: pd.DataFrame, group: Sequence[str]) -> list[tuple[int, int]]:
+    """(start, end) of each run of equal group values in a sorted batch."""
+    if len(pdf) == 0:
+        return []
+    keys = pdf[list(group)]
+    change = (keys != keys.shift()).any(axis=1).to_numpy()
+    change[0] = True
+    starts = np.flatnonzero(change).tolist()
+    return list(zip(starts, starts[1:] + [len(pdf)]))
+
+
 def _segment_schema(group: Sequence[str], types: dict[str, str]) -> str:
     cols = [f"{g} {types[g]}" for g in group]
     return ", ".join(
@@ -76,44 +125,28 @@ def _segment_folds(group: Sequence[str]):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[tuple] = []
-        key = None
-        seg_file = seg_line = last_file = last_line = None
-        r_start = r_lo = r_hi = None
-        n = 0
-
-        def emit():
-            out.append((*key, seg_file, seg_line, last_file, last_line,
-                        float(r_start), float(r_lo), float(r_hi), n))
-
+        seg = None  # [key, seg_file, seg_line, last_file, last_line, [start, lo, hi], n]
         for pdf in batches:
-            gcols = [pdf[g].tolist() for g in group]
             files = pdf["source_file"].tolist()
             lines = pdf["line_no"].tolist()
-            vals = pdf["v"].to_numpy(dtype=np.float32)
-            los = pdf["lo"].to_numpy(dtype=np.float32)
-            his = pdf["hi"].to_numpy(dtype=np.float32)
-            for i in range(len(pdf)):
-                k = tuple(c[i] for c in gcols)
-                v = vals[i]
-                if k != key:
-                    if key is not None:
-                        emit()
-                    key, seg_file, seg_line, n = k, files[i], lines[i], 0
-                    r_start = v
-                    r_lo = halve_step(los[i], v)
-                    r_hi = halve_step(his[i], v)
+            vals = pdf["v"].astype("float64").tolist()
+            los = pdf["lo"].astype("float64").tolist()
+            his = pdf["hi"].astype("float64").tolist()
+            gvals = [pdf[g].tolist() for g in group]
+            for a, b in _runs(pdf, group):
+                key = tuple(c[a] for c in gvals)
+                if seg is not None and seg[0] == key:
+                    seg[5] = _advance(seg[5], vals[a:b])
                 else:
-                    if r_start == r_lo and r_lo == r_hi:
-                        r_start = r_lo = r_hi = halve_step(r_start, v)
-                    else:
-                        bounds_met = r_lo == r_hi
-                        r_start = halve_step(r_start, v)
-                        r_lo = halve_step(r_lo, v)
-                        r_hi = r_lo if bounds_met else halve_step(r_hi, v)
-                last_file, last_line = files[i], lines[i]
-                n += 1
-        if key is not None:
-            emit()
+                    if seg is not None:
+                        out.append((*seg[0], *seg[1:5], *seg[5], seg[6]))
+                    first = vals[a]
+                    states = [first, halve_step(los[a], first), halve_step(his[a], first)]
+                    seg = [key, files[a], lines[a], None, None, _advance(states, vals[a + 1:b]), 0]
+                seg[3], seg[4] = files[b - 1], lines[b - 1]
+                seg[6] += b - a
+        if seg is not None:
+            out.append((*seg[0], *seg[1:5], *seg[5], seg[6]))
         if out:
             yield pd.DataFrame.from_records(
                 out, columns=[*group, "seg_file", "seg_line", "last_file", "last_line",
@@ -128,21 +161,20 @@ def _ordered_folds(group: Sequence[str]):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[tuple] = []
-        key = None
-        r = None
+        key, r = None, None
         for pdf in batches:
-            gcols = [pdf[g].tolist() for g in group]
-            vals = pdf["v"].to_numpy(dtype=np.float32)
-            inits = pdf["init"].to_numpy(dtype=np.float32)
-            for i in range(len(pdf)):
-                k = tuple(c[i] for c in gcols)
+            vals = pdf["v"].astype("float64").tolist()
+            inits = pdf["init"].astype("float64").tolist()
+            gvals = [pdf[g].tolist() for g in group]
+            for a, b in _runs(pdf, group):
+                k = tuple(c[a] for c in gvals)
                 if k != key:
                     if key is not None:
-                        out.append((*key, float(r)))
-                    key, r = k, inits[i]
-                r = halve_step(r, vals[i])
+                        out.append((*key, r))
+                    key, r = k, inits[a]
+                (r,) = _advance([r], vals[a:b])
         if key is not None:
-            out.append((*key, float(r)))
+            out.append((*key, r))
         if out:
             yield pd.DataFrame.from_records(out, columns=[*group, "wage"]).astype({"wage": "float32"})
 

@@ -67,3 +67,22 @@ def test_ranking_lines_use_shortest_float_text(spark, data_root):
         ranked.sort()
         assert [p for p, _, _ in ranked] == list(range(1, len(ranked) + 1))
         assert [(w, o) for _, w, o in ranked] == sorted((w, o) for _, w, o in ranked)
+
+
+def test_fast_step_equals_float32_arithmetic():
+    from payscope.operators.pairwise import halve_step
+
+    rng = np.random.default_rng(7)
+    bits = rng.integers(0, 2**32, size=(20000, 2), dtype=np.uint64).astype(np.uint32)
+    pairs = bits.view(np.float32)
+    extremes = np.array(
+        [[3.0e38, 3.0e38], [-3.0e38, -3.0e38], [1e-45, 3e-45], [1.1754942e-38, 1e-45], [0.0, -0.0],
+         [16777217.0, 1.0], [37.5, 60.0]], dtype=np.float32,
+    )
+    for r, v in np.concatenate([pairs, extremes]):
+        if np.isnan(r) or np.isnan(v):
+            continue
+        with np.errstate(over="ignore"):
+            want = np.float32(np.float32(r + v) / np.float32(2.0))
+        got = halve_step(float(r), float(v))
+        assert np.float32(got) == want or (np.isinf(want) and got == float(want)), (r, v)
