@@ -29,3 +29,14 @@ def test_approx_midpoints_within_rank_band(spark, data_root):
         band = math.ceil(0.01 * n)
         allowed = {g["wage"] for g in group if abs(g["idx"] - target) <= band}
         assert r["wage"] in allowed
+
+
+def test_approx_bands_agree_with_exact_bands(spark, data_root):
+    from payscope.plans import bands
+
+    tables = f"{data_root}/sf0.01"
+    exact = {(r["year"], r["key_type"], r["key"]): r["cluster"] for r in bands.salary_bands_any_k(spark, tables).collect()}
+    approx = {(r["year"], r["key_type"], r["key"]): r["cluster"] for r in bands.approx_salary_bands(spark, tables).collect()}
+    assert set(exact) == set(approx)
+    same = sum(exact[k] == approx[k] for k in exact)
+    assert same / len(exact) >= 0.95

@@ -88,3 +88,18 @@ def test_kmeans_cost_history_matches_fixture_and_never_rises(spark, data_root):
         costs = [c for _, c, _ in steps]
         assert all(b <= a + 1e-6 * max(1.0, a) for a, b in zip(costs, costs[1:]))
         assert steps[-1][2] == 0 or len(steps) == 1
+
+
+def test_pooled_kmeans_matches_brute_force(spark, data_root):
+    from payscope.plans.common import profiles
+
+    pts = profiles(spark, f"{data_root}/sf0.001", by_year=False).select("key_type", "key", "mean_wage", "median_wage")
+    got = {(r["key_type"], r["key"]): r["cluster"] for r in bands.kmeans_refine(spark, pts).collect()}
+    seeds = bands.seed_centres(pts).collect()
+    rows_all = pts.collect()
+    for key_type in ("occupation", "industry"):
+        rows = sorted((r for r in rows_all if r["key_type"] == key_type), key=lambda r: r["key"])
+        arr = np.array([[r["mean_wage"], r["median_wage"]] for r in rows])
+        s = sorted((r for r in seeds if r["key_type"] == key_type), key=lambda r: r["cluster"])
+        labels, _ = _lloyd(arr, np.array([[r["centre_mean"], r["centre_median"]] for r in s]))
+        assert [got[(key_type, r["key"])] for r in rows] == labels.tolist()

@@ -73,3 +73,23 @@ def test_model_save_load_roundtrip(spark, tmp_path):
     assert after == before
     with pytest.raises(Exception):
         model.save(str(tmp_path / "m"))
+
+
+def test_training_history_and_report(spark, data_root, tmp_path):
+    from payscope.plans import trends as plans
+
+    tables = f"{data_root}/sf0.01"
+    hist = plans.training_history(spark, tables).orderBy("iteration").collect()
+    assert len(hist) >= 2 and hist[0]["iteration"] == 0
+    assert all(r["total_iterations"] == len(hist) - 1 for r in hist)
+    objectives = [r["objective"] for r in hist]
+    assert objectives[-1] <= objectives[0]
+    target = str(tmp_path / "report")
+    written = plans.regression_report_sink(spark, tables, target).collect()
+    direct = plans.regression_report(spark, tables).collect()
+    assert len(written) == 1
+    assert written[0]["num_iterations"] == direct[0]["num_iterations"] == len(hist) - 1
+    assert written[0]["objective_history"] == pytest.approx(objectives)
+    metrics = plans.regression_metrics(spark, tables).first()
+    assert written[0]["rmse"] == pytest.approx(metrics["rmse"])
+    assert written[0]["r2"] == pytest.approx(metrics["r2"])
