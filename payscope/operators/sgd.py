@@ -40,23 +40,55 @@ def moments(rows: DataFrame, group: str = "source_file") -> DataFrame:
     return counts.join(a, group, "left").join(b, group, "left")
 
 
-def descend(m: DataFrame, iterations: int = ITERATIONS, step: float = STEP) -> DataFrame:
-    """Add ``weights`` after ``iterations`` decaying gradient steps from zero."""
+def descend(
+    m: DataFrame, iterations: int = ITERATIONS, step: float = STEP, tolerance: float | None = None
+) -> DataFrame:
+    """Add ``weights`` after ``iterations`` decaying gradient steps from zero.
+
+    With ``tolerance`` the steps stop early once an update moves the weights
+    by less than ``tolerance * max(|w|, 1)`` (Euclidean norms), the
+    convergence rule of MLlib's gradient descent; without it every step runs.
+    Adds ``steps``, the number of updates applied.
+    """
     update = (
-        f"aggregate(sequence(1, {int(iterations)}), array_repeat(0D, d), (w, t) -> "
-        f"transform(sequence(0, d - 1), i -> w[i] - ({float(step)!r} / sqrt(t)) * "
-        f"(aggregate(sequence(0, d - 1), 0D, (acc, j) -> acc + xtx[i * d + j] * w[j]) - xty[i]) / n))"
+        f"transform(sequence(0, d - 1), i -> s.w[i] - ({float(step)!r} / sqrt(t)) * "
+        "(aggregate(sequence(0, d - 1), 0D, (acc, j) -> acc + xtx[i * d + j] * s.w[j]) - xty[i]) / n)"
+    )
+    if tolerance is None:
+        moved = "false"
+    else:
+        moved = (
+            "sqrt(aggregate(zip_with(nw, s.w, (a, b) -> (a - b) * (a - b)), 0D, (x, y) -> x + y)) < "
+            f"{float(tolerance)!r} * greatest(sqrt(aggregate(nw, 0D, (x, y) -> x + y * y)), 1D)"
+        )
+    loop = (
+        f"aggregate(sequence(1, {int(iterations)}), "
+        "named_struct('w', array_repeat(0D, d), 'done', false, 'steps', 0), "
+        "(s, t) -> IF(s.done, s, "
+        f"element_at(transform(array({update}), "
+        f"nw -> named_struct('w', nw, 'done', {moved}, 'steps', s.steps + 1)), 1)))"
     )
     return m.withColumn(
-        "weights", F.when(F.col("d") > 0, F.expr(update)).otherwise(F.array().cast("array<double>"))
+        "_gd",
+        F.when(F.col("d") > 0, F.expr(loop)),
+    ).withColumn(
+        "weights", F.coalesce(F.col("_gd.w"), F.array().cast("array<double>"))
+    ).withColumn("steps", F.coalesce(F.col("_gd.steps"), F.lit(0))).drop("_gd")
+
+
+def fit(
+    rows: DataFrame,
+    iterations: int = ITERATIONS,
+    step: float = STEP,
+    group: str = "source_file",
+    tolerance: float | None = None,
+) -> DataFrame:
+    """Per group: weights, the number of steps applied, n and d."""
+    return descend(moments(rows, group), iterations, step, tolerance).select(
+        group, "weights", "steps", "n", "d"
     )
 
 
-def fit(rows: DataFrame, iterations: int = ITERATIONS, step: float = STEP, group: str = "source_file") -> DataFrame:
-    """Per group: weights, n and d."""
-    return descend(moments(rows, group), iterations, step).select(group, "weights", "n", "d")
-
-
 def dot(a: F.Column, b: F.Column) -> F.Column:
     """Dot product of two equal-length double arrays."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)

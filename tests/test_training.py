@@ -59,3 +59,20 @@ def test_gradient_descent_matches_numpy(spark, data_root):
         for t in range(1, 101):
             w = w - (1e-8 / np.sqrt(t)) * ((x @ w - y) @ x) / len(y)
         assert got[f] == pytest.approx(w.tolist(), rel=1e-9)
+
+
+def test_optional_early_stop(spark):
+    rows = spark.createDataFrame(
+        [("f", 1, 2.0, [1.0, 0.0]), ("f", 2, 3.0, [0.0, 1.0]), ("f", 3, 5.0, [1.0, 1.0]), ("f", 4, 7.0, [2.0, 1.0])],
+        "source_file string, line_no long, label double, features array<double>",
+    )
+    full = sgd.fit(rows, iterations=200, step=0.1).first()
+    early = sgd.fit(rows, iterations=200, step=0.1, tolerance=1e-3).first()
+    assert full["steps"] == 200
+    assert early["steps"] < 200
+    w = np.zeros(2)
+    x = np.array([[1.0, 0.0], [0.0, 1.0], [1.0, 1.0], [2.0, 1.0]])
+    y = np.array([2.0, 3.0, 5.0, 7.0])
+    for t in range(1, early["steps"] + 1):
+        w = w - (0.1 / np.sqrt(t)) * ((x @ w - y) @ x) / 4
+    assert early["weights"] == pytest.approx(w.tolist())
