@@ -71,3 +71,42 @@ def approx_midpoints(
     return picks.select(*group, F.posexplode("_picks").alias("cluster", "wage")).withColumn(
         "cluster", F.col("cluster").cast("int")
     )
+
+
+def spread_positions(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str = "position",
+) -> DataFrame:
+    """1-based ``name`` per ``group`` by ``order`` (ascending), with no task holding a whole group.
+
+    The window form sorts each group in one task; this form is for groups
+    too large for that.  Rows are range-partitioned on (group, order), so a
+    large group spreads over many partitions, and checkpointed so the
+    partitioning is fixed.  Each row's index within its partition comes
+    from ``monotonically_increasing_id``; a small table of per-partition,
+    per-group counts gives every (partition, group) its offset, and the
+    position is offset + index.  ``order`` must make rows unique within a
+    group (add the key as the last column).
+    """
+    group, order = list(group), list(order)
+    sorted_rows = (
+        df.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    # Row index within the partition: the id's low 33 bits.
+    indexed = sorted_rows.withColumn("_idx", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+    counts = indexed.groupBy("_part", *group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
+    )
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (
+        indexed.join(offsets.select("_part", *group, "_before", "_first"), ["_part", *group])
+        .withColumn(name, (F.col("_before") + F.col("_idx") - F.col("_first") + 1).cast("int"))
+        .drop("_part", "_id", "_idx", "_before", "_first")
+    )
