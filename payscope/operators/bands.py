@@ -19,7 +19,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.operators.ranking import midpoint_index
@@ -255,9 +255,7 @@ def _lloyd_history(group: list[str], k: int, max_iterations: int):
     return run
 
 
-def kmeans_refine(
-    spark: SparkSession, points: DataFrame, k: int = 4, max_iterations: int = 1000
-) -> DataFrame:
+def kmeans_refine(points: DataFrame, k: int = 4, max_iterations: int = 1000) -> DataFrame:
     """Lloyd's k-means per group, started from the quartile-midpoint seeds.
 
     Repeat: assign each point to the nearest centre (ties to the lowest id);
@@ -282,9 +280,7 @@ def kmeans_refine(
     return seeded.groupBy(*group).applyInPandas(_lloyd_per_group(group, k, max_iterations), schema)
 
 
-def kmeans_history(
-    spark: SparkSession, points: DataFrame, k: int = 4, max_iterations: int = 1000
-) -> DataFrame:
+def kmeans_history(points: DataFrame, k: int = 4, max_iterations: int = 1000) -> DataFrame:
     """Convergence of the per-group k-means: one row per assignment step.
 
     Columns: *group, iteration (0 = assignment to the seeds), cost (sum of

@@ -226,20 +226,20 @@ def approx_salary_bands(spark: SparkSession, tables_dir: str, accuracy: int = 10
 
 def kmeans_refine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four-band k-means per year and key type from the quartile-midpoint seeds, to convergence."""
-    return bands.kmeans_refine(spark, _points(spark, tables_dir)).select(
+    return bands.kmeans_refine(_points(spark, tables_dir)).select(
         "year", "key_type", "key", F.col("cluster").cast("int"), "centre_mean", "centre_median"
     )
 
 
 def pooled_kmeans_refine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four-band k-means per key type over all years pooled, to convergence."""
-    return bands.kmeans_refine(spark, _points(spark, tables_dir, by_year=False)).select(
+    return bands.kmeans_refine(_points(spark, tables_dir, by_year=False)).select(
         "key_type", "key", F.col("cluster").cast("int"), "centre_mean", "centre_median"
     )
 
 
 def kmeans_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year and key type: the k-means cost and moved keys after each assignment step."""
-    return bands.kmeans_history(spark, _points(spark, tables_dir)).select(
+    return bands.kmeans_history(_points(spark, tables_dir)).select(
         "year", "key_type", "iteration", "cost", "moved"
     )

@@ -28,7 +28,7 @@ def test_one_pass_labels_and_lowest_id_wins_ties(spark):
 
 def test_kmeans_converges_to_fixture_centres(spark):
     out = {r["key"]: (r["cluster"], r["centre_mean"], r["centre_median"])
-           for r in bands.kmeans_refine(spark, _points(spark)).collect()}
+           for r in bands.kmeans_refine(_points(spark)).collect()}
     assert {k: v[0] for k, v in out.items()} == {"A": 0, "B": 0, "C": 1, "D": 1, "E": 1, "F": 2, "G": 2, "H": 3}
     assert out["A"][1:] == pytest.approx((11.0, 11.0))
     assert out["C"][1:] == pytest.approx((112 / 3, 112 / 3))
@@ -63,7 +63,7 @@ def test_kmeans_matches_brute_force_on_real_points(spark, data_root):
     pts = profiles(spark, f"{data_root}/sf0.01").where(F.col("year").isin(2009, 2014)).select(
         "year", "key_type", "key", "mean_wage", "median_wage"
     )
-    got = {(r["year"], r["key_type"], r["key"]): r["cluster"] for r in bands.kmeans_refine(spark, pts).collect()}
+    got = {(r["year"], r["key_type"], r["key"]): r["cluster"] for r in bands.kmeans_refine(pts).collect()}
     seeds = bands.seed_centres(pts).collect()
     for (year, key_type) in {(k[0], k[1]) for k in got}:
         rows = sorted((r for r in pts.collect() if r["year"] == year and r["key_type"] == key_type), key=lambda r: r["key"])
@@ -74,7 +74,7 @@ def test_kmeans_matches_brute_force_on_real_points(spark, data_root):
 
 
 def test_kmeans_cost_history_matches_fixture_and_never_rises(spark, data_root):
-    hist = bands.kmeans_history(spark, _points(spark)).orderBy("iteration").collect()
+    hist = bands.kmeans_history(_points(spark)).orderBy("iteration").collect()
     assert [r["iteration"] for r in hist] == [0, 1, 2]
     assert [r["cost"] for r in hist] == pytest.approx([1056.0, 830.4444, 589.3333], abs=1e-3)
     assert [r["moved"] for r in hist] == [None, 1, 0]
@@ -94,7 +94,7 @@ def test_pooled_kmeans_matches_brute_force(spark, data_root):
     from payscope.plans.common import profiles
 
     pts = profiles(spark, f"{data_root}/sf0.001", by_year=False).select("key_type", "key", "mean_wage", "median_wage")
-    got = {(r["key_type"], r["key"]): r["cluster"] for r in bands.kmeans_refine(spark, pts).collect()}
+    got = {(r["key_type"], r["key"]): r["cluster"] for r in bands.kmeans_refine(pts).collect()}
     seeds = bands.seed_centres(pts).collect()
     rows_all = pts.collect()
     for key_type in ("occupation", "industry"):
