@@ -28,9 +28,9 @@ def key_average(
 
     ``method='mean'`` (the default) is the arithmetic mean, with the number
     of records averaged: columns *group, <key>, wage double, records bigint.
-    ``method='pairwise'`` is the original job's order-dependent halving
-    reducer in 32-bit float, folded in (source_file, line_no) order:
-    columns *group, <key>, wage float.
+    ``method='pairwise'`` is the order-dependent halving reducer in 32-bit
+    float, folded in (source_file, line_no) order: columns *group, <key>,
+    wage float.
     """
     if method == "pairwise":
         from payscope.operators.pairwise import pairwise_fold

@@ -1,6 +1,6 @@
-"""The original ranking job's order-dependent "average", reproduced exactly.
+"""The order-dependent halving "average" of the classic ranking output, computed exactly.
 
-The original reducer folds a key's wages in file order, replacing the
+The reducer folds a key's wages in file order, replacing the
 running value r by (r + v) / 2, in 32-bit float.  The result depends on the
 order, so it cannot be combined map-side like a mean.  Collecting each key's
 wages into one task would put a hot key -- one that holds a large share of

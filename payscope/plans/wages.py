@@ -298,10 +298,10 @@ FROM files f
 """)
 
 
-# ---------------------------------------------------------------- original reducer
+# ---------------------------------------------------------------- halving reducer
 
 def pairwise_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original job's halving reducer per occupation and year, in file order, float32."""
+    """The order-dependent halving reducer per occupation and year, in file order, float32."""
     from payscope.operators.pairwise import pairwise_fold
 
     return pairwise_fold(kept(spark, tables_dir, OCCUPATION), ["year", "occupation"], "mean_wage").select(
@@ -310,7 +310,7 @@ def pairwise_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pairwise_wage_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original job's output: occupations ranked per year by the float32 halving average.
+    """Occupations ranked per year by the float32 halving average, with their text lines.
 
     line = occupation, a tab, the wage in the JVM's float text form.
     """
