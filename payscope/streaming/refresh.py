@@ -1,10 +1,10 @@
 """Rankings and salary bands kept current as extract files land.
 
 Each micro-batch is merged into the record store; then the yearly outputs
-of exactly the years that gained records are recomputed from the store
-(reading only those year partitions) and rewritten with dynamic partition
-overwrite.  Late files for old years therefore revise those years, and
-other years are left untouched.
+of exactly the years the batch touches are recomputed from the store
+(reading only those year partitions) and added as a new version of those
+years.  Late files for old years therefore revise those years, other years
+keep their last version, and no output file is ever replaced or deleted.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from payscope.operators import bands, ranking
 from payscope.operators.aggregates import wage_profiles
-from payscope.streaming.ingest import RecordStore, read_landings, run_stream
+from payscope.streaming.ingest import RecordStore, path_exists, read_landings, run_stream
 
 
 def _kept(store_rows: DataFrame) -> DataFrame:
@@ -56,8 +56,24 @@ def bands_for_years(store: RecordStore, years: list[int]) -> DataFrame:
     )
 
 
-def _rewrite_years(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+def _write_version(df: DataFrame, output_dir: str, batch_id: int) -> None:
+    """Write the touched years' outputs as version ``batch_id``; a committed version is kept as is.
+
+    Nothing is ever deleted: each batch adds ``batch=<id>/year=<y>/`` folders
+    and readers take, per year, the latest batch.  A batch run again after a
+    stop finds its committed version (``_SUCCESS``) and writes nothing.
+    """
+    target = f"{output_dir.rstrip('/')}/batch={batch_id}"
+    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    df.write.mode("append").partitionBy("year").parquet(target)
+
+
+def current_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest version of every year's output (the year's full result as of its last batch)."""
+    versions = spark.read.parquet(output_dir)
+    latest = versions.groupBy("year").agg(F.max("batch").alias("batch"))
+    return versions.join(latest, ["year", "batch"]).drop("batch")
 
 
 def _refresh(
@@ -70,13 +86,13 @@ def _refresh(
     name: str,
     files_per_batch: int,
 ) -> DataFrame:
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched = store.ingest(batch)
         if touched:
-            _rewrite_years(compute(store, touched), output_dir)
+            _write_version(compute(store, touched), output_dir, batch_id)
 
     run_stream(read_landings(spark, landing_dir, files_per_batch), on_batch, checkpoint_dir, name)
-    return spark.read.parquet(output_dir)
+    return current_outputs(spark, output_dir)
 
 
 def incremental_ranking_refresh(
