@@ -1,4 +1,4 @@
-"""Small wage_extract tables built by the tests."""
+"""Small wage_extract tables built by the tests; every row here is made up for the tests."""
 
 from datetime import datetime
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from payscope.operators import bands
 
-# Wage points of the band fixture: key, mean, median.
+# Made-up wage points of the band fixture: key, mean, median.
 POINTS = [("A", 2.0, 20.0), ("B", 20.0, 2.0), ("C", 30.0, 30.0), ("D", 40.0, 40.0),
           ("E", 42.0, 42.0), ("F", 60.0, 70.0), ("G", 70.0, 60.0), ("H", 200.0, 190.0)]
 

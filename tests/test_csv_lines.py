@@ -21,6 +21,8 @@ def _python_parse(line):
 def test_quoting_padding_and_extra_fields(spark):
     from datetime import datetime
 
+    # Made-up lines, deliberately malformed (byte-order mark, quotes, padding, extra fields).
+
     t = datetime(2012, 1, 1)
     lines = spark.createDataFrame(
         [("f", 1, "﻿NAICS,NAICS_TITLE", t), ("f", 2, '1,"Mining, Quarrying",x,"Say ""hi""",  sp  ,"",e\r', t),

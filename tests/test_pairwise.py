@@ -24,6 +24,7 @@ def _expected(rows):
 
 
 def test_order_dependent_halving(spark):
+    # Made-up records.
     rows = [(2012, "Cooks", "a", 1, 10.0), (2012, "Cooks", "a", 2, 20.0), (2012, "Cooks", "b", 1, 60.0),
             (2012, "Clerks", "b", 9, 35000.0)]
     got = _fold(spark, rows)

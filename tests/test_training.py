@@ -10,6 +10,7 @@ LINES = "source_file string, line_no long, line string"
 
 
 def test_libsvm_lines(spark):
+    # Made-up training lines, some deliberately invalid.
     lines = spark.createDataFrame(
         [("a.libsvm", 1, "40000.0 1:2007.0"), ("a.libsvm", 2, "41000.0 1:2008.0\r"), ("a.libsvm", 3, ""),
          ("a.libsvm", 4, "# comment"), ("a.libsvm", 5, "5 0:2014.0"), ("a.libsvm", 6, "* 1:2009.0"),
@@ -26,6 +27,7 @@ def test_libsvm_lines(spark):
 
 
 def test_labeled_text_and_modal_width(spark):
+    # Made-up training lines, some deliberately invalid.
     lines = spark.createDataFrame(
         [("f.data", 1, "2,1 0"), ("f.data", 2, "3,0 1\r"), ("f.data", 3, "5,1 1"), ("f.data", 4, "7,2 1"),
          ("f.data", 5, ""), ("f.data", 6, "-3.0,"), ("f.data", 7, "1,2 x"), ("f.data", 8, "4,1")],

@@ -5,7 +5,7 @@ from payscope.operators import trends
 from payscope.operators.models import TrendLineModel, spark_elastic_net
 
 YEARS = list(range(2007, 2016))
-# Yearly wage series of the trend fixture.
+# Made-up yearly wage series of the trend fixture.
 SERIES = {
     "linear": [40000 + 1000 * i for i in range(9)],
     "noisy": [50000, 51500, 51000, 53000, 54500, 54000, 56500, 57000, 59000],
