@@ -84,14 +84,19 @@ def license_notices(docs: DataFrame) -> DataFrame:
         hits = F.filter("hits", lambda hit: (hit["word"] == word) & (hit["at"] >= at))
         return F.transform(hits, lambda hit: hit["at"] - at)
 
-    def compared(notice: Notice, start: Column) -> Column:
-        here = F.slice("words", start + 1, F.lit(len(notice.words)))
-        same = F.zip_with(here, F.array(*map(F.lit, notice.words)), lambda a, b: F.coalesce(a == b, F.lit(False)))
-        whole = F.contains(F.concat(F.lit(" "), F.array_join(here, " "), F.lit(" ")), F.lit(f" {notice.phrase} "))
-        share = F.size(F.filter(same, lambda agrees: agrees)) / len(notice.words)
-        return F.struct(start.alias("start"), F.lit(notice.label).alias("label"), F.when(whole, share).otherwise(0.0).alias("share"))
-
-    found = F.flatten(F.array(*(F.transform(starts(word, at), lambda start, notice=notice: compared(notice, start)) for notice, (word, at) in index)))
+    def places(notice: Notice, word: str, at: int) -> Column:
+        """The notice's label and share of agreeing words at each of these starts."""
+
+        def compared(start: Column) -> Column:
+            here = F.slice("words", start + 1, F.lit(len(notice.words)))
+            same = F.zip_with(here, F.array(*map(F.lit, notice.words)), lambda a, b: F.coalesce(a == b, F.lit(False)))
+            whole = F.contains(F.concat(F.lit(" "), F.array_join(here, " "), F.lit(" ")), F.lit(f" {notice.phrase} "))
+            share = F.size(F.filter(same, lambda agrees: agrees)) / len(notice.words)
+            return F.struct(start.alias("start"), F.lit(notice.label).alias("label"), F.when(whole, share).otherwise(0.0).alias("share"))
+
+        return F.transform(starts(word, at), compared)
+
+    found = F.flatten(F.array(*(places(notice, word, at) for notice, (word, at) in index)))
     phrases = [notice.label for notice in PHRASES]
     text = F.btrim(F.translate(F.coalesce("text", F.lit("")), CAPITALS, SMALL), F.lit("".join(chr(i) for i in range(128) if not chr(i).isalnum())))
     return (
