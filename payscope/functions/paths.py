@@ -39,14 +39,13 @@ def release_year(path: Column | str, strict: bool = True) -> Column:
     silently giving null, so a misplaced file can never drop out of a ranking.
     """
     p = _col(path)
-    from_name = _nonempty(F.regexp_extract(file_name(p), NAME_YEAR_PATTERN, 1))
-    from_dir = _nonempty(F.regexp_extract(p, DIRECTORY_YEAR_PATTERN, 1))
-    year = F.coalesce(from_name, from_dir).cast("int")
+    # An empty extract casts to null, so each pattern runs once per row.
+    from_name = F.regexp_extract(file_name(p), NAME_YEAR_PATTERN, 1).try_cast("int")
+    from_dir = F.regexp_extract(p, DIRECTORY_YEAR_PATTERN, 1).try_cast("int")
     if not strict:
-        return year
-    return F.when(year.isNotNull(), year).otherwise(
-        F.raise_error(F.concat(F.lit("no release year in path: "), F.coalesce(p, F.lit("<null>"))))
-    ).cast("int")
+        return F.coalesce(from_name, from_dir)
+    missing = F.raise_error(F.concat(F.lit("no release year in path: "), F.coalesce(p, F.lit("<null>"))))
+    return F.coalesce(from_name, from_dir, missing.cast("int"))
 
 
 def dataset_tag(path: Column | str) -> Column:

@@ -192,7 +192,7 @@ def band_summary(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _lloyd(pts: np.ndarray, centres: np.ndarray, k: int, max_iterations: int):
+def _lloyd(pts: np.ndarray, centres: np.ndarray, k: int):
     """Lloyd's iterations from ``centres``; yields (labels, centres, cost, moved) per assignment.
 
     ``centres`` in each yielded tuple are the ones the labels were assigned
@@ -201,7 +201,7 @@ def _lloyd(pts: np.ndarray, centres: np.ndarray, k: int, max_iterations: int):
     centre.
     """
     labels = None
-    for _ in range(max_iterations):
+    while True:
         diff = pts[:, None, :] - centres[None, :, :]
         dist = np.sqrt(diff[:, :, 0] * diff[:, :, 0] + diff[:, :, 1] * diff[:, :, 1])
         new = dist.argmin(axis=1)
@@ -215,7 +215,6 @@ def _lloyd(pts: np.ndarray, centres: np.ndarray, k: int, max_iterations: int):
             members = pts[labels == j]
             if len(members):
                 centres[j] = members.mean(axis=0)
-    raise RuntimeError(f"k-means did not converge in {max_iterations} iterations")
 
 
 def _seed_array(pdf: pd.DataFrame) -> np.ndarray:
@@ -223,14 +222,14 @@ def _seed_array(pdf: pd.DataFrame) -> np.ndarray:
     return np.array([[c["centre_mean"], c["centre_median"]] for c in seeds], dtype=np.float64)
 
 
-def _lloyd_per_group(group: list[str], k: int, max_iterations: int):
+def _lloyd_per_group(group: list[str], k: int):
     """Grouped-map function: final band and centre of each point of one group."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pts = pdf[[POINT_X, POINT_Y]].to_numpy(dtype=np.float64)
         # The last step repeats the previous labels, so its centres are the
         # means of the final members (an empty band keeps its centre).
-        *_, (labels, centres, _, _) = _lloyd(pts, _seed_array(pdf), k, max_iterations)
+        *_, (labels, centres, _, _) = _lloyd(pts, _seed_array(pdf), k)
         out = pdf[[*group, "key"]].copy()
         out["cluster"] = labels.astype("int32")
         out["centre_mean"] = centres[labels, 0]
@@ -240,14 +239,14 @@ def _lloyd_per_group(group: list[str], k: int, max_iterations: int):
     return run
 
 
-def _lloyd_history(group: list[str], k: int, max_iterations: int):
+def _lloyd_history(group: list[str], k: int):
     """Grouped-map function: cost and moved keys after each assignment of one group."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pts = pdf[[POINT_X, POINT_Y]].to_numpy(dtype=np.float64)
         rows = [
             (*[pdf[g].iloc[0] for g in group], i, cost, moved)
-            for i, (_, _, cost, moved) in enumerate(_lloyd(pts, _seed_array(pdf), k, max_iterations))
+            for i, (_, _, cost, moved) in enumerate(_lloyd(pts, _seed_array(pdf), k))
         ]
         out = pd.DataFrame(rows, columns=[*group, "iteration", "cost", "moved"])
         return out.astype({"iteration": "int32", "moved": "Int64"})
@@ -255,7 +254,7 @@ def _lloyd_history(group: list[str], k: int, max_iterations: int):
     return run
 
 
-def kmeans_refine(points: DataFrame, k: int = 4, max_iterations: int = 1000) -> DataFrame:
+def kmeans_refine(points: DataFrame, k: int = 4) -> DataFrame:
     """Lloyd's k-means per group, started from the quartile-midpoint seeds.
 
     Repeat: assign each point to the nearest centre (ties to the lowest id);
@@ -277,10 +276,10 @@ def kmeans_refine(points: DataFrame, k: int = 4, max_iterations: int = 1000) ->
         [f"{g} {types[g]}" for g in group]
         + ["key string", "cluster int", "centre_mean double", "centre_median double"]
     )
-    return seeded.groupBy(*group).applyInPandas(_lloyd_per_group(group, k, max_iterations), schema)
+    return seeded.groupBy(*group).applyInPandas(_lloyd_per_group(group, k), schema)
 
 
-def kmeans_history(points: DataFrame, k: int = 4, max_iterations: int = 1000) -> DataFrame:
+def kmeans_history(points: DataFrame, k: int = 4) -> DataFrame:
     """Convergence of the per-group k-means: one row per assignment step.
 
     Columns: *group, iteration (0 = assignment to the seeds), cost (sum of
@@ -294,4 +293,4 @@ def kmeans_history(points: DataFrame, k: int = 4, max_iterations: int = 1000) ->
     schema = ", ".join(
         [f"{g} {types[g]}" for g in group] + ["iteration int", "cost double", "moved bigint"]
     )
-    return seeded.groupBy(*group).applyInPandas(_lloyd_history(group, k, max_iterations), schema)
+    return seeded.groupBy(*group).applyInPandas(_lloyd_history(group, k), schema)

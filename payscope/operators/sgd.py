@@ -12,6 +12,11 @@ steps are taken.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,24 +25,35 @@ STEP = 1e-8
 
 
 def moments(rows: DataFrame, group: str = "source_file") -> DataFrame:
-    """Per group: n, d, X'X flattened row-major (xtx) and X'y (xty)."""
-    pairs = rows.select(
-        group, "label", "features", F.posexplode("features").alias("i", "xi")
-    ).select(group, "label", "i", "xi", F.posexplode("features").alias("j", "xj"))
-    xtx = pairs.groupBy(group, "i", "j").agg(F.sum(F.col("xi") * F.col("xj")).alias("s"))
-    xty = pairs.where(F.col("j") == 0).groupBy(group, "i").agg(
-        F.sum(F.col("label") * F.col("xi")).alias("s")
-    )
-    counts = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("d")
-    )
-    a = xtx.groupBy(group).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "j", "s"))), lambda e: e["s"]).alias("xtx")
+    """Per group: n, d, X'X flattened row-major (xtx) and X'y (xty).
+
+    Every Arrow batch sends one partial sum per group; Spark adds them up.
+    Rows of a group must have equally many features.
+    """
+    types = dict(rows.dtypes)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch[group].dictionary_encode() if batch.num_rows else None
+            for code, key in enumerate(keys.dictionary if keys else []):
+                part = batch.filter(pc.equal(keys.indices, code))
+                x = np.array(part["features"].to_pylist(), np.float64).reshape(part.num_rows, -1)
+                sums = np.concatenate([(x.T @ x).ravel(), x.T @ part["label"].to_numpy()])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key.as_py()], batch[group].type), pa.array([part.num_rows]), pa.array([x.shape[1]], pa.int32()), pa.array([sums], pa.list_(pa.float64()))],
+                    [group, "n", "d", "sums"],
+                )
+
+    parts = rows.select(group, F.col("label").cast("double").alias("label"), "features").mapInArrow(
+        partial, f"{group} {types[group]}, n long, d int, sums array<double>"
     )
-    b = xty.groupBy(group).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "s"))), lambda e: e["s"]).alias("xty")
+    counts = parts.groupBy(group).agg(F.sum("n").alias("n"), F.max("d").alias("d"))
+    cells = parts.select(group, F.posexplode("sums").alias("at", "part")).groupBy(group, "at").agg(F.sum("part").alias("s"))
+    sums = cells.groupBy(group).agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "s"))), lambda e: e["s"]).alias("sums"))
+    square = F.col("d") * F.col("d")
+    return counts.join(sums, group, "left").select(
+        group, "n", "d", F.slice("sums", F.lit(1), square).alias("xtx"), F.slice("sums", square + 1, F.col("d")).alias("xty")
     )
-    return counts.join(a, group, "left").join(b, group, "left")
 
 
 def descend(

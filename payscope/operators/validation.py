@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from payscope.functions.paths import release_year
 from payscope.functions.text import normalized_title
 from payscope.functions.tokens import plain_number
-from payscope.operators.joins import bounded_broadcast
 from payscope.sources.extract import RECORD_KEY, first_landing
 
 HEADER_MARK = "NAICS"
@@ -31,8 +30,10 @@ def drop_reasons(extract: DataFrame) -> DataFrame:
         F.col("a_median").isNull() & F.col("a_pct75").isNull() & F.col("a_pct90").isNull()
         & F.col("annual").isNull() & F.col("hourly").isNull()
     )
+    # Records with two numeric wages are kept, whatever else they hold.
     reason = (
-        F.when(F.coalesce(F.col("naics") == HEADER_MARK, F.lit(False)), "header")
+        F.when(mean_ok & median_ok, None)
+        .when(F.coalesce(F.col("naics") == HEADER_MARK, F.lit(False)), "header")
         .when(short, "short")
         .when(~mean_ok, "mean")
         .when(~median_ok, "median")
@@ -46,22 +47,20 @@ def drop_reasons(extract: DataFrame) -> DataFrame:
 def code_flags(extract: DataFrame, occupation_codes: DataFrame, industry_codes: DataFrame) -> DataFrame:
     """Records (headers excluded) with unknown codes, codes invalid that year, or differing titles.
 
-    The code lists have a fixed size and are broadcast after a size check,
-    so the large side is never shuffled and records with null codes cannot
-    pile up in one task.
+    Spark picks the join from the measured size of the code lists.  A record
+    without a code gets a key of its own that matches nothing, so such
+    records cannot pile up in one task of a shuffled join.
     """
     rec = first_landing(extract, ["naics", "occ_code", "occ_title"]).where(
         F.coalesce(F.col("naics") != HEADER_MARK, F.lit(True))
     ).withColumn("year", release_year("source_file"))
-    occ = bounded_broadcast(
-        occupation_codes.select(
-            F.col("occ_code").alias("_code"), F.col("occ_title").alias("_title"),
-            "first_year", "last_year",
-        )
+    occ = occupation_codes.where("occ_code is not null").select(
+        F.col("occ_code").alias("_code"), normalized_title("occ_title").alias("_title"), "first_year", "last_year"
     )
-    ind = bounded_broadcast(industry_codes.select(F.col("naics").alias("_naics")).distinct())
-    joined = rec.join(occ, rec["occ_code"] == occ["_code"], "left").join(
-        ind, rec["naics"] == ind["_naics"], "left"
+    ind = industry_codes.where("naics is not null").select(F.col("naics").alias("_naics")).distinct()
+    own_key = F.concat(F.lit("no code "), "source_file", F.lit(" "), "line_no")
+    joined = rec.join(occ, F.coalesce(rec["occ_code"], own_key) == occ["_code"], "left").join(
+        ind, F.coalesce(rec["naics"], own_key) == ind["_naics"], "left"
     )
     known = F.col("_code").isNotNull()
     out_of_years = known & (
@@ -69,7 +68,7 @@ def code_flags(extract: DataFrame, occupation_codes: DataFrame, industry_codes:
         | (F.col("last_year").isNotNull() & (F.col("year") > F.col("last_year")))
     )
     differs = known & F.coalesce(
-        normalized_title("occ_title") != normalized_title("_title"), F.lit(True)
+        normalized_title("occ_title") != F.col("_title"), F.lit(True)
     )
     flagged = joined.select(
         *RECORD_KEY,

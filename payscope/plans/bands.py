@@ -72,11 +72,6 @@ def seed_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
 SEED_CENTRES_SQL = with_records(_bands_sql() + "SELECT year, key_type, cluster, centre_mean, centre_median FROM seeds")
 
 
-def wage_profile_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wage points of every key per year (the input of the band reports)."""
-    return _points(spark, tables_dir)
-
-
 def centre_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance from every key's point to each of its group's four seeds."""
     points = _points(spark, tables_dir)
@@ -204,6 +199,21 @@ SELECT a.occupation, a.year, a.cluster AS band_from, b.cluster AS band_to,
 FROM occ a JOIN occ b ON a.occupation = b.occupation AND b.year = a.year + 1""")
 
 
+def band_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of occupations that keep their band from one release year to the next, per year and band."""
+    steps = band_transitions(spark, tables_dir)
+    kept_band = F.count(F.when(F.col("moved") == 0, 1))
+    return steps.groupBy("year", F.col("band_from").alias("band")).agg(
+        F.count("*").alias("occupations"), kept_band.alias("kept"), (kept_band / F.count("*")).alias("share")
+    )
+
+
+BAND_STABILITY_SQL = f"""
+SELECT year, band_from AS band, count(*) AS occupations, count(*) FILTER (moved = 0) AS kept,
+       count(*) FILTER (moved = 0) / count(*) AS share
+FROM ({BAND_TRANSITIONS_SQL}) GROUP BY year, band_from"""
+
+
 def approx_salary_bands(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """One-pass bands whose seeds come from quantile sketches instead of exact ranks.
 

@@ -231,23 +231,31 @@ SELECT f.slope, f.mean_y - f.slope * f.mean_x AS intercept,
 FROM fit f""")
 
 
-def occupation_forecast_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Per-occupation trend lines and their forecasts for the three years after the data; both written."""
-    target = _target(spark, out, "occupation-forecast")
-    points = trends.trend_points(kept(spark, tables_dir, OCCUPATION))
+def _forecast_job(spark: SparkSession, tables_dir: str, key: str, target: str) -> DataFrame:
+    points = trends.trend_points(kept(spark, tables_dir, (key,)), key)
     lines = _materialize(
-        trends.fit_lines(points, ["occupation"]).where(F.col("slope").isNotNull()).select(
-            "occupation", "points", "mean_x", "mean_y", "slope", "intercept"
+        trends.fit_lines(points, [key]).where(F.col("slope").isNotNull()).select(
+            key, "points", "mean_x", "mean_y", "slope", "intercept"
         ),
         f"{target}/lines",
     )
-    forecast = trends.forecast_years(lines, ["occupation"], FORECAST_YEARS[0], FORECAST_YEARS[-1]).select(
-        "occupation", "year", "slope", "wage"
+    forecast = trends.forecast_years(lines, [key], FORECAST_YEARS[0], FORECAST_YEARS[-1]).select(
+        key, "year", "slope", "wage"
     )
     forecast.write.mode("errorifexists").parquet(f"{target}/forecast")
     return spark.read.parquet(f"{target}/forecast")
 
 
+def occupation_forecast_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per-occupation trend lines and their forecasts for the three years after the data; both written."""
+    return _forecast_job(spark, tables_dir, "occupation", _target(spark, out, "occupation-forecast"))
+
+
+def industry_forecast_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per-industry trend lines and their forecasts for the three years after the data; both written."""
+    return _forecast_job(spark, tables_dir, "industry", _target(spark, out, "industry-forecast"))
+
+
 OCCUPATION_FORECAST_JOB_SQL = with_records(f"""
 , pts AS (SELECT occupation, year, avg(mean_wage) AS y, CAST(year AS DOUBLE) AS x FROM kept GROUP BY occupation, year)
 , fit AS (
@@ -259,6 +267,10 @@ OCCUPATION_FORECAST_JOB_SQL = with_records(f"""
 SELECT f.occupation, CAST(g.year AS INTEGER) AS year, f.slope, f.mean_y + f.slope * (g.year - f.mean_x) AS wage
 FROM fit f, range({FORECAST_YEARS[0]}, {FORECAST_YEARS[-1] + 1}) g(year)""")
 
+INDUSTRY_FORECAST_JOB_SQL = OCCUPATION_FORECAST_JOB_SQL.replace("f.occupation", "f.industry").replace(
+    "SELECT occupation", "SELECT industry"
+).replace("GROUP BY occupation", "GROUP BY industry")
+
 
 def libsvm_lines(records: DataFrame) -> DataFrame:
     """Yearly average wage per occupation as LIBSVM lines '<avg> 1:<year>'."""

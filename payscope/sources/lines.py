@@ -21,7 +21,7 @@ CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 def clean_line(line: F.Column) -> F.Column:
     """The line without a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r\\z", "")
 
 
 def parse_extract_lines(lines: DataFrame) -> DataFrame:

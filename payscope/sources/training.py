@@ -13,14 +13,14 @@ are split across tasks like any other table; invalid lines give no row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.tokens import plain_number
 
 
 def _clean(line: str = "line") -> F.Column:
-    return F.regexp_replace(F.col(line), "\r$", "")
+    return F.regexp_replace(F.col(line), "\r\\z", "")
 
 
 def labeled_text_rows(lines: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def labeled_text_rows(lines: DataFrame) -> DataFrame:
     text = _clean()
     has_comma = F.instr(text, ",") > 0
     head = F.substring_index(text, ",", 1)
-    tail = F.expr("substr(regexp_replace(line, '\\r$', ''), instr(regexp_replace(line, '\\r$', ''), ',') + 1)")
+    tail = F.substr(text, F.instr(text, ",") + 1)
     tokens = F.split(tail, " ")
     values = F.transform(tokens, lambda t: plain_number(t, trim_spaces=False))
     parsed = lines.select(
@@ -100,14 +100,10 @@ def libsvm_rows(lines: DataFrame) -> DataFrame:
         & F.forall("pairs", lambda p: p["i"].isNotNull() & (p["i"] >= 1) & p["v"].isNotNull())
         & ((F.size("pairs") <= 1) | increasing)
     )
-    width = Window.partitionBy("source_file")
-    with_d = valid.withColumn(
-        "d",
-        F.max(F.coalesce(F.try_element_at("pairs", F.lit(-1))["i"], F.lit(0))).over(width).cast("int"),
-    )
-    dense = F.expr(
-        "transform(sequence(1, d), i -> coalesce(element_at(map_from_entries(transform(pairs, p -> struct(p.i, p.v))), CAST(i AS BIGINT)), 0D))"
-    )
+    last = F.coalesce(F.try_element_at("pairs", F.lit(-1))["i"], F.lit(0))
+    widths = valid.groupBy("source_file").agg(F.max(last).cast("int").alias("d"))
+    with_d = valid.withColumn("entries", F.map_from_entries("pairs")).join(widths, "source_file")
+    dense = F.expr("transform(sequence(1, d), i -> coalesce(try_element_at(entries, CAST(i AS BIGINT)), 0D))")
     return with_d.select(
         "source_file", "line_no", "label",
         F.when(F.col("d") > 0, dense).otherwise(F.array().cast("array<double>")).alias("features"),

@@ -9,13 +9,18 @@ keep their last version, and no output file is ever replaced or deleted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from payscope.operators import bands, ranking
 from payscope.operators.aggregates import wage_profiles
 from payscope.streaming.ingest import RecordStore, path_exists, read_landings, run_stream
 
+PUBLISHED_SCHEMA = "version long, attempt string, year int"
+
 
 def _kept(store_rows: DataFrame) -> DataFrame:
     return store_rows.select(
@@ -56,24 +61,36 @@ def bands_for_years(store: RecordStore, years: list[int]) -> DataFrame:
     )
 
 
-def _write_version(df: DataFrame, output_dir: str, batch_id: int) -> None:
-    """Write the touched years' outputs as version ``batch_id``; a committed version is kept as is.
+def publish(df: DataFrame, output_dir: str, years: list[int]) -> None:
+    """Make ``df`` the current output of ``years``.
 
-    Nothing is ever deleted: each batch adds ``batch=<id>/year=<y>/`` folders
-    and readers take, per year, the latest batch.  A batch run again after a
-    stop finds its committed version (``_SUCCESS``) and writes nothing.
+    Each attempt is written to a fresh folder and becomes visible only when a
+    one-row-per-year record of it is added to ``published``.  An attempt that
+    stops halfway is never read; a batch that runs again publishes again, and
+    the latest publication of a year counts.  Versions are numbered from what
+    is published, so a stream with a new checkpoint continues the numbering.
     """
-    target = f"{output_dir.rstrip('/')}/batch={batch_id}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
-        return
-    df.write.mode("append").partitionBy("year").parquet(target)
+    spark, output_dir, attempt = df.sparkSession, output_dir.rstrip("/"), f"attempt-{uuid.uuid4().hex}"
+    df.write.partitionBy("year").parquet(f"{output_dir}/data/attempt={attempt}")
+    version = 1 + (_published(spark, output_dir).agg(F.max("version")).first()[0] or 0)
+    rows = spark.createDataFrame([(version, attempt, year) for year in years], PUBLISHED_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(f"{output_dir}/published")
+
+
+def _published(spark: SparkSession, output_dir: str) -> DataFrame:
+    if not path_exists(spark, f"{output_dir}/published"):
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{output_dir}/published")
 
 
-def current_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest version of every year's output (the year's full result as of its last batch)."""
-    versions = spark.read.parquet(output_dir)
-    latest = versions.groupBy("year").agg(F.max("batch").alias("batch"))
-    return versions.join(latest, ["year", "batch"]).drop("batch")
+def current_outputs(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
+    """The latest published output of every year."""
+    output_dir = output_dir.rstrip("/")
+    if not path_exists(spark, f"{output_dir}/published"):
+        return spark.createDataFrame([], schema)
+    latest = _published(spark, output_dir).groupBy("year").agg(F.max_by("attempt", "version").alias("attempt"))
+    data = spark.read.schema(StructType([*schema.fields, StructField("attempt", StringType())])).parquet(f"{output_dir}/data")
+    return data.join(latest, ["attempt", "year"]).select(schema.names)
 
 
 def _refresh(
@@ -89,10 +106,10 @@ def _refresh(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched = store.ingest(batch)
         if touched:
-            _write_version(compute(store, touched), output_dir, batch_id)
+            publish(compute(store, touched), output_dir, touched)
 
     run_stream(read_landings(spark, landing_dir, files_per_batch), on_batch, checkpoint_dir, name)
-    return current_outputs(spark, output_dir)
+    return current_outputs(spark, output_dir, compute(store, []).schema)
 
 
 def incremental_ranking_refresh(

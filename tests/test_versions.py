@@ -1,12 +1,16 @@
-from payscope.streaming.refresh import _write_version, current_outputs
+from payscope.streaming.refresh import current_outputs, publish
 
 
-def test_latest_version_per_year_and_rerun_batches_write_nothing(spark, tmp_path):
+def test_latest_publication_per_year_counts_and_a_recomputed_year_is_never_skipped(spark, tmp_path):
     out = str(tmp_path / "ranking")
     schema = "year int, occupation string, position int"
-    _write_version(spark.createDataFrame([(2007, "a", 1), (2008, "b", 1)], schema), out, 0)
-    _write_version(spark.createDataFrame([(2008, "c", 1), (2008, "b", 2)], schema), out, 3)
-    # Batch 3 run again after a stop: its committed version is kept as is.
-    _write_version(spark.createDataFrame([(2008, "zzz", 9)], schema), out, 3)
-    got = sorted(tuple(r) for r in current_outputs(spark, out).select("year", "occupation", "position").collect())
-    assert got == [(2007, "a", 1), (2008, "b", 2), (2008, "c", 1)]
+    first = spark.createDataFrame([(2007, "a", 1), (2008, "b", 1)], schema)
+    publish(first, out, [2007, 2008])
+    publish(spark.createDataFrame([(2008, "c", 1), (2008, "b", 2)], schema), out, [2008])
+    current = lambda: sorted(tuple(r) for r in current_outputs(spark, out, first.schema).collect())
+    assert current() == [(2007, "a", 1), (2008, "b", 2), (2008, "c", 1)]
+    publish(spark.createDataFrame([(2008, "d", 1)], schema), out, [2008])
+    assert current() == [(2007, "a", 1), (2008, "d", 1)]
+    # A year whose records are all gone has no rows any more.
+    publish(spark.createDataFrame([], schema), out, [2007])
+    assert current() == [(2008, "d", 1)]
