@@ -15,7 +15,7 @@ Word counts cover all training documents.  The most frequent words (at most
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from payscope.llm.common import as_bytes, fold, saved
 
 SLOTS, CLASSES, ROUNDS = 1 << 16, 64, 6
+WIDTH = CLASSES + 1  # the classes and a text's border
 BLOCK_SLOTS = 1 << 10
 FREQUENT_WORDS = 1 << 17
 COUNTED_AT_ONCE = 500_000
 END = b""  # closes every text; no word is empty
+_BLOCK = pa.schema([("block", pa.int64()), ("cells", pa.binary()), ("counts", pa.binary())])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -67,53 +69,66 @@ def slot_sequences(docs: DataFrame) -> DataFrame:
     return docs.select(slots("text").alias("slots"))
 
 
-def contexts(sequences: DataFrame, classes: np.ndarray) -> np.ndarray:
-    """How often each class stands before and after each slot: ``[2, SLOTS, CLASSES + 1]``.
+def contexts(sequences: DataFrame, classes: np.ndarray) -> DataFrame:
+    """How often each class stands before and after each slot, one row per block of slots.
 
-    The last class stands for a text's border.  Tasks send the counts that are
-    not zero, and a block of slots is summed in one place; the result has the
-    same size for any amount of text.
+    A row's ``cells`` and ``counts`` hold the counts that are not zero of an
+    array ``[2, BLOCK_SLOTS, CLASSES + 1]``; the last class stands for a text's
+    border.  The table has the same size for any amount of text.
     """
-    width = CLASSES + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(2 * SLOTS * width, np.int64)
+        found = np.zeros((SLOTS // BLOCK_SLOTS, 2, BLOCK_SLOTS * WIDTH), np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                texts = batch["slots"].slice(at, 1000).to_pylist()
-                sizes = np.array([len(text) // 2 for text in texts])
-                slots = np.frombuffer(b"".join(texts), np.uint16).astype(np.int64)
-                if len(slots):
-                    own, stops = classes[slots], np.cumsum(sizes[sizes > 0])
-                    before, after = np.roll(own, 1), np.roll(own, -1)
-                    before[stops - sizes[sizes > 0]] = after[stops - 1] = CLASSES
-                    found += np.bincount(np.concatenate([slots * width + before, (slots + SLOTS) * width + after]), minlength=len(found))
-        blocks = found.reshape(-1, BLOCK_SLOTS * width)
-        cells = [np.flatnonzero(block) for block in blocks]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(blocks))), pa.array([c.astype(np.int32).tobytes() for c in cells]), pa.array([b[c].tobytes() for b, c in zip(blocks, cells, strict=True)])],
-            ["block", "cells", "counts"],
-        )
+                texts = [text for text in batch["slots"].slice(at, 1000).to_pylist() if text]
+                if texts:
+                    slots, stops = np.frombuffer(b"".join(texts), np.uint16).astype(np.int64), np.cumsum([len(text) // 2 for text in texts])
+                    own, starts = classes[slots], np.concatenate([[0], stops[:-1]])
+                    for side, border in enumerate((starts, stops - 1)):
+                        near = np.roll(own, 1 - 2 * side)
+                        near[border] = CLASSES
+                        found[:, side] += np.bincount(slots * WIDTH + near, minlength=SLOTS * WIDTH).reshape(len(found), -1)
+        yield pa.RecordBatch.from_pylist([_packed(block, counts) for block, counts in enumerate(found)], _BLOCK)
 
     def total(parts: pa.Table) -> pa.Table:
-        found = np.zeros(BLOCK_SLOTS * width, np.int64)
-        for cells, counts in zip(parts["cells"].to_pylist(), parts["counts"].to_pylist(), strict=True):
-            found[np.frombuffer(cells, np.int32)] += np.frombuffer(counts, np.int64)
-        cells = np.flatnonzero(found)
-        return pa.table({"block": parts["block"][:1], "cells": [cells.astype(np.int32).tobytes()], "counts": [found[cells].tobytes()]})
+        counts = sum(_unpacked(part) for part in parts.to_pylist())
+        return pa.Table.from_pylist([_packed(parts["block"][0].as_py(), counts)], _BLOCK)
 
     schema = "block long, cells binary, counts binary"
-    result = np.zeros((2 * SLOTS // BLOCK_SLOTS, BLOCK_SLOTS * width))
-    for block, cells, counts in sequences.mapInArrow(count, schema).groupBy("block").applyInArrow(total, schema).collect():
-        result[block, np.frombuffer(cells, np.int32)] = np.frombuffer(counts, np.int64)
-    return result.reshape(2, SLOTS, width)
+    return saved(sequences.mapInArrow(count, schema).groupBy("block").applyInArrow(total, schema), "contexts")
 
 
-def transitions(after: np.ndarray, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Counts of class pairs, text borders included."""
-    pairs = np.zeros((CLASSES + 1, CLASSES + 1))
-    np.add.at(pairs, classes, after)
-    np.add.at(pairs[CLASSES], classes, before[:, CLASSES])
+def _packed(block: int, counts: np.ndarray) -> dict:
+    counts = counts.ravel()
+    cells = np.flatnonzero(counts)
+    return {"block": block, "cells": cells.astype(np.int32).tobytes(), "counts": counts[cells].tobytes()}
+
+
+def _unpacked(row: dict) -> np.ndarray:
+    counts = np.zeros(2 * BLOCK_SLOTS * WIDTH, np.int64)
+    counts[np.frombuffer(row["cells"], np.int32)] = np.frombuffer(row["counts"], np.int64)
+    return counts.reshape(2, BLOCK_SLOTS, WIDTH)
+
+
+def _for_blocks(counted: DataFrame, compute: Callable[[np.ndarray, np.ndarray], np.ndarray], classes: np.ndarray) -> dict[int, np.ndarray]:
+    """``compute(counts, classes)`` of every block of slots, run where the blocks are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = classes[row["block"] * BLOCK_SLOTS : (row["block"] + 1) * BLOCK_SLOTS]
+                result = compute(_unpacked(row), own).astype(np.int64)
+                yield pa.RecordBatch.from_pylist([{"block": row["block"], "result": result.tobytes()}])
+
+    return {row["block"]: np.frombuffer(row["result"], np.int64) for row in counted.mapInArrow(run, "block long, result binary").collect()}
+
+
+def _pairs(counts: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Counts of class pairs whose first word is in the block, or which open a text with such a word."""
+    pairs = np.zeros((WIDTH, WIDTH), np.int64)
+    np.add.at(pairs, own, counts[1])
+    np.add.at(pairs[CLASSES], own, counts[0][:, CLASSES])
     return pairs
 
 
@@ -121,17 +136,33 @@ def exchange(sequences: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, np
     """Classes of all slots, and the counts of class pairs under them."""
     classes = np.arange(SLOTS) * 0x9E3779B1 % (1 << 32) % CLASSES
     for turn in range(rounds + 1):
-        before, after = contexts(sequences, classes)
-        pairs = transitions(after, before, classes)
-        if turn < rounds:
-            smooth = pairs + 0.1
-            likely = np.log(smooth / smooth.sum(axis=0) / smooth.sum(axis=1, keepdims=True))
-            gain = after @ likely[:CLASSES].T + before @ likely[:, :CLASSES]
-            seen = before.sum(axis=1) > 0
-            classes = np.where(seen, gain.argmax(axis=1), classes)
+        counted = contexts(sequences, classes)
+        pairs = sum(_for_blocks(counted, _pairs, classes).values(), np.zeros(WIDTH * WIDTH, np.int64)).reshape(WIDTH, WIDTH)
+        if turn == rounds:
+            break
+        smooth = pairs + 0.1
+        likely = np.log(smooth / smooth.sum(axis=0) / smooth.sum(axis=1, keepdims=True))
+
+        def best(counts: np.ndarray, own: np.ndarray, likely: np.ndarray = likely) -> np.ndarray:
+            gain = counts[1] @ likely[:CLASSES].T + counts[0] @ likely[:, :CLASSES]
+            return np.where(counts[0].any(axis=1), gain.argmax(axis=1), own)
+
+        moved = _for_blocks(counted, best, classes)
+        classes = np.concatenate([moved.get(i, classes[i * BLOCK_SLOTS : (i + 1) * BLOCK_SLOTS]) for i in range(SLOTS // BLOCK_SLOTS)])
     return classes, pairs
 
 
+def transition_probabilities(pairs: np.ndarray) -> np.ndarray:
+    """Class probabilities after each class, backed off to those of single classes.
+
+    The back-off weighs as much as the number of different classes seen after
+    the class (Witten-Bell smoothing).
+    """
+    single = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * WIDTH)
+    kinds = (pairs > 0).sum(axis=1, keepdims=True) + 1
+    return (pairs + kinds * single) / (pairs.sum(axis=1, keepdims=True) + kinds)
+
+
 def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probabilities of all texts under a model of those not held out.
 
@@ -152,7 +183,7 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     for at, n_words, size in vocabulary.where(F.length("word") > 0).groupBy(slot).agg(F.count("*"), F.sum("n")).collect():
         words[classes[at]] += n_words
         sizes[classes[at]] += size
-    step = np.log10((pairs + 0.5) / (pairs + 0.5).sum(axis=1, keepdims=True))
+    step = np.log10(transition_probabilities(pairs))
     step[:, :CLASSES] -= np.log10(sizes + 0.5 * (words + 1))
 
     # The lowest power of 2 ** (1/4) above which the frequent words are few enough.

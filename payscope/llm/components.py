@@ -9,12 +9,11 @@ from payscope.llm.common import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node reachable from every linked node.
+    """The smallest node reachable from every node that can reach a smaller one.
 
     ``links`` holds two integer columns, one row per link in either direction;
     nulls and links of a node to itself say nothing and are skipped.  Returns
-    ``node, component`` for every node with a link to another one; other nodes
-    are their own component.
+    ``node, component``; nodes without a row are their own component.
 
     Each round hooks a node's neighbours to its smallest neighbour, first for
     larger neighbours, then for smaller ones, so that trees flatten to stars

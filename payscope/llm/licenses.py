@@ -1,8 +1,8 @@
 """Licence notices in files, by a positional index of rare licence words.
 
-Notices are short word sequences.  Each is indexed by its rarest word, the one
-with the highest inverse document frequency among the notices, and that word's
-place in it.  A file's words are looked up in the index; every hit puts the
+Notices are short word sequences.  Each is indexed by its two rarest words, those
+with the highest inverse document frequency among the notices, and their places
+in it.  A file's words are looked up in the index; every hit puts the
 notice at one place in the file, where its words are compared position by
 position.  A notice counts when enough of them agree and its key phrase stands
 there whole.  Everything is column expressions over the file's own words, so no
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SHARE = 0.8
+INDEXED_WORDS = 2
 SEPARATORS = "[\\x00-/:-`{-\\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -61,11 +62,12 @@ NOTICES = (
 )
 
 
-def rarest_words(notices: tuple[Notice, ...]) -> list[tuple[str, int]]:
-    """Each notice's word with the highest inverse document frequency, and its place."""
+def rarest_words(notices: tuple[Notice, ...]) -> list[list[tuple[str, int]]]:
+    """Each notice's words with the highest inverse document frequency, and their places."""
     held = Counter(word for notice in notices for word in set(notice.words))
     idf = {word: math.log(len(notices) / n) for word, n in held.items()}
-    return [max(((word, at) for at, word in enumerate(notice.words)), key=lambda w: (idf[w[0]], len(w[0]), -w[1])) for notice in notices]
+    ranked = (sorted(((word, at) for at, word in enumerate(notice.words)), key=lambda w: (-idf[w[0]], -len(w[0]), w[1])) for notice in notices)
+    return [words[:INDEXED_WORDS] for words in ranked]
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     returned as they are.
     """
     index = list(zip(PHRASES + NOTICES, rarest_words(PHRASES + NOTICES), strict=True))
-    rare = sorted({word for _, (word, _) in index})
+    rare = sorted({word for _, words in index for word, _ in words})
 
     def starts(word: str, at: int) -> Column:
         """Where a notice would begin, for each hit of its rarest word."""
@@ -96,7 +98,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
 
         return F.transform(starts(word, at), compared)
 
-    found = F.flatten(F.array(*(places(notice, word, at) for notice, (word, at) in index)))
+    found = F.array_distinct(F.flatten(F.array(*(places(notice, word, at) for notice, words in index for word, at in words))))
     phrases = [notice.label for notice in PHRASES]
     text = F.btrim(F.translate(F.coalesce("text", F.lit("")), CAPITALS, SMALL), F.lit("".join(chr(i) for i in range(128) if not chr(i).isalnum())))
     return (

@@ -84,22 +84,22 @@ class Ranking:
         return np.clip(odds / (odds + np.exp(-np.clip(rows @ self.weights - self.cut, -50, 50))), 0, 1)
 
 
-@F.arrow_udf("array<double>")
-def _features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in texts:
-        yield pa.array([features(text) for text in as_bytes(batch)], pa.list_(pa.float64()))
-
-
 def learnt_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
     """Fit on at most ``MAX_LABELLED`` labelled documents, picked by a hash of their id.
 
     Rows without a label, and documents labelled both ways, teach nothing.
     """
+
+    @F.arrow_udf("array<double>")
+    def row(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            yield pa.array([features(text) for text in as_bytes(batch)], pa.list_(pa.float64()))
+
     one = labels.groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("high")).where("low = high and doc_id is not null")
     picked = one.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED).select(F.col("doc_id").alias("id"), F.col("high").alias("label"))
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("id")).select(_features("text").alias("x"), "label", "id").collect()
-    rows.sort(key=lambda row: (row["id"], row["x"]))
-    return Ranking.fit(np.array([row["x"] for row in rows]).reshape(len(rows), 16), np.array([row["label"] == 1 for row in rows], bool))
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("id")).select(row("text").alias("x"), "label", "id").collect()
+    rows.sort(key=lambda found: (found["id"], found["x"]))
+    return Ranking.fit(np.array([found["x"] for found in rows]).reshape(len(rows), 16), np.array([found["label"] == 1 for found in rows], bool))
 
 
 def quality(ranking: Ranking):

@@ -1,9 +1,9 @@
 """Near-duplicate embedding vectors: Euclidean p-stable hashing, then exact cosines.
 
 Vectors are scaled to length one, where a cosine of 0.93 is a distance of 0.374.
-Each of 16 tables projects them on 9 random directions, shifts and quantises the
+Each of 24 tables projects them on 10 random directions, shifts and quantises the
 projections, and puts vectors with equal results into one bucket; a pair at the
-threshold shares a bucket of some table with probability above 0.999, closer
+threshold shares a bucket of some table with probability above 0.9999, closer
 pairs more surely.  Exact cosines decide within buckets.
 """
 
@@ -20,7 +20,7 @@ from payscope.llm.common import saved
 from payscope.llm.components import connected_components
 
 MIN_COSINE = 0.93
-TABLES, PROJECTIONS, WIDTH, SEED = 16, 9, 3.0, 20
+TABLES, PROJECTIONS, WIDTH, SEED = 24, 10, 3.0, 20
 BLOCK_ROWS = 512
 
 
@@ -34,7 +34,7 @@ def bucket_codes(units: np.ndarray) -> np.ndarray:
     return ((cells * mix).sum(axis=2) >> 24).astype(np.int32)
 
 
-def _units(vectors: list) -> np.ndarray:
+def _units(vectors: list | np.ndarray) -> np.ndarray:
     found = np.array(vectors, np.float64)
     found /= np.abs(found).max(axis=1, keepdims=True)
     return found / np.linalg.norm(found, axis=1, keepdims=True)
@@ -49,30 +49,64 @@ def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*(part[c] for c in ("vector", "copies", "label", "size", "embedding")), pa.array(list(codes), pa.list_(pa.int32()))], ["vector", "copies", "label", "size", "embedding", "codes"])
 
 
-def _links(bucket: pa.Table) -> pa.Table:
-    """New links between two blocks of a bucket (or within one), summed per vector.
-
-    A pair that shares a bucket of an earlier table was counted there.  Besides
-    its number of links a vector gets the smallest vector that the new links
-    connect it with here, so that a block of n vectors returns n rows at most.
+def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of all pairs of blocks, which arrive one after the other; at most one waits for its last rows."""
+    waiting = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        waiting = pa.concat_tables([waiting, rows]).combine_chunks() if waiting else rows
+        starts = np.flatnonzero(np.diff(waiting["pair"].to_numpy(), prepend=waiting["pair"][0].as_py() + 1)) if len(waiting) else []
+        if len(starts) > 1:
+            yield from _links(waiting.slice(0, starts[-1]), starts)
+            waiting = waiting.slice(starts[-1])
+    if waiting:
+        yield from _links(waiting, [0, len(waiting)])
+
+
+def _links(rows: pa.Table, bounds: np.ndarray | list[int]) -> Iterator[pa.RecordBatch]:
+    """New links within each pair of blocks, summed per vector.
+
+    A pair of vectors that shares a bucket of an earlier table was counted
+    there.  Besides its number of links a vector gets the smallest vector that
+    the new links connect it with here, so that n rows return n at most.
     """
-    table, a, b = (bucket[c][0].as_py() for c in ("table", "a", "b"))
-    vector, copies, block = (bucket[c].to_numpy() for c in ("vector", "copies", "block"))
-    units, codes = _units(bucket["embedding"].to_pylist()), np.array(bucket["codes"].to_pylist())
-    near = np.triu(units @ units.T >= MIN_COSINE, 1)
-    if a != b:
-        near &= block[:, None] != block[None, :]
-    left, right = np.nonzero(near)
-    new = ~(codes[left, :table] == codes[right, :table]).any(axis=1)
-    left, right = left[new], right[new]
-    links = np.bincount(left, copies[right], len(vector)) + np.bincount(right, copies[left], len(vector))
-    root, before = vector.copy(), None
-    while before is None or (before != root).any():
-        before = root.copy()
-        np.minimum.at(root, left, before[right])
-        np.minimum.at(root, right, before[left])
-    linked = links > 0
-    return pa.table({"vector": vector[linked], "links": links[linked].astype(np.int64), "root": root[linked]})
+    vectors, copies, blocks, tables = (rows[c].to_numpy() for c in ("vector", "copies", "block", "table"))
+    across = rows["a"].to_numpy() != rows["b"].to_numpy()
+    (values, offsets), (codes, _) = (_flat(rows[c]) for c in ("embedding", "codes"))
+    codes = codes.reshape(-1, TABLES)
+    found = []
+    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+        units = _units(values[offsets[start] : offsets[end]].reshape(end - start, -1))
+        left, right = np.nonzero(units @ units.T >= MIN_COSINE)
+        kept = left < right
+        left, right = left[kept] + start, right[kept] + start
+        if len(left) and across[start]:
+            kept = blocks[left] != blocks[right]
+            left, right = left[kept], right[kept]
+        if len(left):
+            table = tables[start]
+            new = ~(codes[left, :table] == codes[right, :table]).any(axis=1)
+            left, right = left[new] - start, right[new] - start
+        if len(left):
+            own, weight = vectors[start:end], copies[start:end]
+            links = np.bincount(left, weight[right], end - start) + np.bincount(right, weight[left], end - start)
+            root, before = own.copy(), None
+            while before is None or (before != root).any():
+                before = root.copy()
+                np.minimum.at(root, left, before[right])
+                np.minimum.at(root, right, before[left])
+            linked = links > 0
+            found.append((own[linked], links[linked].astype(np.int64), root[linked]))
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found, strict=True)], ["vector", "links", "root"])
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column, and where each row's values start."""
+    lists = lists.combine_chunks()
+    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    offsets = lists.offsets.to_numpy()
+    return lists.flatten().to_numpy(), offsets - offsets[0]
 
 
 def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
@@ -111,9 +145,9 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
         .withColumn("block", block)
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"a": F.least("block", "with"), "b": F.greatest("block", "with")})
-        .select(*key, "a", "b", "block", "vector", "copies", "embedding", "codes")
+        .select(F.xxhash64(*key, "a", "b").alias("pair"), "table", "a", "b", "block", "vector", "copies", "embedding", "codes")
     )
-    found = saved(paired.groupBy(*key, "a", "b").applyInArrow(_links, "vector long, links long, root long"), "found")
+    found = saved(paired.repartition("pair").sortWithinPartitions("pair").mapInArrow(_bucket_links, "vector long, links long, root long"), "found")
     components = connected_components(found.select("vector", "root")).withColumnRenamed("node", "vector")
     links = found.groupBy("vector").agg(F.sum("links").alias("links"))
     named = saved(
