@@ -218,8 +218,13 @@ def _dressed(blocks: list[Block], random: np.random.Generator) -> tuple[list[Blo
 
 
 def learnt_labeller(pages: DataFrame) -> Labeller:
-    """Train on at most ``TRAINING_PAGES`` pages, picked by a hash of their html."""
-    sample = pages.select("html").where("html is not null").orderBy(F.xxhash64("html"), F.length("html")).limit(TRAINING_PAGES).collect()
+    """Train on at most ``TRAINING_PAGES`` different pages, those with the smallest hashes of their html.
+
+    The hashes are ranked first, so that only the picked pages travel.
+    """
+    hashed = pages.where("html is not null").select(F.xxhash64("html").alias("code"), "html")
+    last = hashed.select("code").distinct().orderBy("code").limit(TRAINING_PAGES).agg(F.max("code")).first()[0]
+    sample = hashed.where(F.col("code") <= F.lit(last)).groupBy("code").agg(F.min("html").alias("html")).orderBy("code").collect()
     cut = [blocks[:200] for row in sample if (blocks := page_blocks(row["html"]))]
     random, inputs = np.random.default_rng(SEED), Inputs()
     model = Labeller.new(random)
