@@ -1,250 +1,190 @@
 """The order-dependent halving "average" of the classic ranking output, computed exactly.
 
-The reducer folds a key's wages in file order, replacing the
-running value r by (r + v) / 2, in 32-bit float.  The result depends on the
-order, so it cannot be combined map-side like a mean.  Collecting each key's
-wages into one task would put a hot key -- one that holds a large share of
-all rows -- on a single executor, so the fold is split instead:
-
-1. Records are range-partitioned and sorted by (group, source_file,
-   line_no), so a large group is spread over many partitions, each holding
-   an ordered run (a *segment*) of it.
-2. Every segment is folded in its task three ways: from its own first value
-   (right when it opens the group), and from the group's smallest and
-   largest wage.  The running value entering a segment always lies between
-   those two, and one fold step is monotone in r, so when both bounds give
-   the same result the segment's output does not depend on its input.  The
-   fold halves the influence of the input at every step, so all but very
-   short segments end up independent of what came before.
-3. A group's result is the output of its last segment whose output is
-   known; only the records after that segment (usually none) are folded
-   again, in order, starting from that value.  Only when a very long run
-   of a group never becomes independent of its input (near-constant wages)
-   does that replay stream a long tail through one task; it never holds the
-   group in memory.
-
-Every step is exact: the same float32 operations in the same order as the
-sequential fold.
+The reducer folds a key's wages in file order, replacing the running value r by
+(r + v) / 2, in 32-bit float.  The result depends on the order, so it cannot be
+combined map-side like a mean, and one task cannot hold a key with a large share
+of all rows.  So the fold is split:
+
+1. Records are range-partitioned and sorted by (group, source_file, line_no).
+   A large group spans many partitions, each with a *segment* of it.
+2. Every task turns its segments into small functions of the value that enters
+   them.  A short segment is just its values.  In a long one the entering value
+   is halved away: whatever it was, only a few neighbouring floats are possible
+   after ``PIECE`` values.  The segment is then its first values, and a table
+   from those floats to the segment's result -- mostly a single result.
+3. A group's segments, one a partition, are applied in order.
+
+Every step is exact: the same float32 operations as in the sequential fold.
 """
 
 from __future__ import annotations
 
-import math
-import struct
 import sys
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.session import ship_by_value
 
 ORDER = ("source_file", "line_no")
+PIECE = 256  # halvings that bring any two floats within a few neighbours
+SHORT = 1024  # values that a segment may carry as they are
+NEIGHBOURS = 16
+LARGE = np.float32(1e30)  # smaller values cannot push a running value out of range
+LIMITS = np.finfo(np.float32).min, np.finfo(np.float32).max
 
 # The fold functions run inside Python tasks; ship their code with them so
 # executors need no installed copy of this package.
 ship_by_value(sys.modules[__name__])
 
 
-def _round32(x: float) -> float:
-    """``x`` rounded to the nearest 32-bit float (ties to even), overflowing to infinity."""
-    try:
-        return struct.unpack("f", struct.pack("f", x))[0]
-    except OverflowError:
-        return math.copysign(math.inf, x)
+def _steps(states: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Fold ``values`` into all ``states`` at once, one row of values after the other."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        for row in values:
+            states = (states + row) * np.float32(0.5)
+    return states
+
+
+def _floats_between(low: np.ndarray, high: np.ndarray) -> np.ndarray | None:
+    """Rows of all floats from ``low`` to ``high``, ascending; None if they are many."""
+    rows = [low]
+    while (rows[-1] != high).any():
+        if len(rows) == NEIGHBOURS:
+            return None
+        rows.append(np.minimum(np.nextafter(rows[-1], np.float32(np.inf)), high))
+    return np.stack(rows)
+
+
+def _reached(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest and largest running value after each piece (a column), whatever entered it."""
+    low, high = _steps(np.repeat(np.array(LIMITS, np.float32)[:, None], pieces.shape[1], axis=1), pieces[:, None, :])
+    return low, high
 
 
-def halve_step(r: float, v: float) -> float:
-    """One reducer step in 32-bit float: (r + v) / 2 with the sum rounded to float.
+def fold(states: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The running values ``states`` after ``values``, in float32.
 
-    ``r`` and ``v`` are 32-bit values held in Python floats.  Their sum is
-    computed in 64-bit and rounded once to 32-bit, which gives exactly the
-    32-bit sum (64-bit has more than twice the 24 significant bits needed);
-    the halving is rounded again so that it stays exact for subnormals too.
+    Values are cut into pieces that are folded side by side.  What stands before
+    a piece with only one possible result does not matter.  Where the last
+    pieces have several, as with one wage repeated, each is folded from all
+    floats that its predecessor can leave.
     """
-    return _round32(_round32(r + v) * 0.5)
-
-
-def sequential_fold(values: Sequence[float]) -> float:
-    """The reducer applied left to right to ``values``, in NumPy float32 (the definition)."""
-    it = iter(values)
-    r = np.float32(next(it))
-    for v in it:
-        r = np.float32(np.float32(r + np.float32(v)) / np.float32(2.0))
-    return float(r)
-
-
-def _advance(states: list[float], values: list[float]) -> list[float]:
-    """Fold ``values`` into each running value of ``states`` (merging those that meet)."""
-    i, n = 0, len(values)
-    while i < n and len(set(states)) > 1:
-        v = values[i]
-        states = [_round32(_round32(r + v) * 0.5) for r in states]
-        i += 1
-    if i < n:
-        r = states[0]
-        float32 = struct.Struct("f")
-        pack, unpack = float32.pack, float32.unpack
-        try:
-            for v in values[i:]:
-                r = unpack(pack(unpack(pack(r + v))[0] * 0.5))[0]
-        except OverflowError:
-            r = states[0]
-            for v in values[i:]:
-                r = halve_step(r, v)
-        states = [r] * len(states)
+    if not (np.abs(values) < LARGE).all():
+        return _steps(states, values)
+    cut = len(values) % PIECE
+    states, pieces = _steps(states, values[:cut]), values[cut:].reshape(-1, PIECE).T
+    if not pieces.size:
+        return states
+    low, high = _reached(pieces)
+    if len(settled := np.flatnonzero(low == high)):
+        last = settled[-1]
+        states = np.where(np.isfinite(states), low[last], states)
+        low, high, pieces = (part[..., last + 1 :] for part in (low, high, pieces))
+        if not pieces.size:
+            return states
+    entering = _floats_between(low[:-1], high[:-1])
+    if entering is None or not np.isfinite(states).all():
+        return _steps(states, pieces.T.ravel())
+    leaving = _steps(entering, pieces[:, None, 1:])
+    states = _steps(states, pieces[:, 0])
+    for before, after in zip(entering.T, leaving.T, strict=True):
+        states = after[np.searchsorted(before, states)]
     return states
 
 
-def _runs(pdf: pd.DataFrame, group: Sequence[str]) -> list[tuple[int, int]]:
-    """(start, end) of each run of equal group values in a sorted batch."""
-    if len(pdf) == 0:
-        return []
-    keys = pdf[list(group)]
-    change = (keys != keys.shift()).any(axis=1).to_numpy()
-    change[0] = True
-    starts = np.flatnonzero(change).tolist()
-    return list(zip(starts, starts[1:] + [len(pdf)]))
-
-
-def _segment_schema(group: Sequence[str], types: dict[str, str]) -> str:
-    cols = [f"{g} {types[g]}" for g in group]
-    return ", ".join(
-        cols
-        + [
-            "seg_file string", "seg_line bigint", "last_file string", "last_line bigint",
-            "f_start float", "f_lo float", "f_hi float", "n bigint",
-        ]
-    )
+@dataclass
+class Segment:
+    """A group's values in one partition, as a function of the running value that enters them."""
 
+    key: tuple
+    first: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
+    entering: np.ndarray | None = None
+    leaving: np.ndarray | None = None
 
-def _segment_folds(group: Sequence[str]):
-    """Per partition: one row per run of a group, with its three folds."""
+    def add(self, values: np.ndarray) -> None:
+        if self.entering is None:
+            self.first = np.concatenate([self.first, values])
+            if len(self.first) <= SHORT or not (np.abs(self.first[:PIECE]) < LARGE).all():
+                return
+            between = _floats_between(*_reached(self.first[:PIECE, None]))
+            if between is None:
+                return
+            self.entering = self.leaving = between[:, 0]
+            self.first, values = self.first[:PIECE], self.first[PIECE:]
+        self.leaving = fold(self.leaving, values)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list[tuple] = []
-        seg = None  # [key, seg_file, seg_line, last_file, last_line, [start, lo, hi], n]
-        for pdf in batches:
-            files = pdf["source_file"].tolist()
-            lines = pdf["line_no"].tolist()
-            vals = pdf["v"].astype("float64").tolist()
-            los = pdf["lo"].astype("float64").tolist()
-            his = pdf["hi"].astype("float64").tolist()
-            gvals = [pdf[g].tolist() for g in group]
-            for a, b in _runs(pdf, group):
-                key = tuple(c[a] for c in gvals)
-                if seg is not None and seg[0] == key:
-                    seg[5] = _advance(seg[5], vals[a:b])
-                else:
-                    if seg is not None:
-                        out.append((*seg[0], *seg[1:5], *seg[5], seg[6]))
-                    first = vals[a]
-                    states = [first, halve_step(los[a], first), halve_step(his[a], first)]
-                    seg = [key, files[a], lines[a], None, None, _advance(states, vals[a + 1:b]), 0]
-                seg[3], seg[4] = files[b - 1], lines[b - 1]
-                seg[6] += b - a
-        if seg is not None:
-            out.append((*seg[0], *seg[1:5], *seg[5], seg[6]))
-        if out:
-            yield pd.DataFrame.from_records(
-                out, columns=[*group, "seg_file", "seg_line", "last_file", "last_line",
-                              "f_start", "f_lo", "f_hi", "n"]
-            ).astype({"f_start": "float32", "f_lo": "float32", "f_hi": "float32"})
-
-    return run
+    def row(self) -> tuple:
+        if self.entering is None:
+            return *self.key, self.first, [], []
+        if (self.leaving == self.leaving[0]).all():
+            return *self.key, [], [], self.leaving[:1]
+        return *self.key, self.first, self.entering, self.leaving
 
 
-def _ordered_folds(group: Sequence[str]):
-    """Per partition: fold each group's (sorted) records starting from its ``init`` value."""
+def _segments(group: Sequence[str]):
+    """Per sorted partition: one row per group, with the partition's number."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list[tuple] = []
-        key, r = None, None
+        def frame(done: list[Segment]) -> pd.DataFrame:
+            rows = pd.DataFrame([segment.row() for segment in done], columns=[*group, "first", "entering", "leaving"])
+            return rows.assign(part=TaskContext.get().partitionId())
+
+        segment = None
         for pdf in batches:
-            vals = pdf["v"].astype("float64").tolist()
-            inits = pdf["init"].astype("float64").tolist()
-            gvals = [pdf[g].tolist() for g in group]
-            for a, b in _runs(pdf, group):
-                k = tuple(c[a] for c in gvals)
-                if k != key:
-                    if key is not None:
-                        out.append((*key, r))
-                    key, r = k, inits[a]
-                (r,) = _advance([r], vals[a:b])
-        if key is not None:
-            out.append((*key, r))
-        if out:
-            yield pd.DataFrame.from_records(out, columns=[*group, "wage"]).astype({"wage": "float32"})
+            if pdf.empty:
+                continue
+            values, done = pdf["v"].to_numpy(np.float32), []
+            keys = pdf[list(group)]
+            starts = np.flatnonzero((keys != keys.shift()).any(axis=1).to_numpy() | (np.arange(len(pdf)) == 0))
+            for key, start, end in zip(keys.iloc[starts].itertuples(index=False, name=None), starts, [*starts[1:], len(pdf)], strict=True):
+                if segment is None or segment.key != key:
+                    done += [segment] if segment else []
+                    segment = Segment(key)
+                segment.add(values[start:end])
+            if done:
+                yield frame(done)
+        if segment:
+            yield frame([segment])
 
     return run
 
 
+def _applied(running: Column, segment: Column) -> Column:
+    """The running value after a segment; null stands for a group's start."""
+    half = F.lit(0.5).cast("float")
+    after_first = F.aggregate(segment["first"], running, lambda r, v: F.coalesce((r + v) * half, v))
+    found = F.get(segment["leaving"], F.array_position(segment["entering"], after_first).cast("int") - 1)
+    in_range = running.isNull() | (F.abs(running) < F.lit(float("inf")))
+    return (
+        F.when(F.size(segment["leaving"]) == 0, after_first)
+        .when((F.size(segment["entering"]) == 0) & in_range, F.get(segment["leaving"], F.lit(0)))
+        .otherwise(F.coalesce(found, after_first))
+    )
+
+
 def pairwise_fold(records: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Order-dependent float32 halving fold of ``value`` per group, in (source_file, line_no) order.
 
-    Columns: *group, wage float.
+    ``group`` columns and ``value`` hold no nulls.  A running value that leaves
+    the 32-bit range stays infinite.  Columns: *group, wage float.
     """
     group = list(group)
     types = dict(records.dtypes)
-    # Read three times below (bounds, segments, replay); persisted once.
-    recs = records.select(*group, *ORDER, F.col(value).cast("float").alias("v")).persist()
-    bounds = recs.groupBy(*group).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    spread = (
-        recs.join(bounds, group)
+    ordered = (
+        records.select(*group, *ORDER, F.col(value).cast("float").alias("v"))
         .repartitionByRange(*group, *ORDER)
         .sortWithinPartitions(*group, *ORDER)
+        .select(*group, "v")
     )
-    segments = spread.mapInPandas(_segment_folds(group), _segment_schema(group, types))
-
-    seg_key = F.struct("seg_file", "seg_line")
-    in_group = Window.partitionBy(*group)
-    known = (
-        F.when(seg_key == F.min(seg_key).over(in_group), F.col("f_start"))
-        .when(F.col("f_lo") == F.col("f_hi"), F.col("f_lo"))
-    )
-    summary = segments.withColumn("known", known).groupBy(*group).agg(
-        F.max(seg_key).alias("last_seg"),
-        F.max(
-            F.when(
-                F.col("known").isNotNull(),
-                F.struct(
-                    F.col("seg_file"), F.col("seg_line"), F.col("last_file"),
-                    F.col("last_line"), F.col("known").alias("out"),
-                ),
-            )
-        ).alias("k"),
-    )
-    # Range boundaries come from sampling, so a recomputation could cut the
-    # groups differently; the (small) per-group summary is checkpointed so
-    # the two branches below read the same result, even after a lost executor.
-    cached_summary = summary.persist()
-    summary = cached_summary.checkpoint()
-    settled = F.struct(F.col("k.seg_file"), F.col("k.seg_line")) == F.col("last_seg")
-    direct = summary.where(settled).select(*group, F.col("k.out").alias("wage"))
-
-    tails = summary.where(~settled).select(
-        *group,
-        F.col("k.last_file").alias("after_file"),
-        F.col("k.last_line").alias("after_line"),
-        F.col("k.out").alias("init"),
-    )
-    rest = recs.join(tails, group).where(
-        F.struct("source_file", "line_no") > F.struct("after_file", "after_line")
-    )
-    replayed = (
-        rest.repartition(*group)
-        .sortWithinPartitions(*group, *ORDER)
-        .select(*group, *ORDER, "v", "init")
-        .mapInPandas(
-            _ordered_folds(group),
-            ", ".join([f"{g} {types[g]}" for g in group] + ["wage float"]),
-        )
+    schema = ", ".join([f"`{g}` {types[g]}" for g in group] + ["first array<float>, entering array<float>, leaving array<float>, part int"])
+    segments = ordered.mapInPandas(_segments(group), schema)
+    listed = segments.groupBy(*group).agg(
+        F.sort_array(F.collect_list(F.struct("part", "first", "entering", "leaving"))).alias("segments")
     )
-    # The result is one row per group; checkpoint it so the cached inputs can
-    # be released before returning.
-    result = direct.unionByName(replayed).checkpoint()
-    cached_summary.unpersist()
-    recs.unpersist()
-    return result
+    return listed.select(*group, F.aggregate("segments", F.lit(None).cast("float"), _applied).alias("wage"))

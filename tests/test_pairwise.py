@@ -3,7 +3,8 @@ import collections
 import numpy as np
 from pyspark.sql import functions as F
 
-from payscope.operators.pairwise import pairwise_fold, sequential_fold
+from payscope.operators.pairwise import fold, pairwise_fold
+from tests.sequential import sequential_fold
 
 SCHEMA = "year int, occupation string, source_file string, line_no long, mean_wage double"
 
@@ -70,20 +71,24 @@ def test_ranking_lines_use_shortest_float_text(spark, data_root):
         assert [(w, o) for _, w, o in ranked] == sorted((w, o) for _, w, o in ranked)
 
 
-def test_fast_step_equals_float32_arithmetic():
-    from payscope.operators.pairwise import halve_step
+def test_long_runs_of_one_wage_are_exact(spark):
+    # Made-up wages whose folds never forget which side they came from.
+    rows = [(2010, f"flat {w}", "g", i, w if i else first)
+            for w, first in ((50001.0, 9.0), (49999.0, 90000.0), (0.1, 7.0), (65536.0, 1.0)) for i in range(9000)]
+    rows += [(2011, "huge", "g", i, 1e39 if i == 5 else 40000.0) for i in range(3000)]
+    rows += [(2011, "below zero", "g", i, (-1.0) ** i * (i % 97)) for i in range(5000)]
+    assert _fold(spark, rows) == _expected(rows)
+
 
+def test_side_by_side_fold_equals_float32_arithmetic():
     rng = np.random.default_rng(7)
-    bits = rng.integers(0, 2**32, size=(20000, 2), dtype=np.uint64).astype(np.uint32)
-    pairs = bits.view(np.float32)
-    extremes = np.array(
-        [[3.0e38, 3.0e38], [-3.0e38, -3.0e38], [1e-45, 3e-45], [1.1754942e-38, 1e-45], [0.0, -0.0],
-         [16777217.0, 1.0], [37.5, 60.0]], dtype=np.float32,
-    )
-    for r, v in np.concatenate([pairs, extremes]):
-        if np.isnan(r) or np.isnan(v):
-            continue
-        with np.errstate(over="ignore"):
-            want = np.float32(np.float32(r + v) / np.float32(2.0))
-        got = halve_step(float(r), float(v))
-        assert np.float32(got) == want or (np.isinf(want) and got == float(want)), (r, v)
+    flat = np.full(5000, 50001.0)
+    cases = [
+        rng.uniform(0, 1e5, 5000), rng.normal(0, 1e-3, 3000), 10.0 ** rng.uniform(-40, 38, 3000), rng.choice([3.0e38, -3.0e38], 2000),
+        flat, flat + np.arange(5000) % 2, np.zeros(3000), np.full(700, 1e-45), np.array([60.0]), np.array([16777217.0, 1.0]),
+    ]
+    for values in cases:
+        for start in (0.0, 1e-45, 37.5, 50001.004, 1e6, -3e38, 3e38):
+            got = fold(np.array([start, start + 1], np.float32), values.astype(np.float32))
+            for r, first in zip(got, (start, start + 1), strict=True):
+                assert r == sequential_fold([first, *values.astype(np.float32)])

@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from payscope.operators.aggregates import key_average
-from payscope.operators.pairwise import pairwise_fold, sequential_fold
+from payscope.operators.pairwise import pairwise_fold
 from payscope.operators.records import kept_records
 from payscope.sources.extract import EXTRACT_FIELDS, EXTRACT_SCHEMA
+from tests.sequential import sequential_fold
 
 
 def _skewed_extract(spark, copies: int = 200_000, lines: int = 400_000):
