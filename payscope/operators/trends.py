@@ -41,6 +41,13 @@ def _penalties(reg_param: float, alpha: float) -> tuple[float, float]:
     return round(reg_param * alpha, 12), round(reg_param * (1.0 - alpha), 12)
 
 
+def line_slope(c: Column, vx: Column, sx: Column, sy: Column, reg_param: float = REG_PARAM, alpha: float = ELASTIC_NET_PARAM) -> Column:
+    """Closed-form elastic-net slope from the moments named in the module's description."""
+    l1, l2 = _penalties(reg_param, alpha)
+    shrunk = F.signum(c) * F.greatest(F.abs(c) - l1 * sx, F.lit(0.0)) / (vx + l2 * sx * sx / sy)
+    return F.when(sy == 0, F.lit(0.0)).otherwise(shrunk)
+
+
 def fit_lines(
     points: DataFrame,
     group: Sequence[str],
@@ -57,7 +64,6 @@ def fit_lines(
     training metrics.  Groups with fewer than ``min_points`` points get
     null slope and intercept.
     """
-    l1, l2 = _penalties(reg_param, alpha)
     aggs = [
         F.count(F.lit(1)).alias("points"),
         F.avg(x).alias("mean_x"),
@@ -70,11 +76,7 @@ def fit_lines(
     ]
     moments = points.groupBy(*group).agg(*aggs) if group else points.agg(*aggs)
     c, vx, sx, sy = F.col("_c"), F.col("_vx"), F.col("_sx"), F.col("_sy")
-    slope = (
-        F.when(F.col("points") < min_points, F.lit(None).cast("double"))
-        .when(sy == 0, F.lit(0.0))
-        .otherwise(F.signum(c) * F.greatest(F.abs(c) - l1 * sx, F.lit(0.0)) / (vx + l2 * sx * sx / sy))
-    )
+    slope = F.when(F.col("points") >= min_points, line_slope(c, vx, sx, sy, reg_param, alpha))
     n = F.col("points")
     return moments.select(
         *group,
