@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payscope.operators import bands
 from payscope.operators.ranking import approx_midpoints
 from payscope.operators.aggregates import profile_measures
-from payscope.plans.common import profiles, with_records
+from payscope.plans.common import kept, profiles, with_records
 
 
 def _points(spark: SparkSession, tables_dir: str, by_year: bool = True) -> DataFrame:
@@ -21,6 +21,14 @@ def _labels(spark: SparkSession, tables_dir: str, k: int = 4, by_year: bool = Tr
     return bands.one_pass_bands(_points(spark, tables_dir, by_year), k)
 
 
+def _title_labels(spark: SparkSession, tables_dir: str, title: str) -> DataFrame:
+    """Bands of occupations or of industries alone; the other titles are not read."""
+    points = kept(spark, tables_dir, (title,)).groupBy("year", F.col(title).alias("key")).agg(
+        F.avg("mean_wage").alias("mean_wage"), F.avg("median_wage").alias("median_wage")
+    )
+    return bands.one_pass_bands(points).select("year", F.col("key").alias(title), F.col("cluster").cast("int"))
+
+
 def _bands_sql(k: int = 4, pooled: bool = False) -> str:
     """CTEs seeds, dists and labels of the one-pass bands, after the record CTEs."""
     g = "key_type" if pooled else "year, key_type"
@@ -95,9 +103,7 @@ NEAREST_CENTRE_SQL = with_records(_bands_sql() + "SELECT year, key_type, key, cl
 
 def occupation_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-pass salary band of each occupation per year."""
-    return _labels(spark, tables_dir).where(F.col("key_type") == "occupation").select(
-        "year", F.col("key").alias("occupation"), F.col("cluster").cast("int")
-    )
+    return _title_labels(spark, tables_dir, "occupation")
 
 
 OCCUPATION_CLUSTERS_SQL = with_records(
@@ -107,9 +113,7 @@ OCCUPATION_CLUSTERS_SQL = with_records(
 
 def industry_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-pass salary band of each industry per year, from industry-only seeds."""
-    return _labels(spark, tables_dir).where(F.col("key_type") == "industry").select(
-        "year", F.col("key").alias("industry"), F.col("cluster").cast("int")
-    )
+    return _title_labels(spark, tables_dir, "industry")
 
 
 INDUSTRY_CLUSTERS_SQL = with_records(
@@ -178,9 +182,7 @@ def band_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels are computed once and never joined with themselves; an
     occupation has one row per release year, a small window.
     """
-    occ = _labels(spark, tables_dir).where(F.col("key_type") == "occupation").select(
-        F.col("key").alias("occupation"), "year", "cluster"
-    )
+    occ = _title_labels(spark, tables_dir, "occupation")
     ahead = Window.partitionBy("occupation").orderBy("year")
     steps = occ.withColumn("_next_year", F.lead("year").over(ahead)).withColumn(
         "band_to", F.lead("cluster").over(ahead)

@@ -268,7 +268,7 @@ def file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     extract = read_wage_extract(spark, tables_dir)
     files = extract.groupBy("source_file").agg(
         F.min("landed_at").alias("first_landed"),
-        F.count_distinct("landed_at").alias("landings"),
+        F.size(F.collect_set("landed_at")).cast("long").alias("landings"),  # a file lands a few times
         F.count_distinct("line_no").alias("lines"),
     ).withColumn("year", release_year("source_file")).checkpoint()
     by_year = files.groupBy("year").agg(F.min("first_landed").alias("year_first"))
