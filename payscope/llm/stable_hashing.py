@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm.common import saved
+from payscope.llm.common import flat, saved
 from payscope.llm.components import connected_components
 
 MIN_COSINE = 0.93
@@ -72,7 +72,7 @@ def _links(rows: pa.Table, bounds: np.ndarray | list[int]) -> Iterator[pa.Record
     """
     vectors, copies, blocks, tables = (rows[c].to_numpy() for c in ("vector", "copies", "block", "table"))
     across = rows["a"].to_numpy() != rows["b"].to_numpy()
-    (values, offsets), (codes, _) = (_flat(rows[c]) for c in ("embedding", "codes"))
+    (values, offsets), (codes, _) = (flat(rows[c]) for c in ("embedding", "codes"))
     codes = codes.reshape(-1, TABLES)
     found = []
     for start, end in zip(bounds[:-1], bounds[1:], strict=True):
@@ -101,14 +101,6 @@ def _links(rows: pa.Table, bounds: np.ndarray | list[int]) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found, strict=True)], ["vector", "links", "root"])
 
 
-def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and where each row's values start."""
-    lists = lists.combine_chunks()
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    offsets = lists.offsets.to_numpy()
-    return lists.flatten().to_numpy(), offsets - offsets[0]
-
-
 def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
     """Links and components of embedding vectors with equal labels.
 

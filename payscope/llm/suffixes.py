@@ -4,25 +4,26 @@ A suffix is a document read from one word on.  Only suffixes that start at a
 minimiser are kept: the 8-word sequence with the smallest hash of some window of
 50 words.  Equal passages choose equal positions, so any two copies of a passage
 of 50 words or more keep a common suffix.  The suffixes are sorted over the
-whole corpus by the words that follow, then by the words before, and each is
-compared with its neighbours: the match is extended right and left from the
-common position and reported when it reaches 50 words.  A kept suffix carries
-just enough words on either side for the matches of one passage to join without
-gaps.
+whole corpus by the words that follow, and each is compared with its neighbours:
+the match is extended right and left from the common position and reported when
+it reaches 50 words.  Suffixes whose first 8 words also start another suffix are
+then sorted by the words before them and compared again, which brings together
+passages that end in a widespread line.  A kept suffix carries just enough words
+on either side for the matches of one passage to join without gaps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payscope.llm.common import as_bytes, saved
+from payscope.llm.common import as_bytes, flat, saved
 
 MIN_WORDS = 50
 GRAM_WORDS = 8
@@ -30,7 +31,9 @@ WINDOW_GRAMS = MIN_WORDS - GRAM_WORDS + 1
 AFTER, BEFORE = MIN_WORDS, WINDOW_GRAMS - 1
 NEIGHBOURS = 3
 WORDS_AT_ONCE = 1 << 20
-SUFFIX = "doc_id long, at int, following binary, preceding binary"
+CODES = np.random.default_rng(50).integers(0, 1 << 63, AFTER + BEFORE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BASE = 0x9E3779B97F4A7C15
+SUFFIX = "doc_id long, places array<int>, following binary, preceding binary"
 MATCH = "doc_id long, first_word int, end_word int, other_id long"
 
 
@@ -61,24 +64,44 @@ def suffix_starts(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chosen == grams) & (grams != last))
 
 
+def distinct_contexts(hashes: np.ndarray, starts: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes ordered so that those of one document with equal words around them stand together, and where each such group begins.
+
+    ``first`` and ``stop`` bound each suffix's document.
+    """
+    powers, inverses = (np.cumprod(np.full(len(hashes) + 1, base % (1 << 64), np.uint64)) for base in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])])
+    begin, end = np.maximum(starts - BEFORE, first), np.minimum(starts + AFTER, stop)
+    content = (sums[end] - sums[begin]) * inverses[begin]
+    order = np.lexsort((content, (starts - begin) * (AFTER + 1) + end - starts, first))
+    same = [column[order][1:] == column[order][:-1] for column in (content, starts - begin, end - starts, first)]
+    return order, np.flatnonzero(np.concatenate([[True], ~np.logical_and.reduce(same)]))
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def part(ids: list[int], documents: list[list[bytes]]) -> pa.RecordBatch:
+    def part(ids: list[int], documents: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
         sizes = np.array([len(words) for words in documents])
-        hashes = np.fromiter((h for words in documents for h in map(crc32, words)), np.uint64, sizes.sum())
+        hashes = np.fromiter((h for words in documents for h in map(xxhash.xxh3_64_intdigest, words)), np.uint64, sizes.sum())
         stops = np.cumsum(sizes)
         document = np.repeat(np.arange(len(sizes)), sizes)
         starts = suffix_starts(hashes, stops[document])
-        codes = (hashes % np.uint64(65535) + np.uint64(1)).astype(">u2")  # zero stands outside the document
+        if not len(starts):
+            return
         document = document[starts]
-        first, stop = (stops - sizes)[document, None], stops[document, None]
-        after = starts[:, None] + np.arange(AFTER)
-        before = starts[:, None] - 1 - np.arange(BEFORE)
-        following = np.where(after < stop, codes[np.minimum(after, len(codes) - 1)], 0).astype(">u2")
-        preceding = np.where(before >= first, codes[np.maximum(before, 0)], 0).astype(">u2")
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.array(ids)[document]), pa.array((starts - first[:, 0]).astype(np.int32)), _binary(following), _binary(preceding)],
-            ["doc_id", "at", "following", "preceding"],
-        )
+        first, stop = (stops - sizes)[document], stops[document]
+        order, groups = distinct_contexts(hashes, starts, first, stop)
+        places = pa.ListArray.from_arrays(np.append(groups, len(order)).astype(np.int32), (starts - first)[order].astype(np.int32))
+        one = order[groups]
+        document, starts, first, stop = document[one], starts[one, None], first[one, None], stop[one, None]
+
+        def codes(at: np.ndarray, factors: np.ndarray) -> pa.Array:
+            """Two bytes a word, from another view of its hash at every distance; zero stands outside the document."""
+            inside = (at >= first) & (at < stop)
+            views = (hashes[np.where(inside, at, 0)] * factors) >> np.uint64(48)
+            return _binary(np.where(inside, np.maximum(views, np.uint64(1)), np.uint64(0)).astype(">u2"))
+
+        following, preceding = codes(starts + np.arange(AFTER), CODES[:AFTER]), codes(starts - 1 - np.arange(BEFORE), CODES[AFTER:])
+        yield pa.RecordBatch.from_arrays([pa.array(np.array(ids)[document]), places, following, preceding], ["doc_id", "places", "following", "preceding"])
 
     for batch in batches:
         ids, documents, size = [], [], 0
@@ -89,10 +112,10 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 documents.append(words)
                 size += len(words)
             if size >= WORDS_AT_ONCE:
-                yield part(ids, documents)
+                yield from part(ids, documents)
                 ids, documents, size = [], [], 0
         if ids:
-            yield part(ids, documents)
+            yield from part(ids, documents)
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -107,48 +130,93 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differs.any(axis=1), differs.argmax(axis=1), a.shape[1])
 
 
+def _words(rows: pa.Table, column: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[column].to_pylist()), ">u2").reshape(rows.num_rows, -1)
+
+
+def _other_documents(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest rows of another document before and after each row; -1 or the number of rows without one."""
+    starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    sizes = np.diff(starts, append=len(ids))
+    return np.repeat(starts - 1, sizes), np.repeat(starts + sizes, sizes)
+
+
 def neighbour_matches(rows: pa.Table) -> pa.RecordBatch:
-    """The widest match of every sorted suffix with one of its neighbours from another document."""
-    ids, at = rows["doc_id"].to_numpy(), rows["at"].to_numpy()
-    following, preceding = (np.frombuffer(b"".join(rows[c].to_pylist()), ">u2").reshape(len(ids), -1) for c in ("following", "preceding"))
-    widest = np.full(len(ids), MIN_WORDS - 1)
-    spans = np.zeros((3, len(ids)), np.int64)
+    """What every sorted suffix shares with its neighbours from other documents.
+
+    All matches of a suffix hold its first word, so together they are one
+    passage; it is returned for each place of the suffix in its document.
+    """
+    ids, (places, offsets) = rows["doc_id"].to_numpy(), flat(rows["places"])
+    following, preceding = _words(rows, "following"), _words(rows, "preceding")
+    before, after, partner = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), np.full(len(ids), np.iinfo(np.int64).max)
+
+    def extend(*pair: slice | np.ndarray, both: bool) -> None:
+        a, b = pair
+        right, left = _common(following[a], following[b]), _common(preceding[a], preceding[b])
+        shared = (ids[a] != ids[b]) & (left + right >= MIN_WORDS)
+        for own, other in (pair, pair[::-1]) if both else (pair,):
+            before[own] = np.maximum(before[own], left * shared)
+            after[own] = np.maximum(after[own], right * shared)
+            partner[own] = np.where(shared, np.minimum(partner[own], ids[other]), partner[own])
+
     for apart in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-        right, left = _common(following[:-apart], following[apart:]), _common(preceding[:-apart], preceding[apart:])
-        total = np.where(ids[:-apart] == ids[apart:], 0, left + right)
-        for own, other in ((slice(None, -apart), slice(apart, None)), (slice(apart, None), slice(None, -apart))):
-            better = total > widest[own]
-            widest[own] = np.where(better, total, widest[own])
-            spans[:, own] = np.where(better, (at[own] - left, at[own] + right, ids[other]), spans[:, own])
-    found = widest >= MIN_WORDS
-    first, end, other = spans[:, found]
-    return pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(other)], ["doc_id", "first_word", "end_word", "other_id"])
+        extend(slice(None, -apart), slice(apart, None), both=True)
+    # Within a long row of suffixes of one document, the nearest other documents are further away.
+    own = np.arange(len(ids))
+    for other in _other_documents(ids):
+        far = (np.abs(other - own) > NEIGHBOURS) & (other >= 0) & (other < len(ids))
+        extend(own[far], other[far], both=False)
+    suffix = np.repeat(np.arange(len(ids)), np.diff(offsets))
+    found = (before + after)[suffix] > 0
+    suffix, at = suffix[found], places[found]
+    columns = ids[suffix], (at - before[suffix]).astype(np.int32), (at + after[suffix]).astype(np.int32), partner[suffix]
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["doc_id", "first_word", "end_word", "other_id"])
+
+
+def widespread(rows: pa.Table) -> np.ndarray:
+    """Which sorted suffixes start like a neighbour, without the third and later ones of equal words all around."""
+    following, preceding = _words(rows, "following"), _words(rows, "preceding")
+    alike = np.concatenate([[True], (following[1:, :GRAM_WORDS] == following[:-1, :GRAM_WORDS]).all(axis=1), [True]])
+    equal = np.concatenate([[False], (following[1:] == following[:-1]).all(axis=1) & (preceding[1:] == preceding[:-1]).all(axis=1)])
+    third = equal & np.concatenate([[False], equal[:-1]])
+    return (alike[:-1] | alike[1:]) & ~third
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches within a sorted partition, and its first and last suffixes for those across partitions."""
+    """Matches within a sorted partition, its first and last suffixes, and the widespread ones.
+
+    The suffixes at the borders have a ``border`` number and are compared across partitions.
+    """
     partition, kept = TaskContext.get().partitionId(), None
-    kinds = {"doc_id": pa.int64(), "first_word": pa.int32(), "end_word": pa.int32(), "other_id": pa.int64(), "place": pa.int64(), "at": pa.int32(), "following": pa.binary(), "preceding": pa.binary()}
+    kinds = {
+        "doc_id": pa.int64(), "first_word": pa.int32(), "end_word": pa.int32(), "other_id": pa.int64(),
+        "border": pa.int64(), "places": pa.list_(pa.int32()), "following": pa.binary(), "preceding": pa.binary(),
+    }
 
-    def row(found: pa.RecordBatch) -> pa.RecordBatch:
+    def row(found: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch]:
         given = found.schema.names
-        return pa.RecordBatch.from_arrays([found[c].cast(kind) if c in given else pa.nulls(found.num_rows, kind) for c, kind in kinds.items()], list(kinds))
+        table = pa.table({c: found[c].cast(kind) if c in given else pa.nulls(found.num_rows, kind) for c, kind in kinds.items()})
+        yield from table.combine_chunks().to_batches()
 
-    def border(edge: pa.Table, side: int) -> pa.RecordBatch:
-        places = pa.array([(partition * 2 + side) * NEIGHBOURS + i for i in range(edge.num_rows)], pa.int64())
-        return row(edge.append_column("place", places).combine_chunks().to_batches()[0])
+    def border(edge: pa.Table, side: int) -> Iterator[pa.RecordBatch]:
+        numbers = pa.array(np.arange(edge.num_rows) + ((partition * 2 + side) << 32))
+        return row(edge.append_column("border", numbers))
 
     for batch in batches:
         if batch.num_rows:
-            rows = pa.Table.from_batches([batch])
+            rows, new = pa.Table.from_batches([batch]), 0
             if kept is None:
-                yield border(rows.slice(0, NEIGHBOURS), 0)
+                yield from border(rows.slice(0, max(NEIGHBOURS, _other_documents(rows["doc_id"].to_numpy())[1][0] + 1)), 0)
             else:
-                rows = pa.concat_tables([kept, rows])
-            yield row(neighbour_matches(rows))
-            kept = rows.slice(max(0, rows.num_rows - NEIGHBOURS))
+                rows, new = pa.concat_tables([kept, rows]), kept.num_rows
+            yield from row(neighbour_matches(rows))
+            again = widespread(rows)
+            again[:new] = False
+            yield from row(rows.filter(pa.array(again)))
+            kept = rows.slice(max(0, min(rows.num_rows - NEIGHBOURS, _other_documents(rows["doc_id"].to_numpy())[0][-1])))
     if kept is not None:
-        yield border(kept, 1)
+        yield from border(kept, 1)
 
 
 def _border_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +224,17 @@ def _border_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield neighbour_matches(pa.Table.from_batches(rows))
 
 
+def _compared(suffixes: DataFrame, *order: str | Column) -> tuple[DataFrame, DataFrame]:
+    """Matches of neighbours in the given order, and the suffixes that are widespread in it."""
+    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = saved(ordered.mapInArrow(_matches, f"{MATCH}, border long, places array<int>, following binary, preceding binary"), "matches")
+    # Neighbours on the two sides of a partition border: those of one or two documents for each partition.
+    borders = found.where("border is not null").repartition(1).sortWithinPartitions("border").select("doc_id", "places", "following", "preceding")
+    matches = found.where("first_word is not null").select("doc_id", "first_word", "end_word", "other_id")
+    again = found.where("first_word is null and border is null").select("doc_id", "places", "following", "preceding")
+    return matches.unionByName(borders.mapInArrow(_border_matches, MATCH)), again
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of 50 words or more that also stand in another document.
 
@@ -167,14 +246,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     repeated ``doc_id`` counts as one document.
     """
     suffixes = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_suffixes, SUFFIX)
-    order = ["following", "preceding", "at", "doc_id"]
-    sorted_suffixes = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = saved(sorted_suffixes.mapInArrow(_matches, f"{MATCH}, place long, at int, following binary, preceding binary"), "matches")
-
-    # Neighbours on the two sides of a partition border: a few rows for each partition.
-    borders = found.where("place is not null").repartition(1).sortWithinPartitions("place").select("doc_id", "at", "following", "preceding")
-    across = borders.mapInArrow(_border_matches, MATCH)
-    matches = found.where("place is null").select("doc_id", "first_word", "end_word", "other_id").unionByName(across)
+    by_following, again = _compared(suffixes, "following", "preceding", "doc_id")
+    by_preceding, _ = _compared(again, F.substring("following", 1, 2 * GRAM_WORDS), "preceding", "following", "doc_id")
+    matches = by_following.unionByName(by_preceding)
 
     # Join overlapping matches of a document.
     by_start = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
