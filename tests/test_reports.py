@@ -6,6 +6,7 @@ Eight occupations A to H earn 10 to 80 in 2012, and 80 to 10 in 2013, all in one
 import pytest
 from pyspark.errors import AnalysisException
 
+from payscope.operators.validation import code_flags
 from payscope.plans import bands, jobs, trends, wages
 from tests.extract_rows import FILE_2012, FILE_2013, T0, T1, extract_frame, extract_row
 
@@ -91,3 +92,32 @@ def test_written_trends_and_forecasts(spark, tables, tmp_path):
     for row in forecast.collect():
         own = lines[row["occupation"]]
         assert row["wage"] == pytest.approx(own["mean_y"] + own["slope"] * (row["year"] - own["mean_x"]))
+
+
+def test_ranking_of_csv_lines_is_written(spark, tmp_path):
+    def line(industry, occupation, mean, median):
+        return ",".join(["111000", industry, "11-1011", occupation, *[""] * 6, mean, *[""] * 8, median, *[""] * 4])
+
+    lines = ["NAICS,NAICS_TITLE", line("Mining", '"Cooks, all"', "300", "1"), line("Retail", '"Cooks, all"', "100", "1"), line("Mining", "Actors", "50.5", "1"), line("Mining", "Clerks", "*", "1"), ""]
+    schema = "source_file string, line_no long, line string, landed_at timestamp_ntz"
+    spark.createDataFrame([(FILE_2013, i + 1, text, T0) for i, text in enumerate(lines)], schema).write.parquet(f"{tmp_path}/extract_lines.parquet")
+    assert jobs.csv_wage_ranking_job(spark, str(tmp_path), f"{tmp_path}/out").count() == 2
+    assert _lines(spark, f"{tmp_path}/out/text/year=2013") == ["Actors\t50.5", "Cooks, all\t200.0"]
+
+
+def test_code_flags(spark):
+    occupations = spark.createDataFrame(
+        [("11-1011", "Chief  Cooks", 2007, None), ("22-2022", "Actors", 2013, None), ("33-3033", "Clerks", 2007, 2011)],
+        "occ_code string, occ_title string, first_year int, last_year int",
+    )
+    industries = spark.createDataFrame([("111000",)], "naics string")
+    row = lambda line, code, title, naics="111000": extract_row(FILE_2012, line, "Mining", title, "1", "1", occ_code=code, naics=naics)
+    extract = extract_frame(spark, [
+        row(1, "OCC_CODE", "OCC_TITLE", "NAICS"), row(2, "11-1011", " chief cooks "), row(3, "11-1011", "Cooks"), row(4, "22-2022", "Actors"),
+        row(5, "33-3033", "Clerks"), row(6, None, "Clerks"), row(7, "11-1011", "Chief Cooks", "999999"), row(8, "11-1011", None, None),
+    ])
+    # unknown occupation, out of its years, title differs, unknown industry
+    assert {r["line_no"]: tuple(r)[3:] for r in code_flags(extract, occupations, industries).collect()} == {
+        3: (False, False, True, False), 4: (False, True, False, False), 5: (False, True, False, False),
+        6: (True, False, False, False), 7: (False, False, False, True), 8: (False, False, True, True),
+    }
