@@ -6,6 +6,8 @@ letters and digits that follows a sensitive word is measured: a zstandard
 compressor primed with common identifiers and with the text around the string
 says how many bytes the string adds.  Identifiers, repeated values and words of
 the neighbourhood add little; random key material adds nearly its full length.
+A key may go on after a line break, a dot or other punctuation, as in PEM blocks
+and web tokens; what follows is then measured as well, however far the word is.
 """
 
 from __future__ import annotations
@@ -33,6 +35,13 @@ ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 SENSITIVE = re.compile(r"passw|pwd|secret|token|api.?key|private.?key|access.?key|auth|credential|bearer|signature", re.ASCII | re.IGNORECASE)
 SENSITIVE_PARTS = ("passw", "pwd", "secret", "token", "key", "auth", "credential", "bearer", "signature")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# What may continue a string after punctuation: another candidate, letters of changing case, or the last line of a PEM block.
+CONTINUED = re.compile(
+    r"""(?!\x20*[A-Za-z0-9+/_=-])[^A-Za-z0-9]{1,48}?(?<![A-Za-z0-9+/_=-])
+    (?: (?P<part>(?:(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])|(?=(?:[A-Za-z+/_=-]*?[a-z][A-Z]){3}))[A-Za-z0-9+/_=-]{16,})
+    | (?P<last>[A-Za-z0-9+/]+={0,2})(?=(?:\s|\\[nr])*-----END) )""",
+    re.VERBOSE,
+)
 CONTEXT_CHARS = 48
 SURROUNDING_CHARS = 512
 MIN_NOVELTY = 0.8
@@ -68,17 +77,24 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
 
 
 def _novel(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str]]:
-    covered = 0
-    for m in CANDIDATE.finditer(text):
-        start, end = m.span()
+    covered, m, continues = 0, CANDIDATE.search(text), False
+    while m:
+        start, end = m.span(m.lastgroup or 0)
         while covered < len(known) and known[covered][1] <= start:
             covered += 1
-        if covered < len(known) and known[covered][0] < end or not SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start):
-            continue
-        around = text[max(0, start - SURROUNDING_CHARS) : start] + "\n" + text[end : end + SURROUNDING_CHARS]
-        candidate = m[0].encode()
-        if added_bytes(candidate, around.encode()) >= MIN_NOVELTY * len(candidate):
+        is_known = covered < len(known) and known[covered][0] < end
+        # A known span may hold its sensitive word itself.
+        sensitive = continues or SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), end if is_known else start)
+        if sensitive and not is_known and (m.lastgroup == "last" or _is_novel(text, start, end)):
             yield start, end, "novel"
+        following = CONTINUED.match(text, end) if sensitive else None
+        m, continues = following or CANDIDATE.search(text, end), following is not None
+
+
+def _is_novel(text: str, start: int, end: int) -> bool:
+    around = text[max(0, start - SURROUNDING_CHARS) : start] + "\n" + text[end : end + SURROUNDING_CHARS]
+    candidate = text[start:end].encode()
+    return added_bytes(candidate, around.encode()) >= MIN_NOVELTY * len(candidate)
 
 
 def secrets(docs: DataFrame) -> DataFrame:
