@@ -5,15 +5,19 @@ access key ids, and long runs of hex digits.  Besides them, a long string of
 letters and digits that follows a sensitive word is measured: a zstandard
 compressor primed with common identifiers and with the text around the string
 says how many bytes the string adds.  Identifiers, repeated values and words of
-the neighbourhood add little; random key material adds nearly its full length.
+the neighbourhood add little; random key material adds as much as random
+characters do, which is less than its length when it is long or its alphabet small.
 A key may go on after a line break, a dot or other punctuation, as in PEM blocks
 and web tokens; what follows is then measured as well, however far the word is.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import zstandard
@@ -34,11 +38,11 @@ ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 # Words that make a following random string suspicious.
 SENSITIVE = re.compile(r"passw|pwd|secret|token|api.?key|private.?key|access.?key|auth|credential|bearer|signature", re.ASCII | re.IGNORECASE)
 SENSITIVE_PARTS = ("passw", "pwd", "secret", "token", "key", "auth", "credential", "bearer", "signature")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}")
 # What may continue a string after punctuation: another candidate, letters of changing case, or the last line of a PEM block.
 CONTINUED = re.compile(
-    r"""(?!\x20*[A-Za-z0-9+/_=-])[^A-Za-z0-9]{1,48}?(?<![A-Za-z0-9+/_=-])
-    (?: (?P<part>(?:(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])|(?=(?:[A-Za-z+/_=-]*?[a-z][A-Z]){3}))[A-Za-z0-9+/_=-]{16,})
+    r"""(?!\x20*[A-Za-z0-9+/_-])[^A-Za-z0-9]{1,48}?(?<![A-Za-z0-9+/_-])
+    (?: (?P<part>(?:(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])|(?=(?:[A-Za-z+/_-]*?[a-z][A-Z]){3}))[A-Za-z0-9+/_-]{16,}={0,2})
     | (?P<last>[A-Za-z0-9+/]+={0,2})(?=(?:\s|\\[nr])*-----END) )""",
     re.VERBOSE,
 )
@@ -46,6 +50,9 @@ CONTEXT_CHARS = 48
 SURROUNDING_CHARS = 512
 MIN_NOVELTY = 0.8
 
+# What keys are written in, the smallest first.
+ALPHABETS = (digits + "ABCDEF", digits + "abcdef", ascii_uppercase + "234567", ascii_lowercase + "234567", digits + ascii_uppercase, digits + ascii_lowercase, digits + ascii_letters, digits + ascii_letters + "+/", digits + ascii_letters + "-_")
+
 # Identifiers common in source code and configuration; they prime the compressor.
 IDENTIFIERS = b"""0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ
 example test sample default placeholder changeme your_api_key_here xxxxxxxxxxxxxxxx 00000000000000000000
@@ -62,6 +69,14 @@ def added_bytes(candidate: bytes, surrounding: bytes) -> int:
     return len(packer.compress(candidate)) - len(packer.compress(b""))
 
 
+@lru_cache(1 << 14)
+def random_bytes_added(alphabet: str, length: int) -> float:
+    """Bytes that ``length`` random characters add, at most one for each character."""
+    pick = random.Random(length)
+    drawn = ("".join(pick.choices(alphabet, k=length)).encode() for _ in range(4))
+    return min(length, sum(added_bytes(text, b"") for text in drawn) / 4)
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """``start, end, kind`` of every secret, in code points, by start and then kind as listed."""
     lower = text.lower()
@@ -93,8 +108,10 @@ def _novel(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int,
 
 def _is_novel(text: str, start: int, end: int) -> bool:
     around = text[max(0, start - SURROUNDING_CHARS) : start] + "\n" + text[end : end + SURROUNDING_CHARS]
-    candidate = text[start:end].encode()
-    return added_bytes(candidate, around.encode()) >= MIN_NOVELTY * len(candidate)
+    candidate = text[start:end]
+    used = set(candidate.rstrip("="))
+    alphabet = next((letters for letters in ALPHABETS if used.issubset(letters)), digits + ascii_letters + "+/-_=")
+    return added_bytes(candidate.encode(), around.encode()) >= MIN_NOVELTY * random_bytes_added(alphabet, len(candidate))
 
 
 def secrets(docs: DataFrame) -> DataFrame:
