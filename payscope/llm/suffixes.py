@@ -8,7 +8,10 @@ whole corpus by the words that follow, and each is compared with its neighbours:
 the match is extended right and left from the common position and reported when
 it reaches 50 words.  Suffixes whose first 8 words also start another suffix are
 then sorted by the words before them and compared again, which brings together
-passages that end in a widespread line.  A kept suffix carries just enough words
+passages that end in a widespread line.  Passages that both begin and end in
+widespread lines can be apart in both orders.  The two orders tell how many words
+any other suffix shares on either side; where these are enough for 50 words that
+no neighbour shares, the windows of 50 words are looked up by their hashes.  A kept suffix carries just enough words
 on either side for the matches of one passage to join without gaps.
 """
 
@@ -32,9 +35,11 @@ AFTER, BEFORE = MIN_WORDS, WINDOW_GRAMS - 1
 NEIGHBOURS = 3
 WORDS_AT_ONCE = 1 << 20
 CODES = np.random.default_rng(50).integers(0, 1 << 63, AFTER + BEFORE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+WINDOW_FACTORS = np.random.default_rng(51).integers(0, 1 << 63, AFTER + BEFORE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 SUFFIX = "doc_id long, places array<int>, following binary, preceding binary"
 MATCH = "doc_id long, first_word int, end_word int, other_id long"
+REACH = ("before", "after", "longest")  # words shared with neighbours on either side, and the most that follow in any other document
 
 
 def _smallest(values: np.ndarray, width: int, pick: np.ufunc = np.minimum) -> np.ndarray:
@@ -131,7 +136,7 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _words(rows: pa.Table, column: str) -> np.ndarray:
-    return np.frombuffer(b"".join(rows[column].to_pylist()), ">u2").reshape(rows.num_rows, -1)
+    return np.frombuffer(b"".join(rows[column].to_pylist()), ">u2").reshape(rows.num_rows, AFTER if column == "following" else BEFORE)
 
 
 def _other_documents(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,13 +146,9 @@ def _other_documents(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(starts - 1, sizes), np.repeat(starts + sizes, sizes)
 
 
-def neighbour_matches(rows: pa.Table) -> pa.RecordBatch:
-    """What every sorted suffix shares with its neighbours from other documents.
-
-    All matches of a suffix hold its first word, so together they are one
-    passage; it is returned for each place of the suffix in its document.
-    """
-    ids, (places, offsets) = rows["doc_id"].to_numpy(), flat(rows["places"])
+def shared_words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words before and after each sorted suffix's start that neighbours from other documents share, and the smallest of these."""
+    ids = rows["doc_id"].to_numpy()
     following, preceding = _words(rows, "following"), _words(rows, "preceding")
     before, after, partner = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), np.full(len(ids), np.iinfo(np.int64).max)
 
@@ -167,6 +168,16 @@ def neighbour_matches(rows: pa.Table) -> pa.RecordBatch:
     for other in _other_documents(ids):
         far = (np.abs(other - own) > NEIGHBOURS) & (other >= 0) & (other < len(ids))
         extend(own[far], other[far], both=False)
+    return before, after, partner
+
+
+def neighbour_matches(rows: pa.Table, before: np.ndarray, after: np.ndarray, partner: np.ndarray) -> pa.RecordBatch:
+    """The passages that sorted suffixes share with their neighbours, as ``shared_words`` gives them.
+
+    All matches of a suffix hold its first word, so together they are one
+    passage; it is returned for each place of the suffix in its document.
+    """
+    ids, (places, offsets) = rows["doc_id"].to_numpy(), flat(rows["places"])
     suffix = np.repeat(np.arange(len(ids)), np.diff(offsets))
     found = (before + after)[suffix] > 0
     suffix, at = suffix[found], places[found]
@@ -183,15 +194,63 @@ def widespread(rows: pa.Table) -> np.ndarray:
     return (alike[:-1] | alike[1:]) & ~third
 
 
+def longest_shared(rows: pa.Table, column: str, own: np.ndarray) -> np.ndarray:
+    """The most words of ``column``, by which the rows are sorted, that any other document shares with the rows ``own``.
+
+    The nearest other documents share the most.  Where one of them is not among
+    the rows, all words count as shared.
+    """
+    codes, longest = _words(rows, column), np.zeros(len(own), np.int64)
+    for others in _other_documents(rows["doc_id"].to_numpy()):
+        other = others[own]
+        there = (other >= 0) & (other < len(codes))
+        longest[there] = np.maximum(longest[there], _common(codes[own[there]], codes[other[there]]))
+        longest[~there] = codes.shape[1]
+    return longest
+
+
+def open_windows(rows: pa.Table, before: np.ndarray, after: np.ndarray, new: int) -> pa.Table:
+    """Windows of 50 words around the suffixes from ``new`` on that another document may share though no neighbour does.
+
+    The rows are sorted by the words before them.  Equal windows have equal
+    ``window`` hashes, as their suffixes start at the same word of them.
+    """
+    own = np.arange(new, rows.num_rows)
+    back = np.arange(BEFORE + 1)
+    reach = {c: rows[c].to_numpy()[own, None] for c in REACH}
+    left, right = np.maximum(before[own, None], reach["before"]), np.maximum(after[own, None], reach["after"])
+    possible = (back <= longest_shared(rows, "preceding", own)[:, None]) & (MIN_WORDS - back <= reach["longest"])
+    suffix, back = np.nonzero(possible & ((back > left) | (MIN_WORDS - back > right)))
+    used, suffix = np.unique(suffix, return_inverse=True)
+    around = rows.take(pa.array(own[used]))
+    codes = np.hstack([_words(around, "preceding")[:, ::-1], _words(around, "following")]).astype(np.uint64)
+    sums = np.hstack([np.zeros((len(codes), 1), np.uint64), np.cumsum(codes * WINDOW_FACTORS, axis=1)])
+    outside = np.hstack([np.zeros((len(codes), 1), np.int64), np.cumsum(codes == 0, axis=1)])
+    start, stop = BEFORE - back, BEFORE - back + MIN_WORDS
+    whole = outside[suffix, start] == outside[suffix, stop]
+    suffix, back, start, stop = (column[whole] for column in (suffix, back, start, stop))
+    hashes = (sums[suffix, stop] - sums[suffix, start]).view(np.int64)
+
+    places, offsets = flat(around["places"])
+    counts = np.diff(offsets)[suffix]
+    window = np.repeat(np.arange(len(suffix)), counts)
+    at = places[np.arange(len(window)) - np.repeat(np.cumsum(counts) - counts, counts) + offsets[suffix[window]]]
+    first = (at - back[window]).astype(np.int32)
+    return pa.table({"doc_id": around["doc_id"].to_numpy()[suffix[window]], "first_word": first, "end_word": first + np.int32(MIN_WORDS), "window": hashes[window]})
+
+
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches within a sorted partition, its first and last suffixes, and the widespread ones.
+    """Matches within a sorted partition, its first and last suffixes, and what is to be compared again.
 
-    The suffixes at the borders have a ``border`` number and are compared across partitions.
+    The suffixes at the borders have a ``border`` number and are compared across
+    partitions.  Of suffixes sorted by the words that follow, the widespread ones
+    are returned with their ``REACH``; of those sorted again, the open windows.
     """
     partition, kept = TaskContext.get().partitionId(), None
     kinds = {
         "doc_id": pa.int64(), "first_word": pa.int32(), "end_word": pa.int32(), "other_id": pa.int64(),
         "border": pa.int64(), "places": pa.list_(pa.int32()), "following": pa.binary(), "preceding": pa.binary(),
+        **dict.fromkeys(REACH, pa.int32()), "window": pa.int64(),
     }
 
     def row(found: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch]:
@@ -210,10 +269,14 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from border(rows.slice(0, max(NEIGHBOURS, _other_documents(rows["doc_id"].to_numpy())[1][0] + 1)), 0)
             else:
                 rows, new = pa.concat_tables([kept, rows]), kept.num_rows
-            yield from row(neighbour_matches(rows))
-            again = widespread(rows)
-            again[:new] = False
-            yield from row(rows.filter(pa.array(again)))
+            shared = shared_words(rows)
+            yield from row(neighbour_matches(rows, *shared))
+            if REACH[0] in rows.column_names:
+                yield from row(open_windows(rows, *shared[:2], new))
+            else:
+                again = np.flatnonzero(widespread(rows)[new:]) + new
+                reach = zip(REACH, (shared[0][again], shared[1][again], longest_shared(rows, "following", again)), strict=True)
+                yield from row(pa.table({**{c: rows[c].take(pa.array(again)) for c in rows.column_names}, **dict(reach)}))
             kept = rows.slice(max(0, min(rows.num_rows - NEIGHBOURS, _other_documents(rows["doc_id"].to_numpy())[0][-1])))
     if kept is not None:
         yield from border(kept, 1)
@@ -221,20 +284,31 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _border_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if rows := [batch for batch in batches if batch.num_rows]:
-        yield neighbour_matches(pa.Table.from_batches(rows))
+        table = pa.Table.from_batches(rows)
+        yield neighbour_matches(table, *shared_words(table))
 
 
 def _compared(suffixes: DataFrame, *order: str | Column) -> tuple[DataFrame, DataFrame]:
-    """Matches of neighbours in the given order, and the suffixes that are widespread in it."""
+    """Matches of neighbours in the given order, and what is to be compared again."""
     ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = saved(ordered.mapInArrow(_matches, f"{MATCH}, border long, places array<int>, following binary, preceding binary"), "matches")
+    columns = f"{MATCH}, border long, places array<int>, following binary, preceding binary, {', '.join(f'{c} int' for c in REACH)}, window long"
+    found = saved(ordered.mapInArrow(_matches, columns), "matches")
     # Neighbours on the two sides of a partition border: those of one or two documents for each partition.
     borders = found.where("border is not null").repartition(1).sortWithinPartitions("border").select("doc_id", "places", "following", "preceding")
-    matches = found.where("first_word is not null").select("doc_id", "first_word", "end_word", "other_id")
-    again = found.where("first_word is null and border is null").select("doc_id", "places", "following", "preceding")
+    matches = found.where("first_word is not null and window is null").select("doc_id", "first_word", "end_word", "other_id")
+    again = found.where("border is null and (first_word is null or window is not null)")
     return matches.unionByName(borders.mapInArrow(_border_matches, MATCH)), again
 
 
+def _window_matches(windows: DataFrame) -> DataFrame:
+    """The windows that stand in two or more documents, each with the smallest other one."""
+    least = windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").drop("most")
+    shared = saved(windows.join(least, "window"), "windows")
+    second = shared.where("doc_id > least").groupBy("window").agg(F.min("doc_id").alias("other_id"))
+    later = shared.where("doc_id > least").withColumn("other_id", F.col("least"))
+    return shared.where("doc_id = least").join(second, "window").select(later.drop("window", "least").columns).unionByName(later.drop("window", "least"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of 50 words or more that also stand in another document.
 
@@ -247,8 +321,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     suffixes = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_suffixes, SUFFIX)
     by_following, again = _compared(suffixes, "following", "preceding", "doc_id")
-    by_preceding, _ = _compared(again, F.substring("following", 1, 2 * GRAM_WORDS), "preceding", "following", "doc_id")
-    matches = by_following.unionByName(by_preceding)
+    again = again.select("doc_id", "places", "following", "preceding", *REACH)
+    by_preceding, windows = _compared(again, F.substring("following", 1, 2 * GRAM_WORDS), "preceding", "following", "doc_id")
+    by_window = _window_matches(windows.select("doc_id", "first_word", "end_word", "window"))
+    matches = by_following.unionByName(by_preceding).unionByName(by_window)
 
     # Join overlapping matches of a document.
     by_start = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
