@@ -13,6 +13,9 @@ report function taking ``(spark, folder of tables)``:
 ``suffixes``        passages that repeat across documents
 ``leaks``           benchmark items inside training documents
 ``blocks``          main text of web pages
+``periodic``        stretches of text that repeat themselves
+``mixing``          mixing sources of documents to target weights
+``alignment``       tokens of two tokenizers side by side
 
 Documents are tables with ``doc_id`` and ``text``; other columns are ignored,
 whatever their names.

@@ -26,6 +26,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def most_frequent(counts: DataFrame, most: int) -> tuple[DataFrame, Column]:
+    """The rows with the largest ``n``, at most ``most``, and the condition that picks them.
+
+    ``n`` is cut at the lowest power of 2 ** (1/4) that leaves few enough.
+    """
+    level = F.floor(F.log2("n") * 4)
+    lowest, kept = None, 0
+    for at, rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        kept += rows
+        if kept > most:
+            break
+        lowest = at
+    picked = level >= lowest if lowest is not None else F.lit(False)
+    return counts.where(picked), picked
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """UTF-8 bytes of every text; a null text is empty."""
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -36,9 +52,9 @@ def as_texts(texts: pa.Array) -> list[str]:
     return [text or "" for text in texts.to_pylist()]
 
 
-def flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def flat(lists: pa.ChunkedArray | pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """All values of a list column, and where each row's values start."""
-    lists = lists.combine_chunks()
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
     offsets = lists.offsets.to_numpy()
     return lists.flatten().to_numpy(), offsets - offsets[0]
