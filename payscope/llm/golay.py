@@ -53,14 +53,14 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, bits`` for every document."""
+    """``doc_id, bits`` and ``content``, a hash of the text, for every document."""
 
     @F.arrow_udf("long")
     def bits(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             yield pa.array([fingerprint(text, shingle_words) for text in as_bytes(batch)], pa.int64())
 
-    return docs.select("doc_id", bits("text").alias("bits"))
+    return docs.select("doc_id", bits("text").alias("bits"), F.xxhash64("text").alias("content"))
 
 
 def _remainder(words: np.ndarray) -> np.ndarray:
@@ -108,43 +108,53 @@ def fingerprint_keys(bits: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Fingerprint and component of every document.
+def fingerprint_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """All documents' fingerprints, and the component of each fingerprint.
 
-    Documents link when their fingerprints differ in at most two bits.
-    Returns ``doc_id, fingerprint, component_id``: 16 hex digits, and the
-    smallest ``doc_id`` reachable through links.  Null and empty texts have
-    fingerprint zero and link like any other; a row without ``doc_id`` has no
-    component; repeated rows are returned as often as they occur.  Equal
-    fingerprints count once in all that follows, so groups of copies add
-    nothing to the search.
+    The components are ``bits, component_id, content``: the smallest ``doc_id``
+    of the component, null if it has none, and the text that stands under it.
+    Equal fingerprints count once in the search, so groups of copies add nothing
+    to it.
     """
     prints = saved(with_fingerprints(docs, shingle_words), "fingerprints")
-    classes = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")).dropna(), "classes")
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "content"))).alias("first")
+    classes = saved(prints.groupBy("bits").agg(first), "classes")
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns = error_patterns()
         for batch in batches:
             rows, keys = fingerprint_keys(batch["bits"].to_numpy(zero_copy_only=False), patterns)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), *(batch[c].take(pa.array(rows)) for c in ("bits", "first_id"))], ["key", "bits", "first_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch["bits"].take(pa.array(rows))], ["key", "bits"])
 
-    keyed = saved(classes.mapInArrow(with_keys, "key long, bits long, first_id long"), "keys")
+    keyed = saved(classes.select("bits").mapInArrow(with_keys, "key long, bits long"), "keys")
     links = (
         keyed.alias("a")
         .join(
             keyed.alias("b"),
             (F.col("a.key") == F.col("b.key"))
-            & (F.col("a.first_id") < F.col("b.first_id"))
+            & (F.col("a.bits") < F.col("b.bits"))
             & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MAX_BITS),
         )
-        .select(F.col("a.first_id").alias("a"), F.col("b.first_id").alias("b"))
-    )
-    components = connected_components(links).withColumnRenamed("node", "first_id")
-    named = saved(
-        classes.join(components, "first_id", "left").select("bits", F.coalesce("component", "first_id").alias("component_id")),
-        "components",
+        .select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
     )
-    return prints.join(named, "bits", "left").select(
+    roots = connected_components(links).withColumnRenamed("node", "bits")
+    rooted = saved(classes.join(roots, "bits", "left").select("bits", "first", F.coalesce("component", "bits").alias("root")), "roots")
+    named = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    named = rooted.select("bits", "root").join(named, "root").select("bits", F.col("first.doc_id").alias("component_id"), "first.content")
+    return prints, saved(named, "components")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Fingerprint and component of every document.
+
+    Documents link when their fingerprints differ in at most two bits.
+    Returns ``doc_id, fingerprint, component_id``: 16 hex digits, and the
+    smallest ``doc_id`` reachable through links.  Null and empty texts have
+    fingerprint zero and link like any other; a row without ``doc_id`` has no
+    component; repeated rows are returned as often as they occur.
+    """
+    prints, components = fingerprint_groups(docs, shingle_words)
+    return prints.join(components.select("bits", "component_id"), "bits", "left").select(
         "doc_id",
         F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
@@ -154,11 +164,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """One document of every near-duplicate component, the one with the smallest ``doc_id``.
 
-    All columns stay.  Of rows that repeat that ``doc_id`` one stays; rows
+    All columns stay.  Different texts may share a ``doc_id``: a row goes only
+    when its own component keeps another.  Of equal rows one stays; rows
     without a ``doc_id`` stay as they are.
     """
-    dropped = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    prints, components = fingerprint_groups(docs)
+    kept = (F.col("doc_id") == F.col("component_id")) & (F.col("print.content") == F.col("component.content"))
+    dropped = prints.alias("print").join(components.alias("component"), "bits").where("doc_id is not null").where(~kept).select("doc_id", "print.content").distinct()
+    # The column's name holds a space so that no other column has it.
+    named = docs.where("doc_id is not null").withColumn("content hash", F.xxhash64("text"))
+    named = named.join(dropped.withColumnRenamed("content", "content hash"), ["doc_id", "content hash"], "left_anti").dropDuplicates(["doc_id", "content hash"])
     return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -49,6 +48,8 @@ CONTINUED = re.compile(
 CONTEXT_CHARS = 48
 SURROUNDING_CHARS = 512
 MIN_NOVELTY = 0.8
+KEPT_SIZES = 1 << 14
+MEASURED: dict[tuple[str, int], float] = {}  # what random strings added, by alphabet and length
 
 # What keys are written in, the smallest first.
 ALPHABETS = (digits + "ABCDEF", digits + "abcdef", ascii_uppercase + "234567", ascii_lowercase + "234567", digits + ascii_uppercase, digits + ascii_lowercase, digits + ascii_letters, digits + ascii_letters + "+/", digits + ascii_letters + "-_")
@@ -69,12 +70,15 @@ def added_bytes(candidate: bytes, surrounding: bytes) -> int:
     return len(packer.compress(candidate)) - len(packer.compress(b""))
 
 
-@lru_cache(1 << 14)
 def random_bytes_added(alphabet: str, length: int) -> float:
     """Bytes that ``length`` random characters add, at most one for each character."""
-    pick = random.Random(length)
-    drawn = ("".join(pick.choices(alphabet, k=length)).encode() for _ in range(4))
-    return min(length, sum(added_bytes(text, b"") for text in drawn) / 4)
+    if (alphabet, length) not in MEASURED:
+        pick = random.Random(length)
+        drawn = ("".join(pick.choices(alphabet, k=length)).encode() for _ in range(4))
+        if len(MEASURED) >= KEPT_SIZES:
+            MEASURED.clear()
+        MEASURED[alphabet, length] = min(length, sum(added_bytes(text, b"") for text in drawn) / 4)
+    return MEASURED[alphabet, length]
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -158,7 +162,8 @@ def secret_report(spark: SparkSession, tables: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",
-        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS[:3]),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        count("novel").alias("n_novel"),
     )
