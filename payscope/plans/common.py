@@ -31,7 +31,7 @@ def profiles(spark: SparkSession, tables_dir: str, by_year: bool = True) -> Data
     return wage_profiles(kept(spark, tables_dir, TITLES), by_year)
 
 
-def _year_sql(path: str) -> str:
+def year_sql(path: str) -> str:
     name = f"regexp_extract({path}, '[^/]*$')"
     return (
         f"CAST(coalesce(nullif(regexp_extract({name}, '{NAME_YEAR_PATTERN}', 1), ''), "
@@ -39,7 +39,7 @@ def _year_sql(path: str) -> str:
     )
 
 
-def _number_sql(token: str) -> str:
+def number_sql(token: str) -> str:
     return (
         f"CASE WHEN regexp_matches(trim({token}), '{PLAIN_NUMBER_PATTERN}') "
         f"AND isfinite(TRY_CAST(trim({token}) AS DOUBLE)) "
@@ -57,11 +57,11 @@ first_landing AS (
 records AS (
   SELECT source_file, line_no, landed_at, naics, naics_title, occ_code, occ_title,
          a_mean, a_median, a_pct75, a_pct90, annual, hourly,
-         {_year_sql('source_file')} AS year,
+         {year_sql('source_file')} AS year,
          coalesce(occ_title, '') AS occupation,
          coalesce(naics_title, '') AS industry,
-         {_number_sql('a_mean')} AS mean_wage,
-         {_number_sql('a_median')} AS median_wage
+         {number_sql('a_mean')} AS mean_wage,
+         {number_sql('a_median')} AS median_wage
   FROM first_landing
 ),
 kept AS (

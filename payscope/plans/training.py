@@ -62,7 +62,7 @@ def dropped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _number_sql(token: str) -> str:
+def number_sql(token: str) -> str:
     return (
         f"CASE WHEN regexp_matches({token}, '{PLAIN_NUMBER_PATTERN}') "
         f"AND isfinite(TRY_CAST({token} AS DOUBLE)) THEN TRY_CAST({token} AS DOUBLE) END"
@@ -79,8 +79,8 @@ split AS (
          CASE WHEN strpos(t, ',') > 0 THEN string_split(t[strpos(t, ',') + 1:], ' ') END AS toks
   FROM lines),
 parsed AS (
-  SELECT source_file, line_no, {_number_sql('head')} AS label,
-         list_transform(toks, lambda x: {_number_sql('x')}) AS features
+  SELECT source_file, line_no, {number_sql('head')} AS label,
+         list_transform(toks, lambda x: {number_sql('x')}) AS features
   FROM split)
 SELECT source_file, line_no, label, features FROM parsed
 WHERE label IS NOT NULL AND features IS NOT NULL
@@ -95,10 +95,10 @@ tok AS (
   SELECT source_file, line_no, string_split(t, ' ') AS toks FROM lines
   WHERE t <> '' AND NOT starts_with(t, '#')),
 parsed AS (
-  SELECT source_file, line_no, {_number_sql('toks[1]')} AS label,
+  SELECT source_file, line_no, {number_sql('toks[1]')} AS label,
          list_transform(toks[2:], lambda x: {{
            'i': CASE WHEN regexp_matches(x, '^[0-9]+:[^:]*$') THEN TRY_CAST(split_part(x, ':', 1) AS BIGINT) END,
-           'v': {_number_sql("split_part(x, ':', 2)")}}}) AS pairs
+           'v': {number_sql("split_part(x, ':', 2)")}}}) AS pairs
   FROM tok),
 valid AS (
   SELECT * FROM parsed
