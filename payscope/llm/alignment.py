@@ -31,7 +31,7 @@ BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SPACE = "▁"
 # How byte-level tokenizers cut text before merging.
 CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHARS_AT_ONCE = 1 << 22
+CHARS_AT_ONCE = 1 << 20
 FREQUENT_PAIRS = 1 << 20
 
 

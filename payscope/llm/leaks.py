@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm.common import as_bytes
+from payscope.llm.common import as_bytes, saved
 
 K1, B = 1.2, 0.75
 MIN_SCORE = 0.6
@@ -63,6 +63,15 @@ def overlap(part: list[bytes], document: list[bytes]) -> float:
     return len(wanted.intersection(zip(*(document[i:] for i in range(size)), strict=False))) / len(wanted)
 
 
+@dataclass
+class Benchmark:
+    """What word weights depend on: all items' number and mean length, and how many hold each word."""
+
+    n_items: int
+    mean_words: float
+    holding: dict[bytes, int]
+
+
 @dataclass
 class ItemIndex:
     """Inverted index of benchmark items.
@@ -82,19 +91,19 @@ class ItemIndex:
     longest: int
 
     @classmethod
-    def build(cls, rows: list[tuple[int, str]]) -> ItemIndex:
+    def build(cls, rows: list[tuple[int, str]], benchmark: Benchmark) -> ItemIndex:
         parts = [question_and_answer(text) for _, text in rows]
         texts = [question + answer for question, answer in parts]
-        mean = sum(map(len, texts)) / len(texts)
         held: dict[bytes, list[tuple[int, float]]] = {}
         for item, words in enumerate(texts):
             for word, n in Counter(words).items():
-                held.setdefault(word, []).append((item, n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))))
+                held.setdefault(word, []).append((item, n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / benchmark.mean_words))))
         full = np.zeros(len(rows))
         postings = {}
         for word, found in held.items():
             items, weights = np.array([i for i, _ in found]), np.array([w for _, w in found])
-            postings[word] = items, weights * np.log(1 + (len(rows) - len(found) + 0.5) / (len(found) + 0.5))
+            holding = benchmark.holding[word]
+            postings[word] = items, weights * np.log(1 + (benchmark.n_items - holding + 0.5) / (holding + 0.5))
             full[items] += postings[word][1]
         postings = {word: (items, weights / full[items]) for word, (items, weights) in postings.items()}
         common, peaks = np.zeros(len(rows)), {}
@@ -141,16 +150,31 @@ def _summed(postings: list[tuple[np.ndarray, np.ndarray]], groups: int) -> np.nd
     return np.bincount(np.concatenate([where for where, _ in postings]), np.concatenate([weights for _, weights in postings]), groups)
 
 
-def item_indexes(benchmark: DataFrame) -> list[ItemIndex]:
-    """Indexes over all items that hold words, each of at most ``ITEMS_PER_INDEX`` items."""
+def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes over all items that hold words, one after the other, each of about ``ITEMS_PER_INDEX`` items.
+
+    Word weights are counted once over all items, so scores do not depend on
+    how many indexes there are.
+    """
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [sorted(set(own)) for own in map(words_of, as_bytes(batch["text"]))]
+            sizes = [len(words_of(text)) for text in as_bytes(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["item_id"], batch["text"], batch["part"], pa.array(sizes, pa.int64()), pa.array(words, pa.list_(pa.binary()))], ["item_id", "text", "part", "size", "words"])
+
     items = benchmark.select("item_id", "text").dropna().distinct()
-    parts = -(-items.count() // (ITEMS_PER_INDEX // 2)) or 1
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    return [
-        ItemIndex.build(rows)
-        for i in range(parts)
-        if (rows := [tuple(row) for row in items.where(part == i).orderBy("item_id", "text").collect() if words_of(row[1].encode())])
-    ]
+    parts = -(-items.count() // ITEMS_PER_INDEX) or 1
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    items = saved(items.mapInArrow(held, "item_id long, text string, part long, size long, words array<binary>").where("size > 0"), "items")
+    n_items, mean = items.agg(F.count("*"), F.avg("size")).first()
+    words = items.select("part", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("holding"), F.collect_set("part").alias("parts"))
+    words = saved(words, "item-words")
+    for part in range(parts):
+        rows = [tuple(row) for row in items.where(F.col("part") == part).select("item_id", "text").orderBy("item_id", "text").collect()]
+        if rows:
+            holding = {bytes(word): n for word, n in words.where(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "holding").collect()}
+            yield ItemIndex.build(rows, Benchmark(n_items, mean, holding))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -160,7 +184,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     row per document and item; documents without leaks give no row.  An item's
     last sentence is its answer.  Null and empty texts, in either table, match
     nothing; repeated documents are reported each time.  A large benchmark is
-    searched in blocks of items, one pass over the documents for each.
+    searched in blocks of items, one pass over the documents for each; only one
+    block's index exists at a time.
     """
 
     def search(index: ItemIndex) -> DataFrame:
@@ -174,13 +199,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return docs.select("doc_id", found("text").alias("leaks")).select("doc_id", F.inline("leaks"))
 
     none = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
-    return reduce(DataFrame.unionByName, map(search, item_indexes(benchmark)), none)
+    return reduce(DataFrame.unionByName, (saved(search(index), "leaks") for index in item_indexes(benchmark)), none)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    for index in item_indexes(benchmark):
-        docs = docs.where(~_holds_leak(index)("text"))
+    for at, index in enumerate(item_indexes(benchmark)):
+        docs = (saved(docs, "unleaked") if at else docs).where(~_holds_leak(index)("text"))
     return docs
 
 
