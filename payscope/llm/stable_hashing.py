@@ -1,14 +1,17 @@
 """Near-duplicate embedding vectors: Euclidean p-stable hashing, then exact cosines.
 
 Vectors are scaled to length one, where a cosine of 0.93 is a distance of 0.374.
-Each of 24 tables projects them on 10 random directions, shifts and quantises the
-projections, and puts vectors with equal results into one bucket; a pair at the
-threshold shares a bucket of some table with probability above 0.9999, closer
-pairs more surely.  Exact cosines decide within buckets.
+Each of several tables projects them on random directions, shifts and quantises the
+projections, and puts vectors with equal results into one bucket.  The more vectors
+a label has, the more directions each table takes, so that unrelated vectors fill no
+bucket further, and the more tables there are, so that a pair at the threshold
+shares a bucket with probability above 0.9999, closer pairs more surely.  Exact
+cosines decide within buckets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,17 +23,32 @@ from payscope.llm.common import flat, saved
 from payscope.llm.components import connected_components
 
 MIN_COSINE = 0.93
-TABLES, PROJECTIONS, WIDTH, SEED = 24, 10, 3.0, 20
+WIDTH, SEED = 3.0, 20
+LEAST_PROJECTIONS, MISSED = 10, 1e-4
+BUCKET_ROWS = 100  # unrelated vectors that may share a bucket
 BLOCK_ROWS = 512
 
 
-def bucket_codes(units: np.ndarray) -> np.ndarray:
+def _meets(distance: float) -> float:
+    """Probability that one shifted and quantised projection of two vectors at a distance is equal."""
+    width = WIDTH / distance
+    return math.erf(width / math.sqrt(2)) - math.sqrt(2 / math.pi) / width * (1 - math.exp(-(width**2) / 2))
+
+
+def tables_for(n: int) -> tuple[int, int]:
+    """Projections in each table, and tables, for a label of ``n`` vectors."""
+    near, far = _meets(math.sqrt(2 - 2 * MIN_COSINE)), _meets(math.sqrt(2))
+    projections = max(LEAST_PROJECTIONS, math.ceil(math.log(max(n, 1) / BUCKET_ROWS) / -math.log(far)))
+    return projections, math.ceil(math.log(MISSED) / math.log1p(-(near**projections)))
+
+
+def bucket_codes(units: np.ndarray, projections: int, tables: int) -> np.ndarray:
     """A 32-bit bucket code of every unit vector in each table."""
-    random = np.random.default_rng([SEED, units.shape[1]])
-    directions = random.standard_normal((units.shape[1], TABLES * PROJECTIONS))
-    shifts = random.uniform(0, WIDTH, TABLES * PROJECTIONS)
-    mix = random.integers(1, 1 << 62, PROJECTIONS, dtype=np.int64) | 1
-    cells = np.floor((units @ directions + shifts) / WIDTH).astype(np.int64).reshape(-1, TABLES, PROJECTIONS)
+    random = np.random.default_rng([SEED, units.shape[1], projections])
+    directions = random.standard_normal((units.shape[1], tables * projections))
+    shifts = random.uniform(0, WIDTH, tables * projections)
+    mix = random.integers(1, 1 << 62, projections, dtype=np.int64) | 1
+    cells = np.floor((units @ directions + shifts) / WIDTH).astype(np.int64).reshape(-1, tables, projections)
     return ((cells * mix).sum(axis=2) >> 24).astype(np.int32)
 
 
@@ -41,12 +59,14 @@ def _units(vectors: list | np.ndarray) -> np.ndarray:
 
 
 def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["vector", "copies", "label", "size", "embedding"]
     for batch in batches:
-        sizes = batch["size"].to_numpy()
-        for size in np.unique(sizes):
-            part = batch.filter(pa.array(sizes == size))
-            codes = bucket_codes(_units(part["embedding"].to_pylist()))
-            yield pa.RecordBatch.from_arrays([*(part[c] for c in ("vector", "copies", "label", "size", "embedding")), pa.array(list(codes), pa.list_(pa.int32()))], ["vector", "copies", "label", "size", "embedding", "codes"])
+        # Labels of similar size have equal tables.
+        kinds = np.column_stack([batch["size"].to_numpy(), [tables_for(n) for n in batch["of_label"].to_pylist()]]) if batch.num_rows else np.zeros((0, 3), int)
+        for kind in np.unique(kinds, axis=0):
+            part = batch.filter(pa.array((kinds == kind).all(axis=1)))
+            codes = bucket_codes(_units(part["embedding"].to_pylist()), *kind[1:].tolist())
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in names), pa.array(list(codes), pa.list_(pa.int32()))], [*names, "codes"])
 
 
 def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +92,7 @@ def _links(rows: pa.Table, bounds: np.ndarray | list[int]) -> Iterator[pa.Record
     """
     vectors, copies, blocks, tables = (rows[c].to_numpy() for c in ("vector", "copies", "block", "table"))
     across = rows["a"].to_numpy() != rows["b"].to_numpy()
-    (values, offsets), (codes, _) = (flat(rows[c]) for c in ("embedding", "codes"))
-    codes = codes.reshape(-1, TABLES)
+    (values, offsets), (codes, code_offsets) = (flat(rows[c]) for c in ("embedding", "codes"))
     found = []
     for start, end in zip(bounds[:-1], bounds[1:], strict=True):
         units = _units(values[offsets[start] : offsets[end]].reshape(end - start, -1))
@@ -84,9 +103,10 @@ def _links(rows: pa.Table, bounds: np.ndarray | list[int]) -> Iterator[pa.Record
             kept = blocks[left] != blocks[right]
             left, right = left[kept], right[kept]
         if len(left):
-            table = tables[start]
-            new = ~(codes[left, :table] == codes[right, :table]).any(axis=1)
-            left, right = left[new] - start, right[new] - start
+            left, right = left - start, right - start
+            earlier = codes[code_offsets[start] : code_offsets[end]].reshape(end - start, -1)[:, : tables[start]]
+            new = ~(earlier[left] == earlier[right]).any(axis=1)
+            left, right = left[new], right[new]
         if len(left):
             own, weight = vectors[start:end], copies[start:end]
             links = np.bincount(left, weight[right], end - start) + np.bincount(right, weight[left], end - start)
@@ -126,8 +146,9 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
         .agg(F.min("vec_id").alias("vector"), F.count("*").alias("copies"))
         .withColumn("size", F.size("embedding"))
     )
-    vectors = vectors.select("vector", "copies", "label", "size", "embedding")
-    coded = saved(vectors.mapInArrow(_with_codes, vectors.withColumn("codes", F.array(F.lit(0))).schema), "coded")
+    vectors = saved(vectors.select("vector", "copies", "label", "size", "embedding"), "vectors")
+    labels = saved(vectors.groupBy("label", "size").agg(F.count("*").alias("of_label")), "labels")
+    coded = saved(vectors.join(labels, ["label", "size"]).mapInArrow(_with_codes, vectors.withColumn("codes", F.array(F.lit(0))).schema), "coded")
     buckets = coded.select("*", F.posexplode("codes").alias("table", "code"))
     key = ["label", "size", "table", "code"]
     crowded = saved(buckets.groupBy(key).count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK_ROWS).cast("int")), "buckets")
