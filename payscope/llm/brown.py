@@ -1,37 +1,40 @@
 """Class-based bigram language model (Brown clustering by exchange) scoring documents.
 
 Words belong to classes; a text's probability is the product of class
-transitions and of each word's probability within its class.  Classes are
-learnt by exchange: every round counts, over the whole training text, the
-classes before and after each word, and moves each word to the class under
-which those contexts are likeliest.  Words share 65,536 hash slots, and slots
-are what moves, so the class table has a fixed size however large the
-vocabulary grows; counts and probabilities stay those of single words.
-
-Word counts cover all training documents.  The most frequent words (at most
-``FREQUENT_WORDS``) go to every task; the others are looked up by a join.
+transitions and of each word's probability within its class.  The most frequent
+words (at most ``FREQUENT_WORDS``) get their classes by exchange: every round
+counts, over the whole training text, the classes before and after each word, and
+moves each word to the class under which those contexts are likeliest.  All other
+words form one class of their own, within which each keeps its own count.
+
+Word counts cover all training documents.  The frequent words go to every task;
+the others are looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from zlib import crc32
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm.common import as_bytes, fold, saved
+from payscope.llm.common import as_bytes, fold, most_frequent, saved
 
-SLOTS, CLASSES, ROUNDS = 1 << 16, 64, 6
-WIDTH = CLASSES + 1  # the classes and a text's border
-BLOCK_SLOTS = 1 << 10
+CLASSES, ROUNDS = 64, 6
+RARE, BORDER = CLASSES, CLASSES + 1  # the class of infrequent words, and a text's border
+WIDTH = CLASSES + 2
 FREQUENT_WORDS = 1 << 17
+BLOCK_WORDS = 1 << 10
+TEXTS_AT_ONCE = 2000
+PARTS_AT_ONCE = 64
 COUNTED_AT_ONCE = 500_000
 END = b""  # closes every text; no word is empty
-_BLOCK = pa.schema([("block", pa.int64()), ("cells", pa.binary()), ("counts", pa.binary())])
+_BLOCK = pa.schema([("block", pa.int64()), ("part", pa.int64()), ("cells", pa.binary()), ("counts", pa.binary())])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -54,71 +57,87 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
 
 
-def slots_of(words: list[bytes]) -> np.ndarray:
-    return (np.fromiter(map(crc32, words), np.uint32, len(words)) & (SLOTS - 1)).astype(np.uint16)
-
-
-def slot_sequences(docs: DataFrame) -> DataFrame:
-    """Each text as the hash slots of its words, two bytes a word."""
+def word_sequences(docs: DataFrame, number: dict[bytes, int]) -> DataFrame:
+    """Each text as the numbers of its words, four bytes a word; words without a number get the next one."""
 
     @F.arrow_udf("binary")
-    def slots(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def numbers(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pa.array([slots_of(text.lower().split()).tobytes() for text in as_bytes(batch)], pa.binary())
+            yield pa.array([_numbers(text.lower().split(), number).tobytes() for text in as_bytes(batch)], pa.binary())
+
+    return docs.select(numbers("text").alias("words"))
+
 
-    return docs.select(slots("text").alias("slots"))
+def _numbers(words: list[bytes], number: dict[bytes, int]) -> np.ndarray:
+    return np.fromiter(map(number.get, words, repeat(len(number))), np.int32, len(words))
 
 
 def contexts(sequences: DataFrame, classes: np.ndarray) -> DataFrame:
-    """How often each class stands before and after each slot, one row per block of slots.
+    """How often each class stands before and after each word, one row per block of words.
 
+    ``classes`` holds the class of every numbered word and that of all others.
     A row's ``cells`` and ``counts`` hold the counts that are not zero of an
-    array ``[2, BLOCK_SLOTS, CLASSES + 1]``; the last class stands for a text's
-    border.  The table has the same size for any amount of text.
+    array ``[2, BLOCK_WORDS, WIDTH]``.  The tasks' counts are added up in steps, a
+    bounded number at once, so the table has the same size for any amount of
+    text and no task reads more of it.
     """
+    n_blocks = -(-len(classes) // BLOCK_WORDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((SLOTS // BLOCK_SLOTS, 2, BLOCK_SLOTS * WIDTH), np.int64)
+        found = np.zeros((2, n_blocks * BLOCK_WORDS * WIDTH), np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                texts = [text for text in batch["slots"].slice(at, 1000).to_pylist() if text]
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = [text for text in batch["words"].slice(at, TEXTS_AT_ONCE).to_pylist() if text]
                 if texts:
-                    slots, stops = np.frombuffer(b"".join(texts), np.uint16).astype(np.int64), np.cumsum([len(text) // 2 for text in texts])
-                    own, starts = classes[slots], np.concatenate([[0], stops[:-1]])
+                    words, stops = np.frombuffer(b"".join(texts), np.int32).astype(np.int64), np.cumsum([len(text) // 4 for text in texts])
+                    own, starts = classes[words], np.concatenate([[0], stops[:-1]])
                     for side, border in enumerate((starts, stops - 1)):
                         near = np.roll(own, 1 - 2 * side)
-                        near[border] = CLASSES
-                        found[:, side] += np.bincount(slots * WIDTH + near, minlength=SLOTS * WIDTH).reshape(len(found), -1)
-        yield pa.RecordBatch.from_pylist([_packed(block, counts) for block, counts in enumerate(found)], _BLOCK)
+                        near[border] = BORDER
+                        cells, counts = np.unique(words * WIDTH + near, return_counts=True)
+                        found[side, cells] += counts
+        blocks = found.reshape(2, n_blocks, -1).swapaxes(0, 1)
+        yield pa.RecordBatch.from_pylist([_packed(block, TaskContext.get().partitionId(), counts) for block, counts in enumerate(blocks)], _BLOCK)
 
     def total(parts: pa.Table) -> pa.Table:
-        counts = sum(_unpacked(part) for part in parts.to_pylist())
-        return pa.Table.from_pylist([_packed(parts["block"][0].as_py(), counts)], _BLOCK)
+        rows = parts.to_pylist()
+        counts = _unpacked(rows[0])
+        for row in rows[1:]:
+            _add(counts, row)
+        return pa.Table.from_pylist([_packed(rows[0]["block"], rows[0]["part"] // PARTS_AT_ONCE, counts)], _BLOCK)
 
-    schema = "block long, cells binary, counts binary"
-    return saved(sequences.mapInArrow(count, schema).groupBy("block").applyInArrow(total, schema), "contexts")
+    schema = "block long, part long, cells binary, counts binary"
+    counted, last = sequences.mapInArrow(count, schema), True
+    while last:
+        counted = saved(counted.groupBy("block", F.floor(F.col("part") / PARTS_AT_ONCE)).applyInArrow(total, schema), "contexts")
+        last = counted.agg(F.max("part")).first()[0]
+    return counted.drop("part")
 
 
-def _packed(block: int, counts: np.ndarray) -> dict:
+def _packed(block: int, part: int, counts: np.ndarray) -> dict:
     counts = counts.ravel()
     cells = np.flatnonzero(counts)
-    return {"block": block, "cells": cells.astype(np.int32).tobytes(), "counts": counts[cells].tobytes()}
+    return {"block": block, "part": part, "cells": cells.astype(np.int32).tobytes(), "counts": counts[cells].tobytes()}
 
 
 def _unpacked(row: dict) -> np.ndarray:
-    counts = np.zeros(2 * BLOCK_SLOTS * WIDTH, np.int64)
-    counts[np.frombuffer(row["cells"], np.int32)] = np.frombuffer(row["counts"], np.int64)
-    return counts.reshape(2, BLOCK_SLOTS, WIDTH)
+    counts = np.zeros((2, BLOCK_WORDS, WIDTH), np.int64)
+    _add(counts, row)
+    return counts
+
+
+def _add(counts: np.ndarray, row: dict) -> None:
+    counts.reshape(-1)[np.frombuffer(row["cells"], np.int32)] += np.frombuffer(row["counts"], np.int64)
 
 
 def _for_blocks(counted: DataFrame, compute: Callable[[np.ndarray, np.ndarray], np.ndarray], classes: np.ndarray) -> dict[int, np.ndarray]:
-    """``compute(counts, classes)`` of every block of slots, run where the blocks are."""
+    """``compute(counts, classes)`` of every block of words, run where the blocks are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                own = classes[row["block"] * BLOCK_SLOTS : (row["block"] + 1) * BLOCK_SLOTS]
-                result = compute(_unpacked(row), own).astype(np.int64)
+                own = classes[row["block"] * BLOCK_WORDS : (row["block"] + 1) * BLOCK_WORDS]
+                result = compute(_unpacked(row)[:, : len(own)], own).astype(np.int64)
                 yield pa.RecordBatch.from_pylist([{"block": row["block"], "result": result.tobytes()}])
 
     return {row["block"]: np.frombuffer(row["result"], np.int64) for row in counted.mapInArrow(run, "block long, result binary").collect()}
@@ -128,13 +147,13 @@ def _pairs(counts: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Counts of class pairs whose first word is in the block, or which open a text with such a word."""
     pairs = np.zeros((WIDTH, WIDTH), np.int64)
     np.add.at(pairs, own, counts[1])
-    np.add.at(pairs[CLASSES], own, counts[0][:, CLASSES])
+    np.add.at(pairs[BORDER], own, counts[0][:, BORDER])
     return pairs
 
 
-def exchange(sequences: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of all slots, and the counts of class pairs under them."""
-    classes = np.arange(SLOTS) * 0x9E3779B1 % (1 << 32) % CLASSES
+def exchange(sequences: DataFrame, n_words: int, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of the numbered words and of all others, and the counts of class pairs under them."""
+    classes = np.append(np.arange(n_words) % CLASSES, RARE)
     for turn in range(rounds + 1):
         counted = contexts(sequences, classes)
         pairs = sum(_for_blocks(counted, _pairs, classes).values(), np.zeros(WIDTH * WIDTH, np.int64)).reshape(WIDTH, WIDTH)
@@ -145,10 +164,10 @@ def exchange(sequences: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, np
 
         def best(counts: np.ndarray, own: np.ndarray, likely: np.ndarray = likely) -> np.ndarray:
             gain = counts[1] @ likely[:CLASSES].T + counts[0] @ likely[:, :CLASSES]
-            return np.where(counts[0].any(axis=1), gain.argmax(axis=1), own)
+            return np.where(own == RARE, RARE, gain.argmax(axis=1))
 
         moved = _for_blocks(counted, best, classes)
-        classes = np.concatenate([moved.get(i, classes[i * BLOCK_SLOTS : (i + 1) * BLOCK_SLOTS]) for i in range(SLOTS // BLOCK_SLOTS)])
+        classes = np.concatenate([moved.get(at // BLOCK_WORDS, classes[at : at + BLOCK_WORDS]) for at in range(0, len(classes), BLOCK_WORDS)])
     return classes, pairs
 
 
@@ -176,27 +195,17 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     train = docs.where("not held_out")
     vocabulary = saved(word_counts(train), "words")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    classes, pairs = exchange(saved(slot_sequences(train), "slots"))
-
-    words, sizes = np.zeros(CLASSES), np.zeros(CLASSES)
-    slot = F.crc32("word").bitwiseAND(SLOTS - 1)
-    for at, n_words, size in vocabulary.where(F.length("word") > 0).groupBy(slot).agg(F.count("*"), F.sum("n")).collect():
-        words[classes[at]] += n_words
-        sizes[classes[at]] += size
+    frequent, is_frequent = most_frequent(vocabulary.where(F.length("word") > 0), FREQUENT_WORDS)
+    known = sorted((-n, bytes(word)) for word, n in frequent.collect())
+    number, n_known = {word: i for i, (_, word) in enumerate(known)}, np.array([-n for n, _ in known], np.int64)
+    classes, pairs = exchange(saved(word_sequences(train, number), "sequences"), len(number))
+
+    ends = vocabulary.where(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0
+    words, sizes = np.bincount(classes[:-1], minlength=RARE + 1), np.bincount(classes[:-1], n_known, RARE + 1)
+    words[RARE], sizes[RARE] = distinct - len(number) - (ends > 0), total - n_known.sum() - ends
     step = np.log10(transition_probabilities(pairs))
-    step[:, :CLASSES] -= np.log10(sizes + 0.5 * (words + 1))
-
-    # The lowest power of 2 ** (1/4) above which the frequent words are few enough.
-    level = F.floor(F.log2("n") * 4)
-    lowest, kept = None, 0
-    for at, n in sorted(vocabulary.groupBy(level).count().collect(), reverse=True):
-        kept += n
-        if kept > FREQUENT_WORDS:
-            break
-        lowest = at
-    is_frequent = level >= lowest if lowest is not None else F.lit(False)
-    frequent = {bytes(word): float(np.log10(n + 0.5)) for word, n in vocabulary.where(is_frequent).collect()}
-    end_count = float(np.log10((vocabulary.where(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0) + 0.5))
+    step[:, :BORDER] -= np.log10(sizes + 0.5 * (words + 1))
+    counts_of, end_count = np.append(np.log10(n_known + 0.5), 0.0), float(np.log10(ends + 0.5))
 
     @F.arrow_udf("struct<n:long,known:long,counts:double,steps:double,rare:array<binary>>")
     def parts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -204,10 +213,10 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
             rows = []
             for text in as_bytes(batch):
                 tokens = text.lower().split()
-                path = np.concatenate([[CLASSES], classes[slots_of(tokens)], [CLASSES]])
-                counts = list(map(frequent.get, tokens))
-                rare = [token for token, count in zip(tokens, counts, strict=True) if count is None]
-                rows.append((len(tokens) + 1, len(tokens) - len(rare) + (total > 0), sum(filter(None, counts)) + end_count, float(step[path[:-1], path[1:]].sum()), rare))
+                numbers = _numbers(tokens, number)
+                path = np.concatenate([[BORDER], classes[numbers], [BORDER]])
+                rare = [tokens[at] for at in np.flatnonzero(numbers == len(number))]
+                rows.append((len(tokens) + 1, len(tokens) - len(rare) + (ends > 0), float(counts_of[numbers].sum()) + end_count, float(step[path[:-1], path[1:]].sum()), rare))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
             yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["n", "known", "counts", "steps", "rare"])
