@@ -4,8 +4,8 @@ Notices are short word sequences.  Each is indexed by its two rarest words, thos
 with the highest inverse document frequency among the notices, and their places
 in it.  A file's words are looked up in the index; every hit puts the
 notice at one place in the file, where its words are compared position by
-position.  A notice counts when enough of them agree and its key phrase stands
-there whole.  Everything is column expressions over the file's own words, so no
+position; an inserted or missing word may shift them by one.  A notice counts when
+enough of them agree and its key phrase stands there whole.  Everything is column expressions over the file's own words, so no
 row leaves its task.
 """
 
@@ -14,7 +14,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,29 +45,39 @@ PHRASES = (
     Notice("gpl", "general public license", "general public license"),
     Notice("reserved", "all rights reserved", "all rights reserved"),
 )
-# Opening or naming sentences of widely used licences.
+# Opening or naming sentences and standard file headers of widely used licences.
 NOTICES = (
     Notice("agpl", "gnu affero general public license", "affero general public license"),
     Notice("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
+    Notice("apache-2.0", "licensed to the apache software foundation asf under one or more contributor license agreements", "apache software foundation"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     Notice("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Notice("gpl-2.0", "gnu general public license version 2", "license version 2"),
+    Notice("gpl-2.0", "gnu general public license as published by the free software foundation either version 2 of the license", "version 2 of the license"),
     Notice("gpl-3.0", "gnu general public license version 3", "license version 3"),
+    Notice("gpl-3.0", "gnu general public license as published by the free software foundation either version 3 of the license", "version 3 of the license"),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose", "permission to use copy modify"),
     Notice("lgpl", "gnu lesser general public license", "lesser general public license"),
     Notice("mit", "released under the mit license", "mit license"),
+    Notice("mit", "released under the terms of the mit license", "mit license"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
     Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     Notice("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
 )
+# Licence names in machine-readable tags, and their labels.
+TAGS = {
+    "agpl 3 0": "agpl", "apache 2 0": "apache-2.0", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "cc by nc 4 0": "cc-by-nc", "cc by sa 4 0": "cc-by-sa", "gpl 2 0": "gpl-2.0",
+    "gpl 3 0": "gpl-3.0", "isc": "isc", "lgpl 2 1": "lgpl", "lgpl 3 0": "lgpl", "mit": "mit", "mpl 2 0": "mpl-2.0", "unlicense": "unlicense",
+}
+NOTICES += tuple(Notice(label, f"spdx license identifier {name}", f"spdx license identifier {name}") for name, label in TAGS.items())
 
 
 def rarest_words(notices: tuple[Notice, ...]) -> list[list[tuple[str, int]]]:
     """Each notice's words with the highest inverse document frequency, and their places."""
     held = Counter(word for notice in notices for word in set(notice.words))
     idf = {word: math.log(len(notices) / n) for word, n in held.items()}
-    ranked = (sorted(((word, at) for at, word in enumerate(notice.words)), key=lambda w: (-idf[w[0]], -len(w[0]), w[1])) for notice in notices)
+    ranked = (sorted(((word, at) for at, word in enumerate(notice.words) if len(word) > 1), key=lambda w: (-idf[w[0]], -len(w[0]), w[1])) for notice in notices)
     return [words[:INDEXED_WORDS] for words in ranked]
 
 
@@ -89,11 +100,14 @@ def license_notices(docs: DataFrame) -> DataFrame:
     def places(notice: Notice, word: str, at: int) -> Column:
         """The notice's label and share of agreeing words at each of these starts."""
 
+        shifts = (0,) if notice in PHRASES else (0, 1, -1)
+
         def compared(start: Column) -> Column:
-            here = F.slice("words", start + 1, F.lit(len(notice.words)))
-            same = F.zip_with(here, F.array(*map(F.lit, notice.words)), lambda a, b: F.coalesce(a == b, F.lit(False)))
+            stands = lambda word, at: reduce(or_, (F.coalesce(F.get("words", start + at + shift) == word, F.lit(False)) for shift in shifts))
+            agreeing = F.filter(F.array(*map(F.lit, notice.words)), stands)
+            here = F.slice("words", F.greatest(start + 1 + min(shifts), F.lit(1)), F.lit(len(notice.words) + len(shifts) - 1))
             whole = F.contains(F.concat(F.lit(" "), F.array_join(here, " "), F.lit(" ")), F.lit(f" {notice.phrase} "))
-            share = F.size(F.filter(same, lambda agrees: agrees)) / len(notice.words)
+            share = F.size(agreeing) / len(notice.words)
             return F.struct(start.alias("start"), F.lit(notice.label).alias("label"), F.when(whole, share).otherwise(0.0).alias("share"))
 
         return F.transform(starts(word, at), compared)
