@@ -9,7 +9,8 @@ the context of the whole document.
 Training pages come from the table itself: blocks whose tags have a defined
 meaning (``article``, ``nav``, ``footer``, ...) are put under the tag, class and
 id names that sites use for the same roles, in varied orders, so that the
-network learns the roles rather than one site's layout.
+network learns the roles rather than one site's layout.  Some get names without a
+meaning, so that the texts and their order count too.
 """
 
 from __future__ import annotations
@@ -28,13 +29,16 @@ from pyspark.sql import functions as F
 from payscope.llm.common import as_texts
 
 TRAINING_PAGES, TURNS, SEED = 300, 12, 10
+TRAINING_BLOCKS = 200  # longer pages are learnt in several parts
+NAMELESS = 0.3
 TAG_SIZE, WORD_SIZE, HIDDEN = 96, 32, 16
 INPUTS = TAG_SIZE + WORD_SIZE + 2
 BATCH_PAGES = 32
 
+# A tag that is never closed takes in the rest of the page, as in browsers.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^>"'])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -44,13 +48,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Names that sites give to the parts of a page.
 MAIN_NAMES = (
     "article", "main", "div.content", "div.post-content", "div.entry-content", "div.article-body", "div.post", "section.article",
-    "div.story", "div.main-content", "article.post", "div.text", "main.content", "div.body", "td.content",
+    "div.story", "div.article-text", "div.main-content", "article.post", "div.text", "main.content", "div.body", "td.content",
 )
 OTHER_NAMES = (
     "nav", "header", "footer", "aside", "form", "menu", "div.nav", "div.navbar", "div.menu", "ul.menu", "div.header", "div.footer", "div.sidebar",
     "aside.sidebar", "div.ad", "div.ads", "div.advert", "div.advertisement", "div.banner", "div.sponsored", "div.promo", "div.cookie-notice", "div.cookie",
     "div.cookies", "div.notice", "div.consent", "div.popup", "div.comments", "section.comments", "div.comment", "ul.comments", "ol.comment-list",
-    "div.related", "div.share", "div.social", "div.newsletter", "div.subscribe", "div.breadcrumbs", "div.breadcrumb", "div.copyright", "div.login", "div.search", "div.widget",
+    "div.related", "div.related-posts", "div.disqus-thread", "section.replies", "div.responses", "div.gdpr-bar", "div.share", "div.social", "div.newsletter", "div.subscribe", "div.breadcrumbs", "div.breadcrumb", "div.copyright", "div.login", "div.search", "div.widget",
 )
 OTHER_TAGS = frozenset(("nav", "header", "footer", "aside", "form", "menu", "ad"))
 INNER_TAGS = (("p",), ("p",), ("p",), ("h1",), ("h2",), ("div",), ("ul", "li"), ("blockquote", "p"), ())
@@ -192,16 +196,19 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _dressed(blocks: list[Block], random: np.random.Generator) -> tuple[list[Block], np.ndarray]:
     """A training page with known roles, made of a page's own texts under other names."""
-    name = lambda names: tuple(re.split(r"[.-]", names[random.integers(len(names))]))
+    nameless = random.random() < NAMELESS
+    drawn = lambda: ("div", *(f"x{random.integers(1000)}" for _ in range(random.integers(0, 2))))
+    name = lambda names: drawn() if nameless else tuple(re.split(r"[.-]", names[random.integers(len(names))]))
     other = [text for names, text in blocks if OTHER_TAGS & set(names)]
     main = [text for names, text in blocks if not OTHER_TAGS & set(names)]
     wrapper = ("html", "body", *([] if random.random() < 0.5 else [("div", "wrapper", "container", "page")[random.integers(4)]]))
-    holder = name(MAIN_NAMES)
+    holder = () if random.random() < 0.1 else name(MAIN_NAMES)
     found: list[tuple[tuple[str, ...], str, float]] = []
 
     def put_other(around: tuple[str, ...]) -> None:
         names, inner = name(OTHER_NAMES), INNER_TAGS[random.integers(len(INNER_TAGS))]
-        texts = main if random.random() < 0.4 or not other else other
+        # Without names only the text tells the roles apart.
+        texts = main if not nameless and (random.random() < 0.4 or not other) else other
         for _ in range(random.integers(1, 5) if texts else 0):
             found.append((around + names + inner, texts[random.integers(len(texts))], 0.0))
 
@@ -225,7 +232,7 @@ def learnt_labeller(pages: DataFrame) -> Labeller:
     hashed = pages.where("html is not null").select(F.xxhash64("html").alias("code"), "html")
     last = hashed.select("code").distinct().orderBy("code").limit(TRAINING_PAGES).agg(F.max("code")).first()[0]
     sample = hashed.where(F.col("code") <= F.lit(last)).groupBy("code").agg(F.min("html").alias("html")).orderBy("code").collect()
-    cut = [blocks[:200] for row in sample if (blocks := page_blocks(row["html"]))]
+    cut = [blocks[at : at + TRAINING_BLOCKS] for row in sample for blocks in [page_blocks(row["html"])] for at in range(0, len(blocks), TRAINING_BLOCKS)]
     random, inputs = np.random.default_rng(SEED), Inputs()
     model = Labeller.new(random)
     weights = [model.inputs, model.states, model.bias, model.output]
