@@ -1,12 +1,16 @@
 """SentencePiece encoding and decoding as shortest paths in a weighted transducer.
 
-The transducer is compiled from a model file: the normaliser writes spaces as
-``▁`` and puts one before the text, pieces are arcs over their characters, and a
-character without a piece falls back to its bytes.  In a merge (BPE) model a
-sequence of pieces is the encoding exactly when every two neighbours are the
-encoding of their joined text.  So an arc costs nothing after a piece it may
-follow, and infinitely much after any other; composed with an input, the
-transducer has one path of finite cost.
+The transducer is compiled from a model file.  Its states are the beginnings of
+pieces; it reads characters and writes a piece where one ends.  The normaliser is
+compiled in: wherever a piece has ``▁``, a space is read as well.  A character
+that is no piece is written as its bytes.
+
+Weights are of the tropical semiring: they add up along a path, and the least sum
+wins.  In a merge (BPE) model a sequence of pieces is the encoding exactly when
+every two neighbours are the encoding of their joined text.  So a piece weighs
+nothing after one that it may follow, and infinitely much after any other.  There
+are too many pairs to compile; a weight is worked out when a text first needs it.
+Composed with an input, the transducer has one path of finite weight.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,13 +37,20 @@ KEPT_PAIRS = 1_000_000
 
 @dataclass
 class Transducer:
-    """What encoding and decoding need from a model file; small, and the same for every task."""
+    """States and arcs compiled from a model file; small, and the same for every task.
 
+    ``steps`` gives each state's next state by the character read, and ``writes``
+    the piece that ends at a state, if any.  ``shorter`` names the next shorter
+    piece that begins a piece; the last one is its first character.
+    """
+
+    steps: list[dict[str, int]]
+    writes: list[str]
+    shorter: dict[str, str]
     pieces: dict[str, int]
     scores: dict[str, float]
     texts: list[bytes]
     byte_ids: list[int]
-    longest: int
 
     @classmethod
     def compile(cls, model_file: str) -> Transducer:
@@ -60,13 +71,46 @@ class Transducer:
             texts[i] = names[i].replace(SPACE, " ").encode()
         for i in byte_ids:
             texts[i] = bytes([int(names[i][3:5], 16)])
-        return cls({names[i]: i for i in plain}, {names[i]: model.get_score(i) for i in plain}, texts, byte_ids, max(len(names[i]) for i in plain))
+        pieces = {names[i]: i for i in plain}
+        return cls(*arcs(pieces), pieces, {names[i]: model.get_score(i) for i in plain}, texts, byte_ids)
+
+    def longest(self, text: str, start: int) -> str:
+        """The longest piece that the transducer writes from ``start`` on, or the character there."""
+        steps, writes, state, found = self.steps, self.writes, 0, text[start]
+        for at in range(start, len(text)):
+            state = steps[state].get(text[at])
+            if state is None:
+                break
+            if writes[state]:
+                found = writes[state]
+        return found
 
     def decode(self, ids: list[int]) -> bytes:
         """Bytes of the text; the space put before it is taken off."""
         return b"".join(map(self.texts.__getitem__, ids))[1:]
 
 
+def arcs(pieces: Iterable[str]) -> tuple[list[dict[str, int]], list[str], dict[str, str]]:
+    """``steps, writes, shorter`` of a transducer that writes the given pieces."""
+    steps, writes, shorter = [{}], [""], {}
+    for piece in sorted(pieces):  # a piece comes after all that begin it
+        state, begins = 0, piece[0]
+        for char in piece:
+            if char not in steps[state]:
+                steps[state][char] = len(steps)
+                steps.append({})
+                writes.append("")
+            state = steps[state][char]
+            begins = writes[state] or begins
+        if len(piece) > 1:
+            shorter[piece] = begins
+        writes[state] = piece
+    for step in steps:
+        if SPACE in step:
+            step[" "] = step[SPACE]
+    return steps, writes, shorter
+
+
 class Composer(dict):
     """Encodes texts; remembers the paths of words, as little-endian 32-bit piece ids.
 
@@ -78,27 +122,27 @@ class Composer(dict):
         super().__init__()
         self.machine = machine
         self.parts: dict[str, bytes] = {}
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.weights: dict[tuple[str, str], float] = {}
         self.sides: dict[str, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {}
 
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
         if SPACE in text or "  " in text or text[0] == " " or text[-1] == " ":
-            runs = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", SPACE + text.replace(" ", SPACE))
+            runs = re.findall(f"[ {SPACE}]*[^ {SPACE}]+|[ {SPACE}]+", " " + text)
             return b"".join(map(self.lines, runs))
         return b"".join(map(self.__getitem__, text.split(" ")))
 
     def __missing__(self, word: str) -> bytes:
         if "\n" in word:
-            return self.lines(SPACE + word)
+            return self.lines(" " + word)
         if len(self) >= KEPT_WORDS:
             self.clear()
-        self[word] = path = self.path(SPACE + word)
+        self[word] = path = self.path(" " + word)
         return path
 
     def lines(self, run: str) -> bytes:
-        """The path of normalised text that may hold line breaks; each part's path is remembered."""
+        """The path of text that may hold line breaks; each part's path is remembered."""
         paths = []
         for part in run.split("\n"):
             if part not in self.parts:
@@ -109,41 +153,42 @@ class Composer(dict):
         return array("i", [self.machine.byte_ids[10]]).tobytes().join(paths)
 
     def path(self, text: str) -> bytes:
-        """The path of finite cost for normalised text without line breaks.
+        """The shortest path of the transducer composed with text without line breaks.
 
-        Arcs cost nothing or infinitely much, so the first path to the end is
-        the shortest.  Longer arcs are tried first.  A start of the text has one
-        encoding only, so no position is entered twice.
+        Finite weights are zero, so the first path to the end is the shortest.
+        Longer pieces are tried first.  Where none may follow, the last piece is
+        taken back and a shorter one tried in its place.  A start of the text has
+        one encoding only, so no position is entered twice.
         """
-        pieces, longest, size = self.machine.pieces, self.machine.longest, len(text)
-        path, start, end = [""], 0, min(size, self.machine.longest)
-        while start < size:
-            while end > start:
-                piece = text[start:end]
-                if (piece in pieces or end == start + 1) and self.may_follow(path[-1], piece):
-                    break
-                end -= 1
-            if end > start:
+        machine, path, at = self.machine, [""], 0
+        shorter, size = machine.shorter, len(text)
+        piece = machine.longest(text, 0) if text else ""
+        while at < size:
+            while piece and self.weight(path[-1], piece):
+                piece = shorter.get(piece, "")
+            if piece:
                 path.append(piece)
-                start, end = end, min(size, end + longest)
+                at += len(piece)
+                piece = machine.longest(text, at) if at < size else ""
             else:
-                start -= len(path[-1])
-                end = start + len(path.pop()) - 1
+                last = path.pop()
+                at -= len(last)
+                piece = shorter.get(last, "")
         ids = array("i")
         for piece in path[1:]:
-            if piece in pieces:
-                ids.append(pieces[piece])
+            if piece in machine.pieces:
+                ids.append(machine.pieces[piece])
             else:
-                ids.extend([self.machine.byte_ids[byte] for byte in piece.encode("utf-8", "surrogatepass")])
+                ids.extend([machine.byte_ids[byte] for byte in piece.encode("utf-8", "surrogatepass")])
         return ids.tobytes()
 
-    def may_follow(self, before: str, piece: str) -> bool:
-        """Whether merging the joined text gives back these two pieces."""
-        known = self.follows.get((before, piece))
+    def weight(self, before: str, piece: str) -> float:
+        """What a piece weighs after another: nothing if merging their joined text gives both back."""
+        known = self.weights.get((before, piece))
         if known is None:
-            if len(self.follows) >= KEPT_PAIRS:
-                self.follows.clear()
-            known = self.follows[before, piece] = self._may_follow(before, piece)
+            if len(self.weights) >= KEPT_PAIRS:
+                self.weights.clear()
+            known = self.weights[before, piece] = 0.0 if self._may_follow(before, piece) else np.inf
         return known
 
     def _may_follow(self, before: str, piece: str) -> bool:
