@@ -1,4 +1,4 @@
-"""What single published averages can't show: pooled percentiles, steadied small cells, breaks, growth without shifts."""
+"""What single published averages can't show: pooled percentiles, steadied small cells, breaks, growth without shifts, expected wages."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.paths import release_year
 from payscope.functions.tokens import plain_number
+from payscope.operators.effects import item_effects
 from payscope.plans.common import OCCUPATION, kept, number_sql, with_records, year_sql
 from payscope.plans.comparisons import ALL_INDUSTRIES
 from payscope.sources.extract import RECORD_KEY, first_landing, read_wage_extract
@@ -224,3 +225,29 @@ PAY_GROWTH_SQL = with_records(f"""
   GROUP BY b.occ_code, b.year)
 SELECT s.occ_code, s.year, s.cells, n.average / l.average AS average_ratio, s.pay_ratio, n.average / l.average / s.pay_ratio AS mix_ratio
 FROM shared s JOIN averages n ON n.occ_code = s.occ_code AND n.year = s.year JOIN averages l ON l.occ_code = s.occ_code AND l.year = s.year - 1""")
+
+
+def expected_wage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wage that each record's occupation and workplace suggest, beside the published one.
+
+    A workplace is an industry in an area.  In each year the logarithms of the
+    known wages are fitted as the sum of an occupation's and a workplace's effect.
+    Records without a known wage get an estimate where known ones link their
+    occupation and workplace; ``wage`` and ``ratio`` are null there.
+    """
+    place = ["year", "naics", "area_code"]
+    wage = F.when(plain_number("a_median").isNotNull() & (plain_number("a_mean") > 0), plain_number("a_mean")).alias("wage")
+    records = (
+        first_landing(read_wage_extract(spark, tables_dir), ["occ_group", "naics", "occ_code", "area_code", wage])
+        .where((F.col("occ_group") == "detailed") & (F.col("naics") != ALL_INDUSTRIES))
+        .dropna(subset=["occ_code", "area_code"])
+        .select(*RECORD_KEY, release_year("source_file").alias("year"), "naics", "area_code", "occ_code", "wage")
+        .checkpoint()  # summed and returned
+    )
+    cells = records.where("wage is not null").groupBy(*place, "occ_code").agg(F.count("*").alias("n"), F.sum(F.ln("wage")).alias("total")).checkpoint()
+    occupations = item_effects(cells, "year", "occ_code", ["naics", "area_code"]).checkpoint()
+    rest = F.sum(F.col("total") - F.col("n") * F.col("effect")) / F.sum("n")
+    places = cells.join(occupations, ["year", "occ_code"]).groupBy(*place).agg(rest.alias("place_effect"), F.first("link").alias("place_link"))
+    linked = records.join(occupations, ["year", "occ_code"]).join(places, place).where("link = place_link")
+    expected = F.exp(F.col("effect") + F.col("place_effect"))
+    return linked.select(*RECORD_KEY, "year", "wage", expected.alias("expected"), (F.col("wage") / expected).alias("ratio"))
