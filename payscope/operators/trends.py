@@ -26,13 +26,12 @@ ELASTIC_NET_PARAM = 0.8
 MAX_ITER = 10
 
 
-def trend_points(records: DataFrame, key: str = "occupation", key_expr: Column | None = None) -> DataFrame:
+def trend_points(records: DataFrame, key: str = "occupation") -> DataFrame:
     """One point per (key, year): y = mean of the kept records' annual mean wage.
 
     Columns: <key>, year, label (the average wage), feature (the year as a double).
     """
-    keyed = records if key_expr is None else records.withColumn(key, key_expr)
-    return keyed.groupBy(key, "year").agg(F.avg("mean_wage").alias("label")).withColumn(
+    return records.groupBy(key, "year").agg(F.avg("mean_wage").alias("label")).withColumn(
         "feature", F.col("year").cast("double")
     )
 

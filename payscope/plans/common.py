@@ -8,8 +8,9 @@ from payscope.functions.paths import DIRECTORY_YEAR_PATTERN, NAME_YEAR_PATTERN
 from payscope.functions.tokens import PLAIN_NUMBER_PATTERN
 from payscope.operators.aggregates import wage_profiles
 from payscope.operators.records import kept_records, parsed_records
-from payscope.sources.extract import read_wage_extract
+from payscope.sources.extract import RECORD_KEY, path_exists, read_table, read_wage_extract
 
+KEPT_TABLE = "kept_records"
 
 ALL_KEYS = ("occupation", "industry", "occ_code")
 TITLES = ("occupation", "industry")
@@ -22,7 +23,13 @@ def records(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ALL_KE
 
 
 def kept(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ALL_KEYS) -> DataFrame:
-    """Records whose mean and median wages are both plain finite numbers, with ``keys``."""
+    """Records whose mean and median wages are both plain finite numbers, with ``keys``.
+
+    Read from the folder's table of kept records if it has one (see
+    ``jobs.settle_records``), else worked out from the extract.
+    """
+    if path_exists(spark, f"{tables_dir.rstrip('/')}/{KEPT_TABLE}.parquet"):
+        return read_table(spark, tables_dir, KEPT_TABLE).select(*RECORD_KEY, "landed_at", "year", *keys, "mean_wage", "median_wage")
     return kept_records(read_wage_extract(spark, tables_dir), keys)
 
 

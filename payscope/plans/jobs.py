@@ -17,7 +17,7 @@ from payscope.operators import bands, ranking, sgd, trends
 from payscope.operators.aggregates import wage_profiles
 from payscope.operators.models import TrendLineModel, objective_history, spark_elastic_net, with_fields
 from payscope.plans.bands import _bands_sql
-from payscope.plans.common import OCCUPATION, TITLES, kept, with_records
+from payscope.plans.common import ALL_KEYS, KEPT_TABLE, OCCUPATION, TITLES, kept, with_records
 from payscope.plans.trends import FORECAST_YEARS
 from payscope.session import work_dir
 from payscope.sinks.text import read_ordered_text, write_ordered_text
@@ -45,6 +45,18 @@ def _materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
     return table.select(*df.columns)
 
 
+def settle_records(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the kept records once, so that reports needn't remove re-deliveries and parse wages again.
+
+    The table lands in ``out``, by default beside the extract.  Reports on a
+    folder that holds it read it instead of the extract; write a new one when
+    more files have landed.  Each year's records lie together by occupation.
+    """
+    target = f"{(out or tables_dir).rstrip('/')}/{KEPT_TABLE}.parquet"
+    records = kept(spark, tables_dir, ALL_KEYS)
+    return _materialize(records.repartitionByRange("year", "occupation"), target, ("year",))
+
+
 def occupation_ranking(records: DataFrame) -> DataFrame:
     """Occupations per year by mean annual wage ascending, ties by title; with the output line.
 
@@ -319,5 +331,5 @@ def sgd_trend_job(spark: SparkSession, tables_dir: str, out: str | None = None)
         ),
         f"{target}/report",
     )
-    dropped_lines(spark, tables_dir).write.mode("errorifexists").parquet(f"{target}/dropped")
+    dropped_lines(spark, tables_dir, rows).write.mode("errorifexists").parquet(f"{target}/dropped")
     return report

@@ -49,13 +49,11 @@ def prediction_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sgd.mse(sgd.predict(rows, sgd.fit(rows)))
 
 
-def dropped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per ``.data`` file: lines read, lines used, lines dropped as unparseable or inconsistent."""
+def dropped_lines(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
+    """Per ``.data`` file: lines read, lines used as training ``rows``, lines dropped as unparseable or inconsistent."""
     lines = _lines(spark, tables_dir, ".data")
     total = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
-    used = _training_rows(spark, tables_dir).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("used")
-    )
+    used = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("used"))
     return total.join(used, "source_file", "left").select(
         "source_file", "lines", F.coalesce("used", F.lit(0)).alias("used"),
         (F.col("lines") - F.coalesce("used", F.lit(0))).alias("dropped"),

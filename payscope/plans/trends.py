@@ -208,8 +208,10 @@ def forecast_vs_outside_quotes(spark: SparkSession, tables_dir: str) -> DataFram
     Titles are matched in normalised form (trimmed, white space collapsed,
     lower case).  Hourly quotes are turned into annual pay at 2080 hours.
     """
-    records = kept(spark, tables_dir, OCCUPATION)
-    points = trends.trend_points(records, "title", normalized_title("occupation"))
+    # Few titles are left to normalise once equal ones are summed.
+    sums = kept(spark, tables_dir, OCCUPATION).groupBy("occupation", "year").agg(F.sum("mean_wage").alias("total"), F.count("*").alias("n"))
+    average = (F.sum("total") / F.sum("n")).alias("label")
+    points = sums.groupBy(normalized_title("occupation").alias("title"), "year").agg(average).withColumn("feature", F.col("year").cast("double"))
     lines = _lines(points, ["title"]).where(F.col("slope").isNotNull())
     quotes = read_table(spark, tables_dir, "outside_quotes").where(
         F.col("area_title").isNull() & F.col("quoted_wage").isNotNull()

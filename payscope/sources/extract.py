@@ -43,6 +43,18 @@ EXTRACT_SCHEMA = T.StructType(
 )
 
 
+def file_system(spark: SparkSession, path: str):
+    """The path as Hadoop sees it, and its file system (works on any store)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
+    hadoop_path, files = file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.paths import release_year
-from payscope.sources.extract import EXTRACT_FIELDS, RECORD_KEY
-from payscope.streaming.ingest import path_exists, read_landings, run_stream
+from payscope.sources.extract import EXTRACT_FIELDS, RECORD_KEY, path_exists
+from payscope.streaming.ingest import read_landings, run_stream
 
 LINE_FIELDS = [*EXTRACT_FIELDS, "area_code", "area_title"]
 VERSION_SCHEMA = (

@@ -17,7 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from payscope.operators import bands, ranking
 from payscope.operators.aggregates import wage_profiles
-from payscope.streaming.ingest import RecordStore, path_exists, read_landings, run_stream
+from payscope.sources.extract import path_exists
+from payscope.streaming.ingest import RecordStore, read_landings, run_stream
 
 PUBLISHED_SCHEMA = "version long, attempt string, year int"
 

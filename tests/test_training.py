@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from payscope.operators import sgd
+from payscope.plans import jobs
 from payscope.sources.training import consistent_rows, labeled_text_rows, libsvm_rows
 
 LINES = "source_file string, line_no long, line string"
@@ -78,3 +79,14 @@ def test_optional_early_stop(spark):
     for t in range(1, early["steps"] + 1):
         w = w - (0.1 / np.sqrt(t)) * ((x @ w - y) @ x) / 4
     assert early["weights"] == pytest.approx(w.tolist())
+
+
+def test_dropped_lines_are_reported(spark, tmp_path):
+    # Made-up files: one with a blank, a comment and a short line, one without any usable line.
+    lines = {"a.data": ["1,1 2", "2,2 3", "", "# note", "3,1", "3,3 4"], "b.data": ["x,1"], "c.libsvm": ["1 1:2"]}
+    rows = [(name, at, line) for name, found in lines.items() for at, line in enumerate(found, 1)]
+    spark.createDataFrame(rows, "source_file string, line_no bigint, line string").write.parquet(f"{tmp_path}/training_lines.parquet")
+    (model,) = jobs.sgd_trend_job(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert (model["source_file"], model["rows"]) == ("a.data", 3)
+    dropped = spark.read.parquet(f"{tmp_path}/out/dropped").collect()
+    assert sorted((r["source_file"], r["lines"], r["used"], r["dropped"]) for r in dropped) == [("a.data", 6, 3, 3), ("b.data", 1, 0, 1)]
