@@ -42,8 +42,9 @@ def ranking_for_years(store: RecordStore, years: list[int]) -> DataFrame:
     Columns: year, occupation, mean_wage, position, last_landed (the latest
     first-landing time among the records counted).
     """
-    averaged = _kept(store.valid(years)).groupBy("year", "occupation").agg(
-        F.avg("mean_wage").alias("wage"), F.max("landed_at").alias("last_landed")
+    records = store.valid(years, ["year", "occ_title", "a_mean", "landed_at"])
+    averaged = records.groupBy("year", F.coalesce("occ_title", F.lit("")).alias("occupation")).agg(
+        F.avg("a_mean").alias("wage"), F.max("landed_at").alias("last_landed")
     )
     ranked = ranking.rank_positions(averaged, ("year",), by="occupation")
     return ranked.select(
@@ -102,7 +103,7 @@ def _refresh(
     checkpoint_dir: str,
     compute,
     name: str,
-    files_per_batch: int,
+    files_per_batch: int | None,
 ) -> DataFrame:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched = store.ingest(batch)
@@ -119,7 +120,7 @@ def incremental_ranking_refresh(
     store: RecordStore,
     output_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep yearly occupation rankings current; returns the ranking output after all landings."""
     out = _refresh(spark, landing_dir, store, output_dir, checkpoint_dir, ranking_for_years,

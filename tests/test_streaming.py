@@ -98,3 +98,11 @@ def test_line_breaks_are_not_numbers_and_kept_records_have_no_reason(spark):
     headers = landing(spark, 1, [(1, "A", "5", "4"), (2, "B", "A_MEAN", "A_MEDIAN")]).withColumn("naics", F.lit("NAICS"))
     assert [(r["line_no"], r["reason"]) for r in drop_reasons(headers).collect()] == [(2, "header")]
 
+
+def test_a_backlog_of_files_is_one_batch(spark, store):
+    folder = work_dir(spark, "landed")
+    for day in (1, 2, 3):
+        landing(spark, day, [*FIRST, (10 + day, "Pilot", str(day), "5")]).coalesce(1).write.mode("append").parquet(folder)
+    ranking = incremental_ranking_refresh(spark, folder, store, f"{folder}-out", f"{folder}-checkpoint")
+    assert [(r["occupation"], r["mean_wage"], r["last_landed"].day) for r in ranking.orderBy("position").collect()] == [("Pilot", 2.0, 3), ("Baker", 10.0, 1), ("Miner", 30.0, 1)]
+    assert spark.read.parquet(f"{folder}-out/published").count() == 1
