@@ -54,25 +54,29 @@ class LineHistory:
             if not years:
                 return
             known = self._stored().where(F.col("year").isin(years)).join(files.select("source_file"), "source_file", "left_semi")
-            newest = known.groupBy(*RECORD_KEY).agg(F.max(F.struct("valid_from", "version", F.struct(*LINE_FIELDS).alias("fields"))).alias("newest"))
-            landed = batch.groupBy(*RECORD_KEY, F.col("landed_at").alias("valid_from")).agg(F.min(F.struct(*LINE_FIELDS)).alias("fields"))
-            landings = landed.unionByName(newest.select(*RECORD_KEY, "newest.*"), allowMissingColumns=True)
-
-            line = Window.partitionBy(*RECORD_KEY)
-            # A repeated landing stands before the stored version, and is dropped with it.
-            in_order = line.orderBy("valid_from", F.col("version").asc_nulls_first())
+            newest = known.groupBy("year", *RECORD_KEY).agg(F.max(F.struct("valid_from", "version", F.struct(*LINE_FIELDS).alias("fields"))).alias("newest"))
+            landed = batch.select(
+                release_year("source_file").alias("year"), *RECORD_KEY, F.col("landed_at").alias("valid_from"), F.struct(*LINE_FIELDS).alias("fields")
+            )
+            landings = landed.unionByName(newest.select("year", *RECORD_KEY, "newest.*"), allowMissingColumns=True)
+
+            # All steps use this order, so each row is moved and sorted once; it is also the order of the written years.
+            line = Window.partitionBy("year", *RECORD_KEY)
+            in_order = line.orderBy("valid_from", F.col("version").desc_nulls_last(), "fields")
+            # Of a repeated landing the stored version stays.
+            landings = landings.withColumn("last_from", F.lag("valid_from").over(in_order)).where("last_from is null or last_from < valid_from")
+            landings = landings.withColumn("before", F.lag("fields").over(in_order))
             landings = landings.withColumn("stored", F.max(F.when(F.col("version").isNotNull(), F.struct("valid_from", "version"))).over(line))
-            compared = landings.select("*", F.lag("fields").over(in_order).alias("before"))
             changes = [F.when(~F.col(f"fields.{name}").eqNullSafe(F.col(f"before.{name}")), name) for name in LINE_FIELDS]
-            started = compared.where(
+            started = landings.where(
                 (F.col("stored").isNull() | (F.col("valid_from") > F.col("stored.valid_from")))
                 & (F.col("before").isNull() | ~F.col("fields").eqNullSafe(F.col("before")))
             )
-            version = F.coalesce("stored.version", F.lit(0)) + F.row_number().over(line.orderBy("valid_from"))
+            version = F.coalesce("stored.version", F.lit(0)) + F.row_number().over(in_order)
             started = started.select(
                 *RECORD_KEY, version.alias("version"), "valid_from",
                 F.when(F.col("before").isNotNull(), F.array_compact(F.array(*changes))).alias("changed"),
-                "fields.*", release_year("source_file").alias("year"),
+                "fields.*", "year",
             )
             started.write.mode("append").partitionBy("year").parquet(self.path)
         finally:
@@ -98,7 +102,7 @@ class LineHistory:
         return newest.select(*(f"newest.{name}" for name in LINE_FIELDS), *RECORD_KEY, F.col("newest.valid_from").alias("landed_at"))
 
 
-def keep_history(spark: SparkSession, landing: str, history: LineHistory, checkpoint_dir: str, files_per_batch: int = 1) -> LineHistory:
+def keep_history(spark: SparkSession, landing: str, history: LineHistory, checkpoint_dir: str, files_per_batch: int | None = None) -> LineHistory:
     """Add every landed file not yet processed to the history."""
     run_stream(read_landings(spark, landing, files_per_batch), lambda batch, _id: history.add(batch), checkpoint_dir, "line_history")
     return history

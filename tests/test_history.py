@@ -55,3 +55,10 @@ def test_stream_resumes(spark):
         keep_history(spark, folder, history, f"{folder}-checkpoint")
     keep_history(spark, folder, history, f"{folder}-new-checkpoint")
     assert _versions(history) == EXPECTED
+
+
+def test_a_backlog_is_one_batch_in_order_of_landing(spark):
+    folder = work_dir(spark, "landed")
+    for landing in reversed(LANDINGS):
+        extract_frame(spark, landing).coalesce(1).write.mode("append").parquet(folder)
+    assert _versions(keep_history(spark, folder, LineHistory(spark, f"{folder}-history"), f"{folder}-checkpoint")) == EXPECTED
