@@ -17,25 +17,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from payscope.operators import bands, ranking
 from payscope.operators.aggregates import wage_profiles
-from payscope.sources.extract import path_exists
+from payscope.sources.extract import RECORD_KEY, path_exists
 from payscope.streaming.ingest import RecordStore, read_landings, run_stream
 
 PUBLISHED_SCHEMA = "version long, attempt string, year int"
 
 
-def _kept(store_rows: DataFrame) -> DataFrame:
-    return store_rows.select(
-        "source_file",
-        "line_no",
-        "year",
-        F.coalesce("occ_title", F.lit("")).alias("occupation"),
-        F.coalesce("naics_title", F.lit("")).alias("industry"),
-        F.col("a_mean").alias("mean_wage"),
-        F.col("a_median").alias("median_wage"),
-        "landed_at",
-    )
-
-
 def ranking_for_years(store: RecordStore, years: list[int]) -> DataFrame:
     """Occupation ranking of the given years from the stored records.
 
@@ -55,9 +42,15 @@ def ranking_for_years(store: RecordStore, years: list[int]) -> DataFrame:
 
 def bands_for_years(store: RecordStore, years: list[int]) -> DataFrame:
     """One-pass four-band labels of occupations and industries for the given years."""
-    points = wage_profiles(_kept(store.valid(years))).select(
-        "year", "key_type", "key", "mean_wage", "median_wage"
+    records = store.valid(years, [*RECORD_KEY, "year", "occ_title", "naics_title", "a_mean", "a_median"]).select(
+        *RECORD_KEY,
+        "year",
+        F.coalesce("occ_title", F.lit("")).alias("occupation"),
+        F.coalesce("naics_title", F.lit("")).alias("industry"),
+        F.col("a_mean").alias("mean_wage"),
+        F.col("a_median").alias("median_wage"),
     )
+    points = wage_profiles(records).select("year", "key_type", "key", "mean_wage", "median_wage")
     return bands.one_pass_bands(points).select(
         "year", "key_type", "key", F.col("cluster").cast("int")
     )
@@ -134,7 +127,7 @@ def streaming_band_refresh(
     store: RecordStore,
     output_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep yearly occupation and industry bands current; returns the labels after all landings."""
     out = _refresh(spark, landing_dir, store, output_dir, checkpoint_dir, bands_for_years,
