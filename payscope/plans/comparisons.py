@@ -108,19 +108,24 @@ def redelivery_audit(spark: SparkSession, tables_dir: str, out: str | None = Non
     ``changed_lines`` with its first and its later content.
     """
     target = out.rstrip("/") if out else work_dir(spark, "redelivery-audit")
-    lines = read_wage_extract(spark, tables_dir).groupBy(*RECORD_KEY, "landed_at").agg(F.min(F.struct(*CONTENT)).alias("later"))
-    landings = Window.partitionBy(*RECORD_KEY).orderBy("landed_at")
+    landings = Window.partitionBy(*RECORD_KEY).orderBy("landed_at", "later")
+    lines = read_wage_extract(spark, tables_dir).select(*RECORD_KEY, "landed_at", F.struct(*CONTENT).alias("later"))
+    # Contents are moved once, to their line's other landings; repeated rows of a landing stand next to each other there.
+    lines = lines.withColumn("last_landed", F.lag("landed_at").over(landings)).where("last_landed is null or last_landed < landed_at")
     first, later = F.first("later").over(landings), F.col("later")
     same = lambda *names: F.forall(F.array(*(F.col(f"first.{name}").eqNullSafe(F.col(f"later.{name}")) for name in names)), lambda equal: equal)
     compared = (
-        lines.select("*", first.alias("first"), (F.row_number().over(landings) == 1).alias("added"))
+        lines.withColumn("first", first)
         .withColumn("changed", ~same(*CONTENT))
         .select(
-            *RECORD_KEY, "landed_at", "added", "changed", (~same("a_mean", "a_median")).alias("wage_changed"),
+            *RECORD_KEY, "landed_at", F.col("last_landed").isNull().alias("added"), "changed", (~same("a_mean", "a_median")).alias("wage_changed"),
             F.when(F.col("changed"), F.col("first")).alias("first"), F.when(F.col("changed"), later).alias("later"),
         )
-        .checkpoint()  # read for the changed lines and for the counts
     )
+    # Read for the changed lines and for the counts.
+    lines_path = work_dir(spark, "compared-lines")
+    compared.write.parquet(lines_path)
+    compared = spark.read.schema(compared.schema).parquet(lines_path)
     compared.where("changed").select(*RECORD_KEY, "landed_at", "first", "later").write.parquet(f"{target}/changed_lines")
     counts = compared.groupBy("source_file", "landed_at").agg(
         F.count("*").alias("lines"),
