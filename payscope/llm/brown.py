@@ -30,6 +30,7 @@ RARE, BORDER = CLASSES, CLASSES + 1  # the class of infrequent words, and a text
 WIDTH = CLASSES + 2
 FREQUENT_WORDS = 1 << 17
 BLOCK_WORDS = 1 << 10
+BLOCK_CELLS = 2 * BLOCK_WORDS * WIDTH
 TEXTS_AT_ONCE = 2000
 PARTS_AT_ONCE = 64
 COUNTED_AT_ONCE = 500_000
@@ -81,10 +82,10 @@ def contexts(sequences: DataFrame, classes: np.ndarray) -> DataFrame:
     bounded number at once, so the table has the same size for any amount of
     text and no task reads more of it.
     """
-    n_blocks = -(-len(classes) // BLOCK_WORDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((2, n_blocks * BLOCK_WORDS * WIDTH), np.int64)
+        # Only cells that occur are held, so a task's memory follows its text, not the vocabulary.
+        found, waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 texts = [text for text in batch["words"].slice(at, TEXTS_AT_ONCE).to_pylist() if text]
@@ -94,10 +95,16 @@ def contexts(sequences: DataFrame, classes: np.ndarray) -> DataFrame:
                     for side, border in enumerate((starts, stops - 1)):
                         near = np.roll(own, 1 - 2 * side)
                         near[border] = BORDER
-                        cells, counts = np.unique(words * WIDTH + near, return_counts=True)
-                        found[side, cells] += counts
-        blocks = found.reshape(2, n_blocks, -1).swapaxes(0, 1)
-        yield pa.RecordBatch.from_pylist([_packed(block, TaskContext.get().partitionId(), counts) for block, counts in enumerate(blocks)], _BLOCK)
+                        block, word = np.divmod(words, BLOCK_WORDS)
+                        found.append(np.unique(((block * 2 + side) * BLOCK_WORDS + word) * WIDTH + near, return_counts=True))
+                        waiting += len(found[-1][0])
+                    if waiting > max(COUNTED_AT_ONCE, len(found[0][0])):
+                        found, waiting = [_merged(found)], 0
+        cells, counts = _merged(found)
+        blocks, starts = np.unique(cells // BLOCK_CELLS, return_index=True)
+        for block, start, stop in zip(blocks.tolist(), starts, [*starts[1:], len(cells)]):
+            row = {"cells": (cells[start:stop] - block * BLOCK_CELLS).astype(np.int32).tobytes(), "counts": counts[start:stop].tobytes()}
+            yield pa.RecordBatch.from_pylist([{"block": block, "part": TaskContext.get().partitionId(), **row}], _BLOCK)
 
     def total(parts: pa.Table) -> pa.Table:
         rows = parts.to_pylist()
@@ -114,6 +121,15 @@ def contexts(sequences: DataFrame, classes: np.ndarray) -> DataFrame:
     return counted.drop("part")
 
 
+def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Different cells in order, each with the sum of its counts."""
+    cells, counts = (np.concatenate(part) for part in zip(*found, strict=True))
+    order = np.argsort(cells, kind="stable")
+    cells, counts = cells[order], counts[order]
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+
+
 def _packed(block: int, part: int, counts: np.ndarray) -> dict:
     counts = counts.ravel()
     cells = np.flatnonzero(counts)

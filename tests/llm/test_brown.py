@@ -44,3 +44,13 @@ def test_scores_equal_a_model_written_out(spark, monkeypatch):
             held = members[class_of.get(word, brown.RARE)]
             expected += math.log10((counts[word] + 0.5) / (sum(held) + 0.5 * (len(held) + 1)))
         assert row["score"] == pytest.approx(expected)
+
+
+def test_only_contexts_that_occur_are_counted(spark):
+    words = np.array([0, 4000, 0], np.int32)
+    classes = np.append(np.arange(5000) % brown.CLASSES, brown.RARE)
+    counted = brown.contexts(spark.createDataFrame([(words.tobytes(),)], "words binary"), classes).collect()
+    first, last = brown._unpacked(min(counted)), brown._unpacked(max(counted))
+    assert [row["block"] for row in sorted(counted)] == [0, 4000 // brown.BLOCK_WORDS]
+    assert (first.sum(), first[0, 0, classes[4000]], first[1, 0, classes[4000]], first[:, 0, brown.BORDER].tolist()) == (4, 1, 1, [1, 1])
+    assert last[:, 4000 % brown.BLOCK_WORDS, classes[0]].tolist() == [1, 1] and last.sum() == 2
