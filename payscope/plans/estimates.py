@@ -14,11 +14,12 @@ from payscope.functions.tokens import plain_number
 from payscope.operators.effects import item_effects
 from payscope.plans.common import OCCUPATION, kept, number_sql, with_records, year_sql
 from payscope.plans.comparisons import ALL_INDUSTRIES
-from payscope.sources.extract import RECORD_KEY, first_landing, read_wage_extract
+from payscope.sources.extract import RECORD_KEY, first_landing, read_wage_extract, table_bytes
 
 TOP_CODED = 208_000.0
 PERCENTILES = {"a_pct10": 0.1, "a_pct25": 0.25, "a_median": 0.5, "a_pct75": 0.75, "a_pct90": 0.9}
 ROUNDING = 1e-9  # of all workers; a share met but for rounding is met
+BYTES_PER_TASK = 16 << 20  # of the stored extract
 
 MIN_POINTS, BREAK_COST = 3, 0.05
 
@@ -33,19 +34,26 @@ def national_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     wages, not by its records.
     """
     wage = lambda name: F.when(F.trim(name) == "#", TOP_CODED).otherwise(plain_number(name)).alias(name)
-    records = first_landing(read_wage_extract(spark, tables_dir), ["occ_code", "naics", plain_number("tot_emp").alias("workers"), *map(wage, PERCENTILES)])
     names = list(PERCENTILES)
+    extract = read_wage_extract(spark, tables_dir).select(*RECORD_KEY, "landed_at", "occ_code", "naics", plain_number("tot_emp").alias("workers"), *map(wage, names))
+    # A task holds its records and their wages at once, so the number of tasks follows the table's size.
+    tasks = max(spark.sparkContext.defaultParallelism, table_bytes(spark, tables_dir, "wage_extract") // BYTES_PER_TASK)
+    records = first_landing(extract.repartition(tasks, *RECORD_KEY), ["occ_code", "naics", "workers", *names])
     rising = [F.col(low) <= F.col(high) for low, high in zip(names, names[1:])]
     usable = (F.col("naics") != ALL_INDUSTRIES) & (F.col("workers") > 0) & F.col("occ_code").isNotNull()
     for condition in rising:
         usable &= condition
 
-    changes = [F.struct(F.col(name).alias("wage"), (F.col("workers") * 0.1).alias("step"), F.lit(0.0).alias("rise")) for name in (names[0], names[-1])]
-    for low, high in zip(names, names[1:]):
-        between = F.col("workers") * round(PERCENTILES[high] - PERCENTILES[low], 2)
-        rise = F.when(F.col(high) > F.col(low), between / F.nullif(F.col(high) - F.col(low), F.lit(0.0))).otherwise(0.0)
-        changes.append(F.struct(F.col(low).alias("wage"), F.when(F.col(high) == F.col(low), between).otherwise(0.0).alias("step"), rise.alias("rise")))
-        changes.append(F.struct(F.col(high).alias("wage"), F.lit(0.0).alias("step"), (-rise).alias("rise")))
+    # At each published wage: the workers who earn exactly that, and how much faster their number rises from there on.
+    changes, last_rise = [], F.lit(0.0)
+    for low, high in zip(names, [*names[1:], None]):
+        step, rise = F.col("workers") * (0.1 if low == names[0] or high is None else 0.0), F.lit(0.0)
+        if high is not None:
+            between = F.col("workers") * round(PERCENTILES[high] - PERCENTILES[low], 2)
+            step += F.when(F.col(high) == F.col(low), between).otherwise(0.0)
+            rise = F.when(F.col(high) > F.col(low), between / F.nullif(F.col(high) - F.col(low), F.lit(0.0))).otherwise(0.0)
+        changes.append(F.struct(F.col(low).alias("wage"), step.alias("step"), (rise - last_rise).alias("rise")))
+        last_rise = rise
 
     group = ["year", "occ_code"]
     knots = (

@@ -3,12 +3,13 @@
 import itertools
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 
 from payscope.plans import estimates
-from payscope.sources.extract import EXTRACT_FIELDS
+from payscope.sources.extract import EXTRACT_FIELDS, table_bytes
 from tests.extract_rows import extract_frame, extract_row
 
 FILE = "/landing/nat4d_M{}_dl.csv".format
@@ -46,6 +47,14 @@ def test_percentiles_of_pooled_workers(spark, tmp_path):
     }
 
 
+def test_percentile_tasks_follow_the_size_of_the_table(spark, tmp_path, monkeypatch):
+    tables = _tables(spark, tmp_path, [(2012, _spread("100", "10", "25", "50", "75", "90"))])
+    monkeypatch.setattr(estimates, "BYTES_PER_TASK", table_bytes(spark, tables, "wage_extract") // 70)
+    plan = estimates.national_percentiles(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    (tasks,) = re.findall(r"hashpartitioning\(source_file#\d+, line_no#\d+L, (\d+)\)", plan)
+    assert int(tasks) >= 70
+
+
 def test_small_cells_are_drawn_to_their_occupation(spark, tmp_path):
     cell = lambda wage, error, **more: (2012, {"a_mean": wage, "mean_prse": error, **more})
     tables = _tables(spark, tmp_path, [
