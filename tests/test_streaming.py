@@ -106,3 +106,18 @@ def test_a_backlog_of_files_is_one_batch(spark, store):
     ranking = incremental_ranking_refresh(spark, folder, store, f"{folder}-out", f"{folder}-checkpoint")
     assert [(r["occupation"], r["mean_wage"], r["last_landed"].day) for r in ranking.orderBy("position").collect()] == [("Pilot", 2.0, 3), ("Baker", 10.0, 1), ("Miner", 30.0, 1)]
     assert spark.read.parquet(f"{folder}-out/published").count() == 1
+
+
+def _three_files(spark):
+    folder = work_dir(spark, "landed")
+    for day in (1, 2, 3):
+        landing(spark, day, FIRST).coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_a_backlog_of_files_is_loaded_at_once(spark, store, monkeypatch):
+    folder, batches, ingest = _three_files(spark), [], RecordStore.ingest
+    monkeypatch.setattr(RecordStore, "ingest", lambda self, batch: batches.append(batch.count()) or ingest(self, batch))
+    ingest_stream(spark, folder, store.valid_dir, store.quarantine_dir, f"{folder}-checkpoint")
+    assert batches == [9]
+    assert contents(store) == ([(1, 10.0, 1), (3, 30.0, 1)], [(2, "*", 1)])
