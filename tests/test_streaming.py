@@ -11,7 +11,7 @@ from payscope.operators.validation import drop_reasons
 from payscope.session import work_dir
 from payscope.sources.extract import EXTRACT_FIELDS, EXTRACT_SCHEMA, first_landing
 from payscope.streaming.ingest import RecordStore, ingest_stream
-from payscope.streaming.refresh import current_outputs, incremental_ranking_refresh, publish
+from payscope.streaming.refresh import current_outputs, incremental_ranking_refresh, publish, streaming_band_refresh
 
 FILE = "/oes/nat_M2012_dl.xls.csv"
 
@@ -121,3 +121,10 @@ def test_a_backlog_of_files_is_loaded_at_once(spark, store, monkeypatch):
     ingest_stream(spark, folder, store.valid_dir, store.quarantine_dir, f"{folder}-checkpoint")
     assert batches == [9]
     assert contents(store) == ([(1, 10.0, 1), (3, 30.0, 1)], [(2, "*", 1)])
+
+
+def test_a_backlog_of_files_is_banded_once(spark, store):
+    folder = _three_files(spark)
+    labels = streaming_band_refresh(spark, folder, store, f"{folder}-out", f"{folder}-checkpoint")
+    assert {r["key"] for r in labels.where("key_type = 'occupation'").collect()} == {"Baker", "Miner"}
+    assert spark.read.parquet(f"{folder}-out/published").count() == 1
