@@ -128,3 +128,17 @@ def test_a_backlog_of_files_is_banded_once(spark, store):
     labels = streaming_band_refresh(spark, folder, store, f"{folder}-out", f"{folder}-checkpoint")
     assert {r["key"] for r in labels.where("key_type = 'occupation'").collect()} == {"Baker", "Miner"}
     assert spark.read.parquet(f"{folder}-out/published").count() == 1
+
+
+def test_a_large_year_is_written_in_several_parts(spark, store):
+    lines = landing(spark, 1, [(0, None, "10", "9")]).drop("line_no").crossJoin(spark.range(1, 20_001).withColumnRenamed("id", "line_no"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "16k")
+    try:
+        store.ingest(lines.unionByName(lines).select(*EXTRACT_SCHEMA.fieldNames()))
+    finally:
+        spark.conf.unset(size)
+    stored = spark.read.parquet(store.valid_dir)
+    assert stored.count() == 20_000
+    assert stored.where("occ_title is null").select("line_no").distinct().count() == 20_000
+    assert stored.select(F.input_file_name()).distinct().count() > 2
