incremental_ranking_refresh: sort stored records once, in bounded tasks

Symptom: reading the stored records back for the ranking spilled to disk, and a task's share of them grew with the table.
Evidence: records were sorted before the shuffle and again after it, though a batch adds each record once at most and there was almost nothing to merge in between.
Fix: deal the stored records out by record over a number of tasks that follows their stored size, and sort them once there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1106 -> 1030 s, shuffle 4.25 -> 4.38 GB, spill 3.21 -> 0.00 GB, read 6.28 -> 6.72 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 906 -> 738 MB; at 6 GB of input CPU 4957 -> 3981 s, shuffle 25.72 -> 25.67 GB, spill 24.53 -> 4.04 GB, read 31.65 -> 35.53 GB, longest task 80 -> 42 s, peak JVM execution memory of a task 1040 -> 1107 MB; with hot keys, at 1 GB of input CPU 1099 -> 932 s, shuffle 4.28 -> 4.40 GB, spill 3.22 -> 0.00 GB, read 6.37 -> 6.72 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 906 -> 738 MB.

@@ -55,6 +55,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Stored size of a file or folder; 0 where there is none."""
+    hadoop_path, files = file_system(spark, path)
+    return files.getContentSummary(hadoop_path).getLength() if files.exists(hadoop_path) else 0
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -1,6 +1,7 @@
 """Streaming jobs over landings that the tests write themselves, one Parquet file each."""
 
 import datetime as dt
+import re
 import uuid
 
 import pytest
@@ -10,6 +11,7 @@ from payscope.functions.tokens import plain_number
 from payscope.operators.validation import drop_reasons
 from payscope.session import work_dir
 from payscope.sources.extract import EXTRACT_FIELDS, EXTRACT_SCHEMA, first_landing
+from payscope.streaming import ingest
 from payscope.streaming.ingest import RecordStore, ingest_stream
 from payscope.streaming.refresh import current_outputs, incremental_ranking_refresh, publish, streaming_band_refresh
 
@@ -142,3 +144,15 @@ def test_a_large_year_is_written_in_several_parts(spark, store):
     assert stored.count() == 20_000
     assert stored.where("occ_title is null").select("line_no").distinct().count() == 20_000
     assert stored.select(F.input_file_name()).distinct().count() > 2
+
+
+def test_stored_records_are_read_in_tasks_of_bounded_size(spark, store, monkeypatch):
+    for day in (1, 2, 1):
+        store.ingest(landing(spark, day, FIRST if day == 1 else SECOND))
+    monkeypatch.setattr(ingest, "BYTES_PER_TASK", 100)
+    for years in (None, [2012]):
+        plan = store.valid(years)._jdf.queryExecution().executedPlan().toString()
+        (tasks,) = re.findall(r"hashpartitioning\(source_file#\d+, line_no#\d+L, (\d+)\)", plan)
+        assert int(tasks) >= 70
+    assert contents(store) == EXPECTED
+    assert store.valid([2011]).count() == 0
