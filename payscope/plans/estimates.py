national_percentiles: shuffle records instead of their single wages

Symptom: the query shuffled over four times what it read, and its tasks held much at once.
Evidence: each record was turned into five wage points before the second shuffle, and nearly all of them were shuffled a third time to bring an occupation and year together.
Fix: shuffle the records once, list their wages there and add up equal ones, then bring each occupation and year together in one more shuffle. A very large occupation is in several parts, more for larger tables, until its equal wages are added up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1282 -> 988 s, shuffle 4.58 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 370 -> 252 MB; at 6 GB of input CPU 6040 -> 3998 s, shuffle 25.39 -> 20.10 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1314 -> 1024 s, shuffle 4.65 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 370 -> 252 MB.

@@ -56,10 +56,14 @@ def national_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         last_rise = rise
 
     group = ["year", "occ_code"]
-    knots = (
-        records.where(usable).select(release_year("source_file").alias("year"), "occ_code", F.inline(F.array(*changes)))
-        .groupBy(*group, "wage").agg(F.sum("step").alias("step"), F.sum("rise").alias("rise"))
-    )
+    # Whole records travel, not their five wages each.  Equal wages of a group are added up where its records are, and once
+    # more where the group meets.  A group is in parts, the more the larger the table, so a very large one is in no single task.
+    tasks *= len(names)
+    part = F.pmod(F.hash(*RECORD_KEY), F.lit(1 + tasks // 8)).alias("part")
+    spread = records.where(usable).select(release_year("source_file").alias("year"), "occ_code", part, "workers", *names).repartition(tasks, *group, "part")
+    sums = F.sum("step").alias("step"), F.sum("rise").alias("rise")
+    parts = spread.select(*group, "part", F.inline(F.array(*changes))).groupBy(*group, "part", "wage").agg(*sums)
+    knots = parts.repartition(tasks, *group).groupBy(*group, "wage").agg(*sums)
     upward = Window.partitionBy(*group).orderBy("wage")
     before = upward.rowsBetween(Window.unboundedPreceding, -1)
     lines = knots.select("*", F.lag("wage").over(upward).alias("last_wage"), F.sum("rise").over(before).alias("slope"))

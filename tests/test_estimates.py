@@ -55,6 +55,16 @@ def test_percentile_tasks_follow_the_size_of_the_table(spark, tmp_path, monkeypa
     assert int(tasks) >= 70
 
 
+def test_percentiles_shuffle_records_and_not_each_of_their_wages_twice(spark, tmp_path):
+    # One occupation over many parts: equal wages, and a step between two lots of workers.
+    lots = [(2012, _spread("1", *["10"] * 5))] * 60 + [(2012, _spread("1", *["20"] * 5))] * 40
+    found = estimates.national_percentiles(spark, _tables(spark, tmp_path, lots))
+    assert [tuple(row)[2:] for row in found.collect()] == [pytest.approx((100, 10, 10, 10, 20, 20))]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = {re.sub(r"#\d+L?", "", columns) for columns in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)}
+    assert dealt == {"source_file, line_no", "year, occ_code, part", "year, occ_code"}
+
+
 def test_small_cells_are_drawn_to_their_occupation(spark, tmp_path):
     cell = lambda wage, error, **more: (2012, {"a_mean": wage, "mean_prse": error, **more})
     tables = _tables(spark, tmp_path, [
